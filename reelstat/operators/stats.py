@@ -44,31 +44,33 @@ def histogram(df: DataFrame, value: str, bins: int = 30, by: list[str] | None =
     stats = stats.withColumn(
         "_last", F.when(F.col("_max") == F.col("_min"), F.lit(0))
         .otherwise(_bin_index(F.col("_max"), F.col("_w"), F.col("_o"))))
+    geometry = ["_min", "_max", "_w", "_o"]
     if by:
-        binned = vals.join(stats.select(*by, "_min", "_max", "_w", "_o"),
-                           [vals[c].eqNullSafe(stats[c]) for c in by], "inner") \
-            .select(*[vals[c] for c in by], "_x", "_min", "_max", "_w", "_o")
+        keyed = stats.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(by)], *geometry)
+        binned = vals.join(keyed, [vals[c].eqNullSafe(keyed[f"_g{i}"]) for i, c in enumerate(by)],
+                           "inner").drop(*[f"_g{i}" for i in range(len(by))])
     else:
         first = stats.first()
         if first is None:
             return df.sparkSession.createDataFrame([], "bin int, lo double, hi double, n bigint")
-        binned = vals.withColumns({"_min": F.lit(first["_min"]), "_max": F.lit(first["_max"]),
-                                   "_w": F.lit(first["_w"]), "_o": F.lit(first["_o"])})
+        binned = vals.withColumns({c: F.lit(first[c]) for c in geometry})
     binned = binned.withColumn(
         "bin", F.when(F.col("_max") == F.col("_min"), F.lit(0))
         .otherwise(_bin_index(F.col("_x"), F.col("_w"), F.col("_o"))))
-    counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"))
-    frame = stats.select(*by, "_min", "_max", "_w", "_o",
+    counts = (binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"))
+              .select(*[F.col(c).alias(f"_c{i}") for i, c in enumerate(by)],
+                      F.col("bin").alias("_cbin"), "n"))
+    frame = stats.select(*by, *geometry,
                          F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("bin"))
-    cond = [frame[c].eqNullSafe(counts[c]) for c in by] + [frame["bin"] == counts["bin"]]
+    cond = [frame[c].eqNullSafe(counts[f"_c{i}"]) for i, c in enumerate(by)]
+    cond.append(frame["bin"] == counts["_cbin"])
     joined = frame.join(counts, cond, "left")
-    lo = F.when(frame["_max"] == frame["_min"], frame["_min"]) \
-        .otherwise(frame["_o"] + frame["bin"] * frame["_w"])
-    hi = F.when(frame["_max"] == frame["_min"], frame["_max"]) \
-        .otherwise(frame["_o"] + (frame["bin"] + 1) * frame["_w"])
-    return joined.select(*[frame[c] for c in by], frame["bin"].cast("int").alias("bin"),
+    same = F.col("_max") == F.col("_min")
+    lo = F.when(same, F.col("_min")).otherwise(F.col("_o") + F.col("bin") * F.col("_w"))
+    hi = F.when(same, F.col("_max")).otherwise(F.col("_o") + (F.col("bin") + 1) * F.col("_w"))
+    return joined.select(*by, F.col("bin").cast("int").alias("bin"),
                          lo.alias("lo"), hi.alias("hi"),
-                         F.coalesce(counts["n"], F.lit(0)).cast("long").alias("n"))
+                         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 
 
 def quantiles(df: DataFrame, value: str, probs=QUARTILES, names=("q1", "median", "q3"),
