@@ -18,12 +18,13 @@ def _bin_geometry(lo: Column, hi: Column, bins: int) -> tuple[Column, Column]:
     """Bin width and origin: width = range / (bins - 1), bins centred on
     multiples of the width."""
     width = (hi - lo) / F.lit(float(bins - 1))
-    origin = width / 2 + F.floor((lo - width / 2) / width) * width
+    origin = width / 2 + F.floor(F.try_divide(lo - width / 2, width)) * width
     return width, origin
 
 
 def _bin_index(x: Column, width: Column, origin: Column) -> Column:
-    return F.greatest(F.lit(0), (F.ceil((x - origin) / width - F.lit(BIN_EPSILON)) - 1).cast("int"))
+    scaled = F.try_divide(x - origin, width) - F.lit(BIN_EPSILON)
+    return F.greatest(F.lit(0), (F.ceil(scaled) - 1).cast("int"))
 
 
 def histogram(df: DataFrame, value: str, bins: int = 30, by: list[str] | None = None) -> DataFrame:
