@@ -204,3 +204,81 @@ def rmse_expr(label: str | Column, prediction: str | Column) -> Column:
     lab = F.col(label) if isinstance(label, str) else label
     pred = F.col(prediction) if isinstance(prediction, str) else prediction
     return F.sqrt(F.avg(F.pow(lab - pred, 2)))
+
+
+def _key_text(df: DataFrame, key: str) -> Column:
+    """Key rendered as text that casts back exactly (timestamps as epoch seconds)."""
+    dtype = dict(df.dtypes)[key]
+    if dtype.startswith("timestamp"):
+        return F.unix_seconds(F.col(key)).cast("string")
+    return F.col(key).cast("string")
+
+
+def _key_back(text: Column, dtype: str) -> Column:
+    if dtype.startswith("timestamp"):
+        return F.timestamp_seconds(text.cast("long"))
+    return text.cast(dtype)
+
+
+def fit_single_effects(train: DataFrame, keys: list[str], penalty: float = 0.0,
+                       label: str = "rating", workspace: Workspace | None = None
+                       ) -> tuple[float, int, dict[str, DataFrame]]:
+    """One-stage effect tables for several keys from a single pass over ``train``.
+
+    Each row is stacked once per key as (effect name, key as text), and one
+    partial aggregate computes every table. With a ``workspace`` the result
+    is written partitioned by effect name, so each table's real size decides
+    later whether it is broadcast. Returns (mu, train rows, key -> table of
+    key, n, effect).
+    """
+    stats = train.agg(F.avg(label).alias("mu"), F.count(F.lit(1)).alias("n")).first()
+    mu = float(stats["mu"]) if stats["mu"] is not None else 0.0
+    dtypes = dict(train.dtypes)
+    stacked = train.select(
+        (F.col(label) - F.lit(mu)).alias("_r"),
+        F.explode(F.array(*[F.struct(F.lit(k).alias("effect_key"), _key_text(train, k).alias("value"))
+                            for k in keys])).alias("_kv"))
+    table = (stacked.groupBy("_kv.effect_key", "_kv.value")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("_r").alias("_s"))
+             .withColumn("effect", F.col("_s") / (F.col("n") + F.lit(float(penalty))))
+             .drop("_s"))
+    if workspace is not None:
+        table = workspace.write(table, "single-effects", partition_by=["effect_key"])
+    out = {k: table.where(F.col("effect_key") == k)
+                   .select(_key_back(F.col("value"), dtypes[k]).alias(k), "n", "effect")
+           for k in keys}
+    return mu, int(stats["n"]), out
+
+
+def score_many(df: DataFrame, mu: float, models: dict[str, list[tuple[str, DataFrame]]],
+               label: str = "rating") -> dict[str, dict]:
+    """RMSE, rows and unseen rows of several additive models in one pass.
+
+    ``models`` maps a model name to its stages as (key, effect table with
+    columns key and ``effect``). Stages shared by several models (the same
+    table object) are looked up once.
+    """
+    out = df
+    seen_cols: dict[int, tuple[str, str]] = {}
+    for stages in models.values():
+        for key, table in stages:
+            if id(table) in seen_cols:
+                continue
+            i = len(seen_cols)
+            b, flag = f"_e{i}", f"_m{i}"
+            out = lookup(out, table.select(key, F.col("effect").alias(b), F.lit(True).alias(flag)),
+                         key, [b, flag])
+            seen_cols[id(table)] = (b, flag)
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for j, (name, stages) in enumerate(models.items()):
+        pred = F.lit(mu)
+        unseen = F.lit(False)
+        for _, table in stages:
+            b, flag = seen_cols[id(table)]
+            pred = pred + F.coalesce(F.col(b), F.lit(0.0))
+            unseen = unseen | F.col(flag).isNull()
+        aggs += [F.sqrt(F.avg(F.pow(F.col(label) - pred, 2))).alias(f"rmse{j}"),
+                 F.count_if(unseen).alias(f"unseen{j}")]
+    row = out.agg(*aggs).first()
+    return {name: {"rmse": row[f"rmse{j}"], "n_rows": row["n_rows"], "n_unseen": row[f"unseen{j}"]}
+            for j, name in enumerate(models)}

@@ -150,11 +150,24 @@ def _locate(buckets: list[tuple[str, int]], rank: int) -> tuple[str, int, int]:
 
 
 def holdout_flag(df: DataFrame, label: str, keys: list[str], salt: str, p,
-                 flag: str, max_boundary_rows: int = MAX_BOUNDARY_ROWS) -> DataFrame:
-    """Add boolean ``flag``: the row is held out before coverage repair."""
+                 flag: str, max_boundary_rows: int = MAX_BOUNDARY_ROWS,
+                 workspace=None, hash_col: str | None = None) -> DataFrame:
+    """Add boolean ``flag``: the row is held out before coverage repair.
+
+    The row hash should be stored, not recomputed: Catalyst inlines md5 into
+    every pushed-down filter of every branch that reads the rows. Pass
+    ``hash_col`` when ``df`` already carries ``hash_column(salt, keys)``
+    (written with it), or a ``workspace`` to write the rows with their hash
+    first.
+    """
     breaks = quantile_breaks(df, label)
-    hashed = df.withColumn("_stratum", stratum_column(label, breaks)) \
-               .withColumn("_hash", hash_column(salt, keys))
+    if hash_col is not None:
+        hashed = df.withColumnRenamed(hash_col, "_hash")
+    else:
+        hashed = df.withColumn("_hash", hash_column(salt, keys))
+        if workspace is not None:
+            hashed = workspace.write(hashed, f"hashed-{salt.replace(':', '-')}")
+    hashed = hashed.withColumn("_stratum", stratum_column(label, breaks))
     cuts = find_cuts(hashed, keys, p, max_boundary_rows)
     held = F.lit(False)
     for cut in cuts:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators import stats
-from reelstat.operators.effects import AdditiveEffects, EffectsModel, Stage, error_row, fit_grid
+from reelstat.operators.effects import (AdditiveEffects, EffectsModel, Stage, error_row, fit_grid,
+                                       fit_single_effects, score_many)
 from reelstat.plans.prepare import prepare
 from reelstat.workspace import session_memo
 
@@ -79,9 +80,21 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return _errors(spark, [(SINGLE_EFFECT_METHODS[None], row["rmse"], int(row["n"]), 0)])
 
 
+SINGLE_KEYS = [k for k in SINGLE_EFFECT_METHODS if k is not None]
+
+
+def single_effect_scores(spark: SparkSession, data_dir: str) -> dict:
+    """Test scores of the seven single-effect models: one fit pass, one scoring pass."""
+    prep = prepare(spark, data_dir)
+
+    def build():
+        mu, _, tables = fit_single_effects(prep.train, SINGLE_KEYS, workspace=prep.workspace)
+        return score_many(prep.test, mu, {k: [(k, tables[k])] for k in SINGLE_KEYS})
+    return session_memo(spark, ("single-effects", id(prep)), build)
+
+
 def _single(spark, data_dir, key) -> tuple:
-    model = fitted(spark, data_dir, [Stage(key)])
-    return error_row(SINGLE_EFFECT_METHODS[key], model.evaluate(prepare(spark, data_dir).test))
+    return error_row(SINGLE_EFFECT_METHODS[key], single_effect_scores(spark, data_dir)[key])
 
 
 def effect_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +132,32 @@ def effect_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return _errors(spark, [_single(spark, data_dir, "genres")])
 
 
+def stacked_scores(spark: SparkSession, data_dir: str) -> dict:
+    """Test scores of the four stacked models.
+
+    The forward fit never revisits a stage, so the item, user, genres and
+    week models are prefixes of one four-stage fit; the rate model adds its
+    stage after the same item stage. All four are scored in one pass.
+    """
+    prep = prepare(spark, data_dir)
+
+    def build():
+        chain = fit_grid(prep.train, FOUR_KEYS, [(0.0, 0.0, 0.0, 0.0)], workspace=prep.workspace)
+        rate = fit_grid(prep.train, ["item_id", "ratings_per_year"], [(0.0, 0.0)],
+                        workspace=prep.workspace)
+        tables = [t.select(k, F.col(f"_b{j}_0").alias("effect")) for j, (k, t) in
+                  enumerate(zip(FOUR_KEYS, chain.tables))]
+        rate_table = rate.tables[1].select("ratings_per_year", F.col("_b1_0").alias("effect"))
+        models = {keys: [(k, tables[j]) for j, k in enumerate(keys)]
+                  for keys in STACKED_METHODS if keys[1] != "ratings_per_year"}
+        models[("item_id", "ratings_per_year")] = [("item_id", tables[0]),
+                                                    ("ratings_per_year", rate_table)]
+        return score_many(prep.test, chain.mu, models)
+    return session_memo(spark, ("stacked", id(prep)), build)
+
+
 def _stacked(spark, data_dir, keys) -> tuple:
-    model = fitted(spark, data_dir, [Stage(k) for k in keys])
-    return error_row(STACKED_METHODS[tuple(keys)], model.evaluate(prepare(spark, data_dir).test))
+    return error_row(STACKED_METHODS[tuple(keys)], stacked_scores(spark, data_dir)[tuple(keys)])
 
 
 def model_item_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators.cleaning import FACT_COLUMNS, facts as build_facts
-from reelstat.operators.features import FEATURE_COLUMNS, add_item_popularity, row_features
-from reelstat.operators.split import holdout_flag, repair_coverage
+from reelstat.operators.features import FEATURE_COLUMNS, add_item_popularity, item_popularity, row_features
+from reelstat.operators.split import hash_column, holdout_flag, repair_coverage
 from reelstat.session import fingerprint
 from reelstat.sources.tables import read_table, table_path
 from reelstat.workspace import Workspace, session_memo
@@ -34,6 +34,9 @@ INNER_SALT, INNER_P = "1:inner", "0.5"
 DEV_SPLITS = ("train", "test")
 
 
+OUTER_HASH, INNER_HASH = "_outer_hash", "_inner_hash"
+
+
 def label_splits(facts: DataFrame, workspace: Workspace,
                  outer=(OUTER_SALT, OUTER_P), inner=(INNER_SALT, INNER_P)) -> DataFrame:
     """Facts plus ``split`` and the holdout diagnostics of both levels.
@@ -41,17 +44,28 @@ def label_splits(facts: DataFrame, workspace: Workspace,
     Diagnostics: ``outer_held`` / ``inner_held`` (held out before repair) and
     ``outer_reason`` / ``inner_reason`` ('user', 'item', 'both' when moved
     back, else null). Validation rows have null inner columns.
+
+    If ``facts`` carries the outer hash (``_outer_hash``) it is used as is.
+    The outer level is written with the inner hash, so md5 runs once per row
+    and level, and the inner level's several actions read stored columns.
     """
-    level1 = holdout_flag(facts, "rating", KEYS, outer[0], outer[1], "outer_held")
-    level1 = repair_coverage(level1, "outer_held", "outer_reason")
+    if OUTER_HASH in facts.columns:
+        level1 = holdout_flag(facts, "rating", KEYS, outer[0], outer[1], "outer_held",
+                              hash_col=OUTER_HASH)
+    else:
+        level1 = holdout_flag(facts, "rating", KEYS, outer[0], outer[1], "outer_held",
+                              workspace=workspace)
+    level1 = repair_coverage(level1, "outer_held", "outer_reason") \
+        .withColumn(INNER_HASH, hash_column(inner[0], KEYS))
     level1 = workspace.write(level1, "outer-holdout")
     is_validation = F.col("outer_held") & F.col("outer_reason").isNull()
-    validation = (level1.where(is_validation)
+    validation = (level1.where(is_validation).drop(INNER_HASH)
                   .withColumn("inner_held", F.lit(None).cast("boolean"))
                   .withColumn("inner_reason", F.lit(None).cast("string"))
                   .withColumn("split", F.lit("validation")))
     rest = level1.where(~is_validation)
-    level2 = holdout_flag(rest, "rating", KEYS, inner[0], inner[1], "inner_held")
+    level2 = holdout_flag(rest, "rating", KEYS, inner[0], inner[1], "inner_held",
+                          hash_col=INNER_HASH)
     level2 = repair_coverage(level2, "inner_held", "inner_reason")
     level2 = level2.withColumn(
         "split", F.when(F.col("inner_held") & F.col("inner_reason").isNull(), "test")
@@ -59,11 +73,21 @@ def label_splits(facts: DataFrame, workspace: Workspace,
     return level2.unionByName(validation)
 
 
-def features_of(labelled: DataFrame) -> DataFrame:
-    """Feature columns for every labelled row; popularity counted on dev rows."""
+def features_of(labelled: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+    """Feature columns for every labelled row; popularity counted on dev rows.
+
+    With a ``workspace`` the per-item popularity table (one row per item) is
+    written first, so the join sees its real size: Spark broadcasts it when
+    the written files are below the broadcast threshold and otherwise falls
+    back to a shuffle join with skew splitting.
+    """
     rows = row_features(labelled)
     dev = rows.where(F.col("split").isin(*DEV_SPLITS))
-    return add_item_popularity(rows, dev)
+    if workspace is None:
+        return add_item_popularity(rows, dev)
+    pop = workspace.write(item_popularity(dev).select("item_id", "item_ratings", "ratings_per_year"),
+                          "item-popularity")
+    return rows.join(pop, "item_id", "left")
 
 
 @dataclass
@@ -101,23 +125,30 @@ def _inputs_key(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> t
     return tuple(fingerprint(spark, table_path(data_dir, n)) for n in names)
 
 
-def load_facts(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Facts of ``data_dir``'s ratings and movies, written once per session."""
+def load_facts(spark: SparkSession, data_dir: str, workspace: Workspace | None = None,
+               with_hash: bool = False) -> DataFrame:
+    """Facts of ``data_dir``'s ratings and movies, written once per session.
+
+    The written table also stores each row's outer holdout hash, which the
+    split reads instead of recomputing; the returned DataFrame carries the
+    fact columns only unless ``with_hash``.
+    """
     def build():
         ws = workspace or Workspace(spark, label="facts")
         f = build_facts(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
-        return ws.write(f, "facts")
+        return ws.write(f.withColumn(OUTER_HASH, hash_column(OUTER_SALT, KEYS)), "facts")
     key = ("facts", os.path.abspath(data_dir)) + _inputs_key(spark, data_dir, ("ratings", "movies"))
-    return session_memo(spark, key, build)
+    written = session_memo(spark, key, build)
+    return written if with_hash else written.select(*FACT_COLUMNS)
 
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     """Facts, split and features of ``data_dir``, written once per session."""
     def build():
         ws = Workspace(spark, label="prepare")
-        facts = load_facts(spark, data_dir)
+        facts = load_facts(spark, data_dir, with_hash=True)
         labelled = label_splits(facts, ws)
-        feats = ws.write(features_of(labelled), "features", partition_by=["split"])
+        feats = ws.write(features_of(labelled, ws), "features", partition_by=["split"])
         return Prepared(facts, feats, ws)
     key = ("prepare", os.path.abspath(data_dir)) + _inputs_key(spark, data_dir, ("ratings", "movies"))
     return session_memo(spark, key, build)
