@@ -28,32 +28,41 @@ SECONDS_PER_DAY = 86400
 MAX_LAG_DAYS = 7
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Append rows whose (file_name, line_no) is not yet stored at ``path``."""
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        rows = rows.join(spark.read.parquet(path).select(*LINE_KEY), LINE_KEY, "left_anti")
-    rows.write.mode("append").parquet(path)
-
-
 def ingest_lines(spark: SparkSession, lines: DataFrame, target: str, parser,
                  accepted_columns: list[str]) -> DataFrame:
-    """Parse raw lines into ``target/accepted`` and ``target/quarantine``.
+    """Parse raw lines into one table at ``target``, partitioned by status.
 
-    Rows repeated in the input appear once. Returns the accepted table.
+    ``status=accepted`` holds the parsed rows, ``status=quarantine`` the
+    rejected lines with their reason; both keep file_name, line_no and the
+    raw line. Rows repeated in the input appear once, and lines already
+    stored are skipped, so a rerun over the same files adds nothing. One
+    shuffle (the de-duplication) and one write. Returns the accepted rows.
     """
-    parsed = parser(lines.select("file_name", "line_no", "line"))
-    accepted = parsed.where("accepted").select(*accepted_columns).dropDuplicates(LINE_KEY)
-    rejected = parsed.where(~F.col("accepted")).select(*QUARANTINE_COLUMNS).dropDuplicates(LINE_KEY)
-    _append_new(spark, accepted, f"{target}/accepted")
-    _append_new(spark, rejected, f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/accepted")
+    parsed = (parser(lines.select("file_name", "line_no", "line"))
+              .dropDuplicates(LINE_KEY)
+              .withColumn("status", F.when(F.col("accepted"), "accepted").otherwise("quarantine"))
+              .drop("accepted"))
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        parsed = parsed.join(spark.read.parquet(target).select(*LINE_KEY), LINE_KEY, "left_anti")
+    parsed.write.mode("append").partitionBy("status").parquet(target)
+    return accepted_rows(spark, target, accepted_columns)
+
+
+def accepted_rows(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(target).where(F.col("status") == "accepted").select(*columns)
+
+
+def quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
+    """Rejected lines of an ingest table: file_name, line_no, line, reason."""
+    return spark.read.parquet(target).where(F.col("status") == "quarantine") \
+        .select(*QUARANTINE_COLUMNS)
 
 
 def _ingested(spark: SparkSession, data_dir: str, table: str, parser, columns) -> DataFrame:
     def build():
         ws = Workspace(spark, label=f"ingest-{table}")
         lines = read_table(spark, data_dir, table)
-        return ingest_lines(spark, lines, ws.path, parser, columns)
+        return ingest_lines(spark, lines, f"{ws.path}/lines", parser, columns)
     key = ("ingest", table, os.path.abspath(data_dir), fingerprint(spark, table_path(data_dir, table)))
     return session_memo(spark, key, build)
 

@@ -49,3 +49,16 @@ def test_text_file_readers(spark, tmp_path):
     m = read_item_file(spark, str(movies)).orderBy("item_id").collect()
     assert [tuple(x) for x in m] == [(42, "Alpha (1995)", "Comedy|Drama"), (43, "X", "Y (1999)::D"),
                                      (44, "Short", "")]
+
+
+def test_ingest_rerun_adds_nothing(spark):
+    from reelstat.plans.deliveries import ACCEPTED_RATING_COLUMNS, ingest_lines, quarantined_lines
+    from reelstat.workspace import Workspace
+    # Made-up delivery lines, one resent after an interrupted transfer.
+    lines = _lines(spark, ["7::42::3.5::946684800", "bad line", "8::42::4::946684900"])
+    lines = lines.unionByName(lines.limit(1))
+    target = f"{Workspace(spark).path}/lines"
+    first = ingest_lines(spark, lines, target, parse_rating_lines, ACCEPTED_RATING_COLUMNS).count()
+    again = ingest_lines(spark, lines, target, parse_rating_lines, ACCEPTED_RATING_COLUMNS).count()
+    assert first == again == 2
+    assert [r.reason for r in quarantined_lines(spark, target).collect()] == ["field_count"]
