@@ -5,14 +5,17 @@ winning row by a priority struct (``max_by``), so they need no join, no
 ordering of the inputs and no global sort. Because the winner is a maximum,
 applying the same input twice, or in any order, gives the same table.
 
-``VersionedTable`` keeps each merge result as a new numbered folder and
-records which delivery files it contains; a version counts only once both
-its data and its file list are fully written, so a run stopped half-way is
-simply ignored and the next run resumes from the last complete version.
+``RatingStore`` keeps delivered rows as appended batches over a base table
+and resolves the latest rating per pair when read, so a delivery never
+rewrites the history; a batch counts only once fully written, so a run
+stopped half-way is ignored and the next run resumes after the last
+complete batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from reelstat.session import list_dir, path_exists
 
 HISTORY, DELIVERY = 0, 1
 STATE_COLUMNS = ["user_id", "item_id", "rating", "ts", "source", "file_name", "line_no"]
+DELIVERY_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "rating", "ts"]
 
 
 def merge_catalogue(catalogue: DataFrame, updates: DataFrame) -> DataFrame:
@@ -73,63 +77,122 @@ def upsert_ratings(candidates: DataFrame) -> DataFrame:
                     "_w.line_no"))
 
 
-class VersionedTable:
-    """Numbered versions of a table, each with the list of files it includes."""
+def complete_folders(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """Complete ``<prefix><n>.<token>`` folders below ``folder``: n -> first path.
+
+    A folder counts once its ``_SUCCESS`` marker exists, so a write stopped
+    half-way is ignored; a retry writes a fresh folder beside it.
+    """
+    found: dict[int, str] = {}
+    for name in sorted(list_dir(spark, folder)):
+        if not name.startswith(prefix):
+            continue
+        number = name[len(prefix):].split(".", 1)[0]
+        if not number.isdigit() or int(number) in found:
+            continue
+        if path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            found[int(number)] = f"{folder}/{name}"
+    return found
+
+
+def write_once(df: DataFrame, folder: str, prefix: str, number: int) -> str:
+    """Write ``df`` as ``<prefix><number>`` unless a complete copy exists."""
+    done = complete_folders(df.sparkSession, folder, prefix)
+    if number in done:
+        return done[number]
+    path = f"{folder}/{prefix}{number}.{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+class RatingStore:
+    """Upserted rating state: a base table plus appended delivery batches.
+
+    A merge appends only the delivered rows, as one numbered batch, so its
+    cost grows with the delivery and not with the history. Reading resolves
+    every (user, item) to its latest candidate in one aggregate over the
+    base and the batches (merge on read); ``max_by`` makes the result
+    independent of batch order and of rows applied twice. ``compact`` folds
+    the batches into a new base, keeping reads to one base scan plus a
+    bounded number of small batches.
+
+    Below ``path``: ``batches/id=<n>.<token>`` holds one batch's rows and
+    ``base/upto=<n>.<token>`` the state including every batch up to n. The
+    first base is the ``history`` DataFrame itself, never copied.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame,
+                 compact_every: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def _versions(self, sub: str) -> list[int]:
-        out = []
-        for name in list_dir(self.spark, f"{self.path}/{sub}"):
-            if name.startswith("v="):
-                try:
-                    out.append(int(name[2:]))
-                except ValueError:
-                    pass
-        return out
-
-    def _complete(self, sub: str, v: int) -> bool:
-        return path_exists(self.spark, f"{self.path}/{sub}/v={v}/_SUCCESS")
-
-    def latest(self) -> int | None:
-        done = [v for v in self._versions("files")
-                if self._complete("files", v) and self._complete("data", v)]
-        return max(done) if done else None
-
-    def read(self) -> DataFrame | None:
-        v = self.latest()
-        return None if v is None else self.spark.read.parquet(f"{self.path}/data/v={v}")
+        self.history = history
+        self.compact_every = compact_every
+
+    def batches(self) -> dict[int, str]:
+        return complete_folders(self.spark, f"{self.path}/batches", "id=")
+
+    def _base(self) -> tuple[int, DataFrame]:
+        bases = complete_folders(self.spark, f"{self.path}/base", "upto=")
+        if not bases:
+            return -1, self.history
+        upto = max(bases)
+        return upto, self.spark.read.parquet(bases[upto])
+
+    def _pending(self) -> tuple[DataFrame, list[str], int]:
+        upto, base = self._base()
+        paths = [p for n, p in sorted(self.batches().items()) if n > upto]
+        return base, paths, upto
+
+    def next_batch_id(self) -> int:
+        done = self.batches()
+        upto, _ = self._base()
+        return max(list(done) + [upto]) + 1
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Store one batch of delivery rows (file_name, line_no, user, item,
+        rating, ts); a batch id already stored is left as it is."""
+        write_once(rows.select(*DELIVERY_COLUMNS), f"{self.path}/batches", "id=", batch_id)
 
     def merged_files(self) -> DataFrame | None:
-        v = self.latest()
-        if v is None:
+        """Distinct delivery file names already stored (one column scan)."""
+        paths = list(self.batches().values())
+        if not paths:
             return None
-        return self.spark.read.parquet(*[f"{self.path}/files/v={x}" for x in self._versions("files")
-                                         if x <= v and self._complete("files", x)])
-
-    def commit(self, data: DataFrame, files: DataFrame) -> int:
-        """Write a new version after every existing folder, data first."""
-        taken = self._versions("data") + self._versions("files")
-        v = (max(taken) + 1) if taken else 0
-        data.write.mode("errorifexists").parquet(f"{self.path}/data/v={v}")
-        files.write.mode("errorifexists").parquet(f"{self.path}/files/v={v}")
-        return v
-
-
-def merge_deliveries_into(store: VersionedTable, history: DataFrame,
-                          accepted: DataFrame) -> DataFrame:
-    """Merge the accepted rows of delivery files not yet in ``store``.
-
-    The first version starts from ``history``. Returns the current state.
+        return self.spark.read.parquet(*paths).select("file_name").distinct()
+
+    def read(self) -> DataFrame:
+        """Current state: one row per (user, item) with its latest candidate."""
+        base, paths, _ = self._pending()
+        deliveries = self.spark.read.parquet(*paths) if paths else None
+        return upsert_ratings(rating_candidates(base, deliveries))
+
+    def compact(self, force: bool = False) -> DataFrame:
+        """Write the current state as a new base when enough batches wait
+        (or when ``force``); returns the current state."""
+        _, paths, _ = self._pending()
+        if not paths or (len(paths) < self.compact_every and not force):
+            return self.read()
+        upto = max(n for n, p in self.batches().items() if p in paths)
+        write_once(self.read().select(*STATE_COLUMNS), f"{self.path}/base", "upto=", upto)
+        return self.read()
+
+
+def merge_deliveries_into(store: RatingStore, accepted: DataFrame,
+                          batch_id: int | None = None) -> DataFrame:
+    """Append the accepted rows of delivery files not yet in ``store``.
+
+    Rows of files already stored are skipped (an anti join on the stored
+    file names, a list bounded by the number of delivery files). Without a
+    ``batch_id`` (a batch run) the next free id is taken, and nothing is
+    stored when every file is already in. Returns the current state.
     """
     done = store.merged_files()
     pending = accepted
     if done is not None:
-        pending = accepted.join(done.select("file_name").distinct(), "file_name", "left_anti")
-    files = pending.select("file_name").distinct()
-    base = store.read()
-    candidates = rating_candidates(history if base is None else base, pending)
-    store.commit(upsert_ratings(candidates), files)
-    return store.read()
+        pending = accepted.join(done, "file_name", "left_anti")
+    if batch_id is None:
+        if pending.isEmpty():
+            return store.read()
+        batch_id = store.next_batch_id()
+    store.append(batch_id, pending)
+    return store.compact()

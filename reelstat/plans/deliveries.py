@@ -2,9 +2,9 @@
 
 Ingest writes accepted rows and quarantined lines (with a reason) as tables;
 a rerun over files already ingested adds nothing, because new rows are
-anti-joined against the keys already written. Merges write numbered
-versions and record the delivery files they contain, so a stopped run
-resumes without loss or double counting.
+anti-joined against the keys already written. Merges append delivered rows
+as batches and skip files already stored, so a stopped run resumes without
+loss or double counting.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators.merge import VersionedTable, merge_catalogue, merge_deliveries_into
+from reelstat.operators.merge import RatingStore, merge_catalogue, merge_deliveries_into
 from reelstat.session import fingerprint, path_exists
 from reelstat.sources.deliveries import delivery_instant, parse_catalogue_lines, parse_rating_lines
 from reelstat.sources.tables import read_table, table_path
@@ -133,10 +133,9 @@ def merge_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating history with accepted deliveries upserted, latest rating per pair."""
     def build():
         ws = Workspace(spark, label="ratings-merge")
-        store = VersionedTable(spark, f"{ws.path}/ratings")
-        state = merge_deliveries_into(store, read_table(spark, data_dir, "ratings"),
-                                      ingest_ratings(spark, data_dir))
-        return state.select("user_id", "item_id", "rating", "ts")
+        store = RatingStore(spark, f"{ws.path}/ratings", read_table(spark, data_dir, "ratings"))
+        merge_deliveries_into(store, ingest_ratings(spark, data_dir))
+        return store.compact(force=True).select("user_id", "item_id", "rating", "ts")
     key = ("ratings-merge", os.path.abspath(data_dir),
            fingerprint(spark, table_path(data_dir, "ratings")),
            fingerprint(spark, table_path(data_dir, "rating_lines")))

@@ -9,9 +9,10 @@ resumes after the last committed micro-batch:
   in streaming state and aggregated; every key is bounded (weeks, items).
   No watermark is set on rating time, so a late line, even months old,
   still updates its own week.
-* rating upsert: each micro-batch is merged into a versioned rating table
-  (latest rating per user and item wins); the merge is idempotent, so a
-  batch replayed after a failure changes nothing.
+* rating upsert: each micro-batch appends its accepted rows to a rating
+  store that resolves the latest rating per user and item when read; a
+  batch replayed after a failure finds its rows stored and adds nothing,
+  and no micro-batch rewrites the history.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import nearest_week
-from reelstat.operators.merge import VersionedTable, merge_deliveries_into
-from reelstat.session import list_dir, path_exists
+from reelstat.operators.merge import RatingStore, complete_folders, merge_deliveries_into, write_once
 from reelstat.sources.deliveries import parse_rating_lines
 from reelstat.sources.tables import LINES_SCHEMA, read_table, table_path
 from reelstat.session import fingerprint
@@ -43,19 +43,13 @@ def read_line_stream(spark: SparkSession, folder: str, pattern: str = "*",
 
 
 def _latest_batch(spark: SparkSession, folder: str) -> DataFrame | None:
-    ids = []
-    for name in list_dir(spark, folder):
-        if name.startswith("batch=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            ids.append(int(name.split("=", 1)[1]))
-    return spark.read.parquet(f"{folder}/batch={max(ids)}") if ids else None
+    done = complete_folders(spark, folder, "batch=")
+    return spark.read.parquet(done[max(done)]) if done else None
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's output; a replayed batch finds it done."""
-    path = f"{folder}/batch={batch_id}"
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        return
-    df.write.mode("overwrite").parquet(path)
+    write_once(df, folder, "batch=", batch_id)
 
 
 def _run(query) -> None:
@@ -119,9 +113,14 @@ def item_counts_stream(spark: SparkSession, lines: DataFrame, folder: str) -> Da
 
 
 def upsert_stream(spark: SparkSession, lines: DataFrame, history: DataFrame,
-                  folder: str) -> DataFrame:
-    """Merge streamed delivery lines into the rating history; return the state."""
-    store = VersionedTable(spark, f"{folder}/ratings")
+                  folder: str, compact_every: int = 16) -> DataFrame:
+    """Merge streamed delivery lines into the rating history; return the state.
+
+    Each micro-batch appends only its accepted rows to the rating store
+    (under the micro-batch id, so a replayed batch adds nothing), and the
+    batches are folded into a new base every ``compact_every`` batches.
+    """
+    store = RatingStore(spark, f"{folder}/ratings", history, compact_every)
     quarantine_dir = f"{folder}/quarantine"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -132,19 +131,13 @@ def upsert_stream(spark: SparkSession, lines: DataFrame, history: DataFrame,
         accepted = (parsed.where(F.col("accepted"))
                     .select("file_name", "line_no", "user_id", "item_id", "rating", "ts")
                     .dropDuplicates(["file_name", "line_no"]))
-        merge_deliveries_into(store, history, accepted)
+        merge_deliveries_into(store, accepted, batch_id)
 
     query = (lines.writeStream.foreachBatch(merge_batch)
              .option("checkpointLocation", f"{folder}/checkpoints/upsert")
              .trigger(availableNow=True).start())
     _run(query)
-    state = store.read()
-    if state is None:
-        merge_deliveries_into(store, history, spark.createDataFrame(
-            [], "file_name string, line_no bigint, user_id bigint, item_id bigint, "
-                "rating double, ts bigint"))
-        state = store.read()
-    return state.select("user_id", "item_id", "rating", "ts")
+    return store.read().select("user_id", "item_id", "rating", "ts")
 
 
 def _memo_key(spark, name, data_dir, tables):

@@ -1,4 +1,4 @@
-from reelstat.operators.merge import (VersionedTable, merge_catalogue, merge_deliveries_into,
+from reelstat.operators.merge import (RatingStore, merge_catalogue, merge_deliveries_into,
                                       rating_candidates, upsert_ratings)
 from reelstat.workspace import Workspace
 
@@ -46,14 +46,39 @@ def test_upsert_rules(spark):
 def test_upsert_in_any_order_and_resumed(spark):
     ws = Workspace(spark)
     d = _deliveries(spark)
-    store = VersionedTable(spark, f"{ws.path}/a")
-    merge_deliveries_into(store, _history(spark), d.where("file_name = 'r_2009-01-20_000.dat'"))
-    merge_deliveries_into(store, _history(spark), d.where("file_name = 'r_2009-01-06_000.dat'"))
-    # A stopped run: data written, file list not, so the version does not count.
-    store.spark.createDataFrame([], "x int").write.parquet(f"{ws.path}/a/data/v=9")
-    merge_deliveries_into(store, _history(spark), d)
-    merge_deliveries_into(store, _history(spark), d)
+    store = RatingStore(spark, f"{ws.path}/a", _history(spark))
+    merge_deliveries_into(store, d.where("file_name = 'r_2009-01-20_000.dat'"))
+    merge_deliveries_into(store, d.where("file_name = 'r_2009-01-06_000.dat'"))
+    # A stopped run: a batch folder without its completion marker does not count.
+    spark.createDataFrame([(9, 9, 5.0, 1)], "user_id bigint, item_id bigint, rating double, ts bigint") \
+        .write.parquet(f"{ws.path}/a/batches/id=7.stopped")
+    _drop_marker(spark, f"{ws.path}/a/batches/id=7.stopped/_SUCCESS")
+    merge_deliveries_into(store, d)
+    merge_deliveries_into(store, d)
+    assert sorted(store.batches()) == [0, 1, 2]
     assert _as_dict(store.read().select("user_id", "item_id", "rating", "ts")) == \
         {k: v for k, v in EXPECTED.items() if v is not None}
-    files = sorted(r.file_name for r in store.merged_files().distinct().collect())
+    files = sorted(r.file_name for r in store.merged_files().collect())
     assert files == ["r_2009-01-06_000.dat", "r_2009-01-13_000.dat", "r_2009-01-20_000.dat"]
+
+
+def test_compaction_keeps_the_state_and_replays_add_nothing(spark):
+    ws = Workspace(spark)
+    d = _deliveries(spark)
+    store = RatingStore(spark, f"{ws.path}/b", _history(spark), compact_every=2)
+    files = [r.file_name for r in d.select("file_name").distinct().orderBy("file_name").collect()]
+    for i, name in enumerate(files):
+        merge_deliveries_into(store, d.where(d.file_name == name), batch_id=i)
+    # Replaying a stored batch id, or re-sending stored files, changes nothing.
+    merge_deliveries_into(store, d.where(d.file_name == files[0]), batch_id=0)
+    merge_deliveries_into(store, d)
+    state = store.compact(force=True)
+    assert _as_dict(state.select("user_id", "item_id", "rating", "ts")) == \
+        {k: v for k, v in EXPECTED.items() if v is not None}
+    assert sorted(store.batches()) == [0, 1, 2]
+
+
+def _drop_marker(spark, path):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, False)
