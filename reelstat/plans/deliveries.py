@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators.merge import RatingStore, merge_catalogue, merge_deliveries_into
+from reelstat.plans.prepare import load_facts
 from reelstat.session import fingerprint, path_exists
 from reelstat.sources.deliveries import delivery_instant, parse_catalogue_lines, parse_rating_lines
 from reelstat.sources.tables import read_table, table_path
@@ -140,3 +141,30 @@ def merge_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
            fingerprint(spark, table_path(data_dir, "ratings")),
            fingerprint(spark, table_path(data_dir, "rating_lines")))
     return session_memo(spark, key, build)
+
+
+def rating_drift(accepted: DataFrame, history: DataFrame) -> DataFrame:
+    """Per delivery day: delivered ratings against the history's means of the same items.
+
+    ``history`` holds cleaned ratings (item_id, rating). Each delivered row
+    whose item has history is paired with that item's history mean, so
+    ``expected_rating`` is what the delivery would average if its raters
+    agreed with the history; ``drift`` is the difference. Rows of items
+    without history are counted in ``n_new_items`` only. The per-item means
+    have one row per item; adaptive execution broadcasts them when small.
+    """
+    item_means = history.groupBy("item_id").agg(F.avg("rating").alias("_item_mean"))
+    day = F.to_date(F.timestamp_seconds(delivery_instant(F.col("file_name"))))
+    paired = accepted.join(item_means, "item_id", "left").withColumn("delivery_day", day)
+    matched = F.col("_item_mean").isNotNull()
+    return (paired.groupBy("delivery_day")
+            .agg(F.count_if(matched).alias("n"),
+                 F.count_if(~matched).alias("n_new_items"),
+                 F.avg(F.when(matched, F.col("rating"))).alias("mean_rating"),
+                 F.avg("_item_mean").alias("expected_rating"))
+            .withColumn("drift", F.col("mean_rating") - F.col("expected_rating")))
+
+
+def delivery_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day: mean delivered rating against the history's means of the same items."""
+    return rating_drift(ingest_ratings(spark, data_dir), load_facts(spark, data_dir))

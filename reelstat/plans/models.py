@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators import stats
 from reelstat.operators.effects import (AdditiveEffects, EffectsModel, Stage, error_row, fit_grid,
-                                       fit_single_effects, score_many)
+                                       fit_single_effects, lookup, score_many)
 from reelstat.plans.prepare import prepare
 from reelstat.workspace import session_memo
 
@@ -292,3 +292,35 @@ def effect_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> Data
     """Histogram of the fitted item-age effects."""
     model = fitted(spark, data_dir, [Stage("item_age")])
     return stats.histogram(model.effects(0), "effect", bins)
+
+
+AFFINITY_MIN_RATINGS = 5
+
+
+def user_genre_affinity(spark: SparkSession, data_dir: str,
+                        min_n: int = AFFINITY_MIN_RATINGS) -> DataFrame:
+    """Per user and genre combination: mean train residual after item and user effects.
+
+    Residuals come from the regularised model's item and user stages. A
+    pair with ``n`` rows and mean residual ``r`` would cut the train squared
+    error by ``n * r * r`` if it got an effect of its own (``gain``), which
+    shows where a per-user genre stage could help. Pairs with fewer than
+    ``min_n`` train rows are left out. One aggregate on the fine-grained
+    (user, genres) key, partial before the shuffle.
+    """
+    model = fitted(spark, data_dir, final_stages())
+    prep = prepare(spark, data_dir)
+    rows = prep.train.select("user_id", "item_id", "genres", "rating")
+    residual = F.col("rating") - F.lit(model.mu)
+    for j in (0, 1):
+        key = model.stages[j].key
+        effect = f"_effect{j}"
+        table = model.effects(j).select(key, F.col("effect").alias(effect))
+        rows = lookup(rows, table, key, [effect])
+        residual = residual - F.coalesce(F.col(effect), F.lit(0.0))
+    per_pair = (rows.withColumn("_res", residual)
+                .groupBy("user_id", "genres")
+                .agg(F.count(F.lit(1)).alias("n"), F.avg("_res").alias("mean_residual"))
+                .where(F.col("n") >= F.lit(min_n)))
+    return per_pair.select("user_id", "genres", "n", "mean_residual",
+                           (F.col("n") * F.col("mean_residual") * F.col("mean_residual")).alias("gain"))

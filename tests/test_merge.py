@@ -82,3 +82,17 @@ def _drop_marker(spark, path):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, False)
+
+
+def test_rating_drift_pairs_delivered_rows_with_item_history(spark):
+    from reelstat.plans.deliveries import rating_drift
+    history = spark.createDataFrame([(1, 10, 4.0), (2, 10, 2.0), (3, 20, 5.0)],
+                                    "user_id bigint, item_id bigint, rating double")
+    accepted = spark.createDataFrame(
+        [("r_2009-01-06_000.dat", 1, 4, 10, 4.0, 100), ("r_2009-01-06_001.dat", 1, 5, 20, 4.0, 100),
+         ("r_2009-01-06_001.dat", 2, 5, 99, 1.0, 100), ("r_2009-01-13_000.dat", 1, 6, 10, 1.0, 100)],
+        DELIVERY)
+    out = {str(r.delivery_day): (r.n, r.n_new_items, r.mean_rating, r.expected_rating, r.drift)
+           for r in rating_drift(accepted, history).collect()}
+    # Item 10 averages 3.0 and item 20 averages 5.0 in the history; item 99 is new.
+    assert out == {"2009-01-06": (2, 1, 4.0, 4.0, 0.0), "2009-01-13": (1, 0, 1.0, 3.0, -2.0)}
