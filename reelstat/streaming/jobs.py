@@ -29,8 +29,6 @@ from reelstat.sources.tables import LINES_SCHEMA, read_table, table_path
 from reelstat.session import fingerprint
 from reelstat.workspace import Workspace, session_memo
 
-ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
-                    "RocksDBStateStoreProvider")
 
 
 def read_line_stream(spark: SparkSession, folder: str, pattern: str = "*",
