@@ -31,24 +31,43 @@ MAX_LAG_DAYS = 7
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, target: str, parser,
                  accepted_columns: list[str]) -> DataFrame:
-    """Parse raw lines into one table at ``target``, partitioned by status.
+    """Parse raw lines into one table at ``target``, partitioned by status and day.
 
     ``status=accepted`` holds the parsed rows, ``status=quarantine`` the
     rejected lines with their reason; both keep file_name, line_no and the
-    raw line. Rows repeated in the input appear once, and lines already
-    stored are skipped, so a rerun over the same files adds nothing. One
-    shuffle (the de-duplication) and one write. Returns the accepted rows.
+    raw line, and are partitioned by the delivery day named in the file
+    name. Rows repeated in the input appear once, and lines already stored
+    are skipped, so a rerun over the same files adds nothing. The check
+    reads only the stored days that the input names (a list bounded by the
+    calendar), so a run costs what its input costs, not what the whole
+    ingested history costs. Returns the accepted rows.
     """
     parsed = (parser(lines.select("file_name", "line_no", "line"))
               .dropDuplicates(LINE_KEY)
               .withColumn("status", F.when(F.col("accepted"), "accepted").otherwise("quarantine"))
+              .withColumn("delivery_day", delivery_day(F.col("file_name")))
               .drop("accepted"))
     if path_exists(spark, f"{target}/_SUCCESS"):
-        parsed = parsed.join(spark.read.parquet(target).select(*LINE_KEY), LINE_KEY, "left_anti")
-    parsed.write.mode("append").partitionBy("status").parquet(target)
+        days = [r[0] for r in parsed.select("delivery_day").distinct().collect()]
+        stored = spark.read.parquet(target).where(_day_in(days)).select(*LINE_KEY)
+        parsed = parsed.join(stored, LINE_KEY, "left_anti")
+    parsed.write.mode("append").partitionBy("status", "delivery_day").parquet(target)
     return accepted_rows(spark, target, accepted_columns)
 
 
+def delivery_day(file_name):
+    """Delivery day named in a file name (null when it names none)."""
+    return F.to_date(F.timestamp_seconds(delivery_instant(file_name)))
+
+
+def _day_in(days: list):
+    known = [d for d in days if d is not None]
+    cond = F.col("delivery_day").isin(known) if known else F.lit(False)
+    if len(known) < len(days):
+        cond = cond | F.col("delivery_day").isNull()
+    return cond
+
+
 def accepted_rows(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(target).where(F.col("status") == "accepted").select(*columns)
 
@@ -154,8 +173,8 @@ def rating_drift(accepted: DataFrame, history: DataFrame) -> DataFrame:
     have one row per item; adaptive execution broadcasts them when small.
     """
     item_means = history.groupBy("item_id").agg(F.avg("rating").alias("_item_mean"))
-    day = F.to_date(F.timestamp_seconds(delivery_instant(F.col("file_name"))))
-    paired = accepted.join(item_means, "item_id", "left").withColumn("delivery_day", day)
+    paired = accepted.join(item_means, "item_id", "left") \
+        .withColumn("delivery_day", delivery_day(F.col("file_name")))
     matched = F.col("_item_mean").isNotNull()
     return (paired.groupBy("delivery_day")
             .agg(F.count_if(matched).alias("n"),

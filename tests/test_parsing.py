@@ -62,3 +62,23 @@ def test_ingest_rerun_adds_nothing(spark):
     again = ingest_lines(spark, lines, target, parse_rating_lines, ACCEPTED_RATING_COLUMNS).count()
     assert first == again == 2
     assert [r.reason for r in quarantined_lines(spark, target).collect()] == ["field_count"]
+
+
+def test_ingest_rerun_checks_only_the_days_it_names(spark):
+    from reelstat.plans.deliveries import ACCEPTED_RATING_COLUMNS, ingest_lines
+    from reelstat.workspace import Workspace
+    # Made-up delivery lines: two delivery days and a file name without a date.
+    rows = [("d_2009-01-13.dat", 1, "7::42::3.5::946684800"), ("d_2009-01-20.dat", 1, "8::42::4::946684900"),
+            ("undated.dat", 1, "9::43::2::946685000"), ("undated.dat", 2, "")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    target = f"{Workspace(spark).path}/lines"
+    first = ingest_lines(spark, lines.where("file_name <> 'd_2009-01-20.dat'"), target,
+                         parse_rating_lines, ACCEPTED_RATING_COLUMNS)
+    assert first.count() == 2
+    both = ingest_lines(spark, lines, target, parse_rating_lines, ACCEPTED_RATING_COLUMNS)
+    assert sorted((r.file_name, r.line_no) for r in both.collect()) == [
+        ("d_2009-01-13.dat", 1), ("d_2009-01-20.dat", 1), ("undated.dat", 1)]
+    again = ingest_lines(spark, lines, target, parse_rating_lines, ACCEPTED_RATING_COLUMNS)
+    assert again.count() == 3
+    stored = spark.read.parquet(target)
+    assert stored.count() == 4
