@@ -11,7 +11,9 @@ chosen by generalised cross-validation (Craven and Wahba, 1979).
 ``loess_trend``: local quadratic regression with tricube weights and span
 0.75 (Cleveland and Devlin, 1988). Each point is paired with a fixed grid
 of 80 evaluation points by ``explode``; per grid point the bandwidth is
-the distance to the q-th nearest point, and the weighted moments are
+the distance to the q-th nearest point (an exact selection from bounded
+histograms, so no grid point's pairs are sorted in one task), and the
+weighted moments are
 grouped sums solved as 3 x 3 systems in column expressions. Standard
 errors use the linear smoother weights at each grid point; the residual
 scale uses fits interpolated from the grid, as surface interpolation does.
@@ -24,9 +26,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.operators.stats import kth_smallest
+
 GRID_POINTS = 80
 SPLINE_KNOTS = 10
 LOESS_SPAN = 0.75
@@ -218,11 +222,12 @@ def loess_trend(points: DataFrame, x: str, y: str, span: float = LOESS_SPAN,
     pairs = pts_u.select("_u", "_y", F.explode(F.sequence(F.lit(0), F.lit(G - 1))).alias("k")) \
                  .withColumn("_g", F.col("k") * F.lit(step)) \
                  .withColumn("_d", F.col("_u") - F.col("_g"))
-    order = Window.partitionBy("k").orderBy(F.abs(F.col("_d")))
-    band = (pairs.withColumn("_r", F.row_number().over(order))
-            .where(F.col("_r") == q).select("k", F.abs(F.col("_d")).alias("_h")))
-    # Bandwidth grows when the q nearest points sit at one distance.
-    band = band.withColumn("_h", F.greatest(F.col("_h"), F.lit(1e-12)))
+    # Bandwidth: distance to the q-th nearest point, selected exactly per grid
+    # position from bounded histograms; one row per grid position.
+    nearest = kth_smallest(pairs.select("k", F.abs(F.col("_d")).alias("_a")), "k", "_a",
+                           {k: q for k in range(G)})
+    band = spark.createDataFrame([(k, max(float(h), 1e-12)) for k, h in nearest.items()],
+                                 "k int, _h double")
     w = F.pow(1 - F.pow(F.least(F.abs(F.col("_d")) / F.col("_h"), F.lit(1.0)), 3), 3)
     weighted = pairs.join(F.broadcast(band), "k").withColumn("_w", w).where(F.col("_w") > 0)
     d = F.col("_d")

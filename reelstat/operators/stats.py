@@ -156,3 +156,69 @@ def profile(df: DataFrame) -> DataFrame:
                      F.col(f"_max{i}").alias("max_value"))
             for i, (name, _) in enumerate(df.dtypes)]
     return one.select(F.inline(F.array(*rows)))
+
+
+SELECT_BUCKETS = 1024
+SELECT_MAX_ROWS = 100_000
+
+
+def kth_smallest(df: DataFrame, group: str, value: str, ranks: dict,
+                 buckets: int = SELECT_BUCKETS, max_rows: int = SELECT_MAX_ROWS) -> dict:
+    """Exact ``ranks[g]``-th smallest ``value`` (1-based) within each group ``g``.
+
+    No group is sorted in one task: per group, a histogram of at most
+    ``buckets`` equal-width value buckets (a partial aggregate) locates the
+    bucket holding the wanted rank; the bucket's own minimum and maximum
+    become the next interval, which holds exactly that bucket's rows. Once
+    an interval holds at most ``max_rows`` rows (or a single value) it is
+    ranked. Only histograms and one row per group reach the driver; the
+    number of groups is the caller's (a fixed grid, for instance). Groups
+    whose rank exceeds their size get None.
+    """
+    vals = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")) \
+             .where(F.col("_v").isNotNull() & F.col("_g").isin(list(ranks)))
+    state = {}
+    for r in vals.groupBy("_g").agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"),
+                                    F.count(F.lit(1)).alias("n")).collect():
+        rank = ranks[r["_g"]]
+        if 1 <= rank <= r["n"]:
+            state[r["_g"]] = (r["lo"], r["hi"], rank, r["n"])
+    found = {g: None for g in ranks}
+    while True:
+        for g, (lo, hi, rank, n) in list(state.items()):
+            if lo == hi:
+                found[g] = lo
+                del state[g]
+        open_groups = {g: s for g, s in state.items() if s[3] > max_rows}
+        if not open_groups:
+            break
+        geometry = df.sparkSession.createDataFrame(
+            [(g, s[0], s[1]) for g, s in open_groups.items()], "_g2 " + dict(vals.dtypes)["_g"]
+            + ", _lo double, _hi double")
+        scaled = (F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.lit(float(buckets))
+        bucket = F.least(F.floor(scaled).cast("int"), F.lit(buckets - 1))
+        hist = (vals.join(F.broadcast(geometry), vals["_g"] == geometry["_g2"])
+                .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+                .groupBy("_g", bucket.alias("_b"))
+                .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+                .collect())
+        per_group: dict = {}
+        for r in hist:
+            per_group.setdefault(r["_g"], []).append((r["_b"], r["n"], r["lo"], r["hi"]))
+        for g, (_, _, rank, _) in open_groups.items():
+            before = 0
+            for _, n, lo, hi in sorted(per_group[g]):
+                if before + n >= rank:
+                    state[g] = (lo, hi, rank - before, n)
+                    break
+                before += n
+    if state:
+        cond = F.lit(False)
+        for g, (lo, hi, _, _) in state.items():
+            cond = cond | ((F.col("_g") == F.lit(g)) & (F.col("_v") >= F.lit(lo)) & (F.col("_v") <= F.lit(hi)))
+        rank_map = F.create_map(*[x for g, s in state.items() for x in (F.lit(g), F.lit(s[2]))])
+        order = Window.partitionBy("_g").orderBy("_v")
+        for r in (vals.where(cond).withColumn("_r", F.row_number().over(order))
+                  .where(F.col("_r") == F.element_at(rank_map, F.col("_g"))).collect()):
+            found[r["_g"]] = r["_v"]
+    return found

@@ -88,3 +88,21 @@ def test_profile(spark):
     assert [r.column_name for r in rows] == ["i", "s", "d"]
     assert [r.data_type for r in rows] == ["bigint", "string", "double"]
     assert (rows[1].min_value, rows[1].max_value, rows[2].n_null) == ("a", "b", 1)
+
+
+def test_kth_smallest_matches_sorting(spark):
+    import random
+    from reelstat.operators.stats import kth_smallest
+    rnd = random.Random(7)
+    rows = [(g, float(rnd.choice([rnd.random(), 0.5, 0.25]))) for g in range(4) for _ in range(300)]
+    rows += [(4, 2.0)] * 50 + [(5, None), (5, 1.0)]          # one repeated value; a null value
+    df = spark.createDataFrame(rows, "g int, v double")
+    ranks = {0: 1, 1: 150, 2: 300, 3: 77, 4: 20, 5: 1, 6: 3}
+    expect = {}
+    for g, r in ranks.items():
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        expect[g] = vals[r - 1] if r <= len(vals) else None
+    # A small row limit forces several histogram refinements before ranking.
+    assert kth_smallest(df, "g", "v", ranks, buckets=4, max_rows=10) == expect
+    assert kth_smallest(df, "g", "v", ranks) == expect
+    assert kth_smallest(df, "g", "v", {0: 301}) == {0: None}
