@@ -39,7 +39,18 @@ OUTER_HASH, INNER_HASH = "_outer_hash", "_inner_hash"
 
 def label_splits(facts: DataFrame, workspace: Workspace,
                  outer=(OUTER_SALT, OUTER_P), inner=(INNER_SALT, INNER_P)) -> DataFrame:
-    """Facts plus ``split`` and the holdout diagnostics of both levels.
+    """Facts plus ``split`` and the holdout diagnostics of both levels."""
+    return split_levels(facts, workspace, outer, inner)[0]
+
+
+def split_levels(facts: DataFrame, workspace: Workspace,
+                 outer=(OUTER_SALT, OUTER_P), inner=(INNER_SALT, INNER_P)
+                 ) -> tuple[DataFrame, DataFrame]:
+    """(labelled facts, development rows) of the two holdout levels.
+
+    The development rows (train and test together) are exactly the rows
+    the written outer level keeps, so they are returned as a filter of that
+    table: work that needs only them need not run the inner holdout.
 
     Diagnostics: ``outer_held`` / ``inner_held`` (held out before repair) and
     ``outer_reason`` / ``inner_reason`` ('user', 'item', 'both' when moved
@@ -70,19 +81,23 @@ def label_splits(facts: DataFrame, workspace: Workspace,
     level2 = level2.withColumn(
         "split", F.when(F.col("inner_held") & F.col("inner_reason").isNull(), "test")
         .otherwise("train"))
-    return level2.unionByName(validation)
+    return level2.unionByName(validation), rest.select(*facts_columns(facts))
 
 
-def features_of(labelled: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+def features_of(labelled: DataFrame, workspace: Workspace | None = None,
+                dev_rows: DataFrame | None = None) -> DataFrame:
     """Feature columns for every labelled row; popularity counted on dev rows.
 
+    ``dev_rows`` (fact columns of the train and test rows), when given, is
+    used for the counts instead of filtering ``labelled``.
+
     With a ``workspace`` the per-item popularity table (one row per item) is
     written first, so the join sees its real size: Spark broadcasts it when
     the written files are below the broadcast threshold and otherwise falls
     back to a shuffle join with skew splitting.
     """
     rows = row_features(labelled)
-    dev = rows.where(F.col("split").isin(*DEV_SPLITS))
+    dev = rows.where(F.col("split").isin(*DEV_SPLITS)) if dev_rows is None else row_features(dev_rows)
     if workspace is None:
         return add_item_popularity(rows, dev)
     pop = workspace.write(item_popularity(dev).select("item_id", "item_ratings", "ratings_per_year"),
@@ -121,6 +136,10 @@ class Prepared:
         return self.features.select(*FACT_COLUMNS, "split")
 
 
+def facts_columns(facts: DataFrame) -> list[str]:
+    return [c for c in facts.columns if c != OUTER_HASH]
+
+
 def _inputs_key(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tuple:
     return tuple(fingerprint(spark, table_path(data_dir, n)) for n in names)
 
@@ -147,8 +166,8 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     def build():
         ws = Workspace(spark, label="prepare")
         facts = load_facts(spark, data_dir, with_hash=True)
-        labelled = label_splits(facts, ws)
-        feats = ws.write(features_of(labelled, ws), "features", partition_by=["split"])
+        labelled, dev_rows = split_levels(facts, ws)
+        feats = ws.write(features_of(labelled, ws, dev_rows), "features", partition_by=["split"])
         return Prepared(facts, feats, ws)
     key = ("prepare", os.path.abspath(data_dir)) + _inputs_key(spark, data_dir, ("ratings", "movies"))
     return session_memo(spark, key, build)
