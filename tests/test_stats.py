@@ -106,3 +106,20 @@ def test_kth_smallest_matches_sorting(spark):
     assert kth_smallest(df, "g", "v", ranks, buckets=4, max_rows=10) == expect
     assert kth_smallest(df, "g", "v", ranks) == expect
     assert kth_smallest(df, "g", "v", {0: 301}) == {0: None}
+
+
+def test_approx_jobs_against_exact_answers(spark, sf001):
+    from reelstat.plans import explore
+    exact = explore.distinct_entities(spark, sf001).first()
+    approx = explore.approx_distinct_entities(spark, sf001).first()
+    assert abs(approx.n_users - exact.n_users) <= 0.05 * exact.n_users
+    assert abs(approx.n_items - exact.n_items) <= 0.05 * exact.n_items
+
+    counts = sorted(r[0] for r in explore.rating_features(spark, sf001)
+                    .groupBy("user_id").count().select("count").collect())
+    n = len(counts)
+    q = explore.approx_user_activity_quartiles(spark, sf001).first()
+    for value, p in zip((q.q1, q.median, q.q3), (0.25, 0.5, 0.75)):
+        positions = [i + 1 for i, c in enumerate(counts) if c == value]
+        assert positions, "each quartile is one of the values"
+        assert min(abs(i - p * n) for i in positions) <= 0.01 * n
