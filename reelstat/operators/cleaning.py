@@ -78,11 +78,20 @@ def quality_report(ratings: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def rating_revisions(ratings: DataFrame) -> DataFrame:
-    """Pairs rated at more than one time, with first and last time and score."""
-    versions = ratings.select(*RATING_COLUMNS).distinct()
-    return (versions
+    """Pairs rated at more than one time, with first and last time and score.
+
+    Copies of one rating (same user, item and time, hence same score) are
+    collapsed by a partial aggregate before the first shuffle; the second
+    aggregate sees one row per time, so counting times counts versions. Two
+    shuffles, each keyed on fine-grained keys, and no group of copies is
+    ever sent whole to one task.
+    """
+    per_time = (ratings
+                .groupBy("user_id", "item_id", "ts")
+                .agg(F.max("rating").alias("rating")))
+    return (per_time
             .groupBy("user_id", "item_id")
-            .agg(F.count_distinct("ts").alias("n_versions"),
+            .agg(F.count("ts").alias("n_versions"),
                  F.min("ts").alias("first_ts"),
                  F.max("ts").alias("last_ts"),
                  F.min_by("rating", "ts").alias("first_rating"),
