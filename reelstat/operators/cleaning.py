@@ -100,12 +100,16 @@ def rating_revisions(ratings: DataFrame) -> DataFrame:
 
 
 def orphan_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
-    """Items with clean ratings but no catalogue entry, with their activity."""
+    """Items with clean ratings but no catalogue entry, with their activity.
+
+    Clean ratings hold one row per (user, item), so an item's distinct users
+    are its rows with a user: a plain count, with no distinct aggregate.
+    """
     clean = clean_ratings(ratings)
     orphans = clean.join(items.select("item_id"), "item_id", "left_anti")
     return (orphans
             .groupBy("item_id")
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.count_distinct("user_id").alias("n_users"),
+                 F.count("user_id").alias("n_users"),
                  F.min("ts").alias("first_ts"),
                  F.max("ts").alias("last_ts")))
