@@ -89,6 +89,12 @@ class GridFit:
                  "n_unseen": row["n_unseen"]} for g, p in enumerate(self.penalties)]
 
 
+def _prefix_classes(penalties: list[tuple[float, ...]], length: int) -> list[int]:
+    """For each grid point, the first grid point with the same first ``length`` penalties."""
+    first: dict = {}
+    return [first.setdefault(tuple(p[:length]), g) for g, p in enumerate(penalties)]
+
+
 def fit_grid(train: DataFrame, keys: list[str], penalties: list[tuple[float, ...]],
              label: str = "rating", workspace: Workspace | None = None) -> GridFit:
     """Fit the stages ``keys`` once for every penalty vector in ``penalties``.
@@ -105,22 +111,31 @@ def fit_grid(train: DataFrame, keys: list[str], penalties: list[tuple[float, ...
     mu = float(stats["mu"]) if stats["mu"] is not None else 0.0
     fit = GridFit(list(keys), [tuple(float(x) for x in p) for p in penalties], mu, int(stats["n"]))
     grid = range(len(penalties))
-    cur = train.select(*sorted(set(keys)), label)
-    cur = cur.withColumns({f"_r{g}": F.col(label) - F.lit(mu) for g in grid})
+    # Grid points whose penalties agree on the stages fitted so far share
+    # their residual: sums over the training rows are taken once per
+    # distinct penalty prefix, and each grid point's effects are divided out
+    # on the small effect table.
+    res_of = _prefix_classes(fit.penalties, 0)
+    cur = train.select(*sorted(set(keys)), label).withColumn("_r0", F.col(label) - F.lit(mu))
     for j, key in enumerate(keys):
+        reps = sorted(set(res_of))
         agg = cur.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
-                                   *[F.sum(f"_r{g}").alias(f"_s{g}") for g in grid])
+                                   *[F.sum(f"_r{g}").alias(f"_s{g}") for g in reps])
         table = agg.select(key, "n", *[
-            (F.col(f"_s{g}") / (F.col("n") + F.lit(fit.penalties[g][j]))).alias(_b(j, g))
+            (F.col(f"_s{res_of[g]}") / (F.col("n") + F.lit(fit.penalties[g][j]))).alias(_b(j, g))
             for g in grid])
         if workspace is not None:
             table = workspace.write(table, f"effect-{j}-{key}")
         fit.tables.append(table)
         if j + 1 < len(keys):
-            cols = [_b(j, g) for g in grid]
+            eff_of = _prefix_classes(fit.penalties, j + 1)
+            nxt = sorted(set(eff_of))
+            cols = [_b(j, g) for g in nxt]
             cur = lookup(cur, table, key, cols)
-            cur = cur.withColumns({f"_r{g}": F.col(f"_r{g}") - F.coalesce(F.col(_b(j, g)), F.lit(0.0))
-                                   for g in grid}).drop(*cols)
+            cur = cur.withColumns({f"_r{g}": F.col(f"_r{res_of[g]}") - F.coalesce(F.col(_b(j, g)), F.lit(0.0))
+                                   for g in nxt})
+            cur = cur.drop(*cols, *[f"_r{g}" for g in reps if g not in nxt])
+            res_of = eff_of
     return fit
 
 

@@ -55,6 +55,23 @@ def test_grid_equals_separate_fits(spark):
         assert single["rmse"] == pytest.approx(result["rmse"], abs=1e-12)
 
 
+def test_grid_with_shared_prefixes_equals_separate_fits(spark):
+    train, test = _sets(spark)
+    # Points that agree on early penalties share those stages' sums.
+    grid = [(4.0, 0.0, 0.0, 0.0), (4.0, 5.25, 0.0, 0.0), (3.0, 5.25, 0.0, 0.0),
+            (4.0, 5.25, 1.0, 0.0), (4.0, 0.0, 0.0, 0.0)]
+    fit = fit_grid(train, KEYS, grid)
+    batched = fit.errors(test)
+    for g, (penalties, result) in enumerate(zip(grid, batched)):
+        model = AdditiveEffects([Stage(k, p) for k, p in zip(KEYS, penalties)]).fit(train)
+        assert model.evaluate(test)["rmse"] == pytest.approx(result["rmse"], abs=1e-12)
+        for j, key in enumerate(KEYS):
+            want = {r[0]: r[1] for r in model.effects(j).select(key, "effect").collect()}
+            got = {r[0]: r[1] for r in fit.tables[j].select(key, f"_b{j}_{g}").collect()}
+            assert got.keys() == want.keys()
+            assert all(got[k] == pytest.approx(want[k], abs=1e-12) for k in want)
+
+
 def test_null_key_and_unseen(spark):
     rows = [(1, None, 4.0), (2, None, 2.0), (3, "A", 5.0)]
     train = spark.createDataFrame(rows, "user_id bigint, genres string, rating double")
