@@ -42,6 +42,18 @@ def nearest_week_seconds(ts) -> Column:
     return shifted - F.pmod(shifted, F.lit(SECONDS_PER_WEEK)) + F.lit(FIRST_SUNDAY)
 
 
+def utc_date(seconds) -> Column:
+    """UTC date of Unix ``seconds``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).cast("int"))
+
+
+def utc_text(timestamp) -> Column:
+    """A TIMESTAMP as text in UTC, whatever the session's time zone."""
+    seconds = (F.unix_micros(_col(timestamp)).cast("decimal(20,0)") / F.lit(1000000)).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=seconds)).cast("string")
+
+
 def nearest_week(ts) -> Column:
     """Sunday 00:00 UTC nearest ``ts``, as a TIMESTAMP."""
     return F.timestamp_seconds(nearest_week_seconds(ts))

@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.functions.columns import utc_date
 from reelstat.workspace import Workspace
 
 
@@ -198,7 +199,7 @@ class EffectsModel:
         for j, stage in enumerate(self.stages):
             t = self.effects(j)
             dtype = dict(t.dtypes)[stage.key]
-            key_text = (F.date_format(F.col(stage.key), "yyyy-MM-dd") if dtype.startswith("timestamp")
+            key_text = (utc_date(F.unix_seconds(stage.key)).cast("string") if dtype.startswith("timestamp")
                         else F.col(stage.key).cast("string"))
             parts.append(t.select(F.lit(stage.label).alias("stage"), key_text.alias("key"),
                                   F.col("n").cast("long").alias("n"),
@@ -215,12 +216,6 @@ def error_row(method: str, result: dict) -> tuple:
     return (method, result["rmse"], int(result["n_rows"]), int(result["n_unseen"]))
 
 
-def rmse_expr(label: str | Column, prediction: str | Column) -> Column:
-    lab = F.col(label) if isinstance(label, str) else label
-    pred = F.col(prediction) if isinstance(prediction, str) else prediction
-    return F.sqrt(F.avg(F.pow(lab - pred, 2)))
-
-
 def _key_text(df: DataFrame, key: str) -> Column:
     """Key rendered as text that casts back exactly (timestamps as epoch seconds)."""
     dtype = dict(df.dtypes)[key]

@@ -116,7 +116,7 @@ class RatingStore:
     the batches into a new base, keeping reads to one base scan plus a
     bounded number of small batches.
 
-    Below ``path``: ``batches/id=<n>.<token>`` holds one batch's rows and
+    Below ``path``: ``batches/id=<n>.<origin>.<token>`` holds one batch's rows and
     ``base/upto=<n>.<token>`` the state including every batch up to n. The
     first base is the ``history`` DataFrame itself, never copied.
     """
@@ -148,10 +148,23 @@ class RatingStore:
         upto, _ = self._base()
         return max(list(done) + [upto]) + 1
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Store one batch of delivery rows (file_name, line_no, user, item,
-        rating, ts); a batch id already stored is left as it is."""
-        write_once(rows.select(*DELIVERY_COLUMNS), f"{self.path}/batches", "id=", batch_id)
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Store delivery rows (file_name, line_no, user, item, rating, ts) as the next batch.
+
+        ``batch`` names where the rows come from, such as a stream and its
+        micro-batch; rows stored under that name before are left as they are.
+        A store takes one writer at a time.
+        """
+        if batch is not None and any(p.rsplit("/", 1)[1].split(".")[1] == batch for p in self.batches().values()):
+            return
+        prefix = f"{self.path}/batches/id={self.next_batch_id()}."
+        name = ".".join(filter(None, [batch, uuid.uuid4().hex[:12]]))
+        rows.select(*DELIVERY_COLUMNS).write.mode("errorifexists").parquet(prefix + name)
+
+    def merged_lines(self) -> DataFrame | None:
+        """File names and line numbers of all delivery rows stored (two columns)."""
+        paths = list(self.batches().values())
+        return self.spark.read.parquet(*paths).select("file_name", "line_no") if paths else None
 
     def merged_files(self) -> DataFrame | None:
         """Distinct delivery file names already stored (one column scan)."""
@@ -178,21 +191,21 @@ class RatingStore:
 
 
 def merge_deliveries_into(store: RatingStore, accepted: DataFrame,
-                          batch_id: int | None = None) -> DataFrame:
-    """Append the accepted rows of delivery files not yet in ``store``.
-
-    Rows of files already stored are skipped (an anti join on the stored
-    file names, a list bounded by the number of delivery files). Without a
-    ``batch_id`` (a batch run) the next free id is taken, and nothing is
-    stored when every file is already in. Returns the current state.
+                          batch: str | int | None = None) -> DataFrame:
+    """Append accepted delivery rows to ``store``; return the current state.
+
+    With a ``batch`` name all rows are appended, unless a batch of that name
+    is stored, so a stream's cost does not grow with what was delivered
+    before; rows sent twice do not change the state. Without one, only lines
+    not yet stored are appended, and nothing if there are none. Lines count,
+    not files: a delivery file may arrive in several pieces.
     """
-    done = store.merged_files()
-    pending = accepted
-    if done is not None:
-        pending = accepted.join(done, "file_name", "left_anti")
-    if batch_id is None:
-        if pending.isEmpty():
-            return store.read()
-        batch_id = store.next_batch_id()
-    store.append(batch_id, pending)
+    if batch is not None:
+        store.append(accepted, str(batch))
+        return store.compact()
+    done = store.merged_lines()
+    pending = accepted if done is None else accepted.join(done, ["file_name", "line_no"], "left_anti")
+    if pending.isEmpty():
+        return store.read()
+    store.append(pending)
     return store.compact()

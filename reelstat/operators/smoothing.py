@@ -196,11 +196,16 @@ def _gcv_fit(XtX, Xty, yy, n, S):
 # Local quadratic regression
 # --------------------------------------------------------------------------
 
+SINGULAR = 1e-10  # determinant relative to the diagonal's product
+
+
 def loess_trend(points: DataFrame, x: str, y: str, span: float = LOESS_SPAN,
                 grid_points: int = GRID_POINTS) -> DataFrame:
     """Local quadratic regression of ``y`` on ``x`` with a 95% band on a grid.
 
     Each point weighs equally. ``x`` is rescaled to [0, 1] for conditioning.
+    Where fewer than three distinct points carry weight, the local fit is a
+    line or a constant; without any point the result is empty.
     """
     spark = points.sparkSession
     schema = "x double, fit double, se double, lo double, hi double"
@@ -213,7 +218,7 @@ def loess_trend(points: DataFrame, x: str, y: str, span: float = LOESS_SPAN,
     lo, hi, n = float(row["lo"]), float(row["hi"]), int(row["n"])
     width = (hi - lo) or 1.0
     G = grid_points if hi > lo else 1
-    q = max(3, min(n, int(math.floor(n * span))))
+    q = min(n, max(3, int(math.floor(n * span))))
     step = 1.0 / (G - 1) if G > 1 else 0.0
     u = (F.col("_x") - F.lit(lo)) / F.lit(width)
     pts_u = pts.select(u.alias("_u"), "_y")
@@ -228,7 +233,9 @@ def loess_trend(points: DataFrame, x: str, y: str, span: float = LOESS_SPAN,
                            {k: q for k in range(G)})
     band = spark.createDataFrame([(k, max(float(h), 1e-12)) for k, h in nearest.items()],
                                  "k int, _h double")
-    w = F.pow(1 - F.pow(F.least(F.abs(F.col("_d")) / F.col("_h"), F.lit(1.0)), 3), 3)
+    # The q-th point keeps a trace of weight, so that no grid position goes without.
+    tricube = F.pow(1 - F.pow(F.least(F.abs(F.col("_d")) / F.col("_h"), F.lit(1.0)), 3), 3)
+    w = F.when(F.abs(F.col("_d")) <= F.col("_h"), F.greatest(tricube, F.lit(1e-15))).otherwise(0.0)
     weighted = pairs.join(F.broadcast(band), "k").withColumn("_w", w).where(F.col("_w") > 0)
     d = F.col("_d")
     mom = weighted.groupBy("k").agg(
@@ -240,7 +247,11 @@ def loess_trend(points: DataFrame, x: str, y: str, span: float = LOESS_SPAN,
     c01 = -(s1 * s4 - s3 * s2)
     c02 = s1 * s3 - s2 * s2
     det = s0 * c00 + s1 * c01 + s2 * c02
-    inv0 = [c00 / det, c01 / det, c02 / det]         # first row of the inverse
+    # First row of the inverse; of the smaller matrix where this one is singular.
+    det2 = s0 * s2 - s1 * s1
+    quadratic, linear = det > SINGULAR * s0 * s2 * s4, det2 > SINGULAR * s0 * s2
+    inv0 = [F.when(quadratic, F.try_divide(c, det)).when(linear, F.try_divide(line, det2)).otherwise(flat)
+            for c, line, flat in ((c00, s2, 1 / s0), (c01, -s1, F.lit(0.0)), (c02, F.lit(0.0), F.lit(0.0)))]
     fit = inv0[0] * F.col("t0") + inv0[1] * F.col("t1") + inv0[2] * F.col("t2")
     local = mom.select("k", fit.alias("fit"), *[c.alias(f"i{j}") for j, c in enumerate(inv0)])
     # Smoother weights l_i(g) = e1' M^-1 [1, d, d^2] w_i; se(g) = sigma * ||l(g)||.

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstat.functions.columns import utc_text
+
 QUARTILES = (0.25, 0.5, 0.75)
 BIN_EPSILON = 1e-8
 
@@ -139,14 +141,15 @@ def mean_intervals(df: DataFrame, value: str, by: str, min_n: int = 0, k: float
 def profile(df: DataFrame) -> DataFrame:
     """One row per column: column_name, data_type, n_rows, n_null, min_value, max_value.
 
-    One aggregate pass over the table; min and max are rendered as text.
+    One aggregate pass over the table; min and max are rendered as text, times in UTC.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, (name, _) in enumerate(df.dtypes):
+    for i, (name, dtype) in enumerate(df.dtypes):
         c = F.col(f"`{name}`")
+        text = utc_text if dtype == "timestamp" else lambda v: v.cast("string")
         aggs += [F.count_if(c.isNull()).alias(f"_null{i}"),
-                 F.min(c).cast("string").alias(f"_min{i}"),
-                 F.max(c).cast("string").alias(f"_max{i}")]
+                 text(F.min(c)).alias(f"_min{i}"),
+                 text(F.max(c)).alias(f"_max{i}")]
     one = df.agg(*aggs)
     rows = [F.struct(F.lit(name).alias("column_name"),
                      F.lit(df.schema[name].dataType.simpleString()).alias("data_type"),

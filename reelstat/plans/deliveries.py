@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat.functions.columns import utc_date
 from reelstat.operators.merge import RatingStore, merge_catalogue, merge_deliveries_into
 from reelstat.plans.prepare import load_facts
 from reelstat.session import fingerprint, path_exists
@@ -57,7 +58,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, target: str, parser,
 
 def delivery_day(file_name):
     """Delivery day named in a file name (null when it names none)."""
-    return F.to_date(F.timestamp_seconds(delivery_instant(file_name)))
+    return utc_date(delivery_instant(file_name))
 
 
 def _day_in(days: list):

@@ -294,18 +294,14 @@ def effect_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> Data
     return stats.histogram(model.effects(0), "effect", bins)
 
 
-AFFINITY_MIN_RATINGS = 5
-
-
-def user_genre_affinity(spark: SparkSession, data_dir: str,
-                        min_n: int = AFFINITY_MIN_RATINGS) -> DataFrame:
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and genre combination: mean train residual after item and user effects.
 
     Residuals come from the regularised model's item and user stages. A
     pair with ``n`` rows and mean residual ``r`` would cut the train squared
     error by ``n * r * r`` if it got an effect of its own (``gain``), which
-    shows where a per-user genre stage could help. Pairs with fewer than
-    ``min_n`` train rows are left out. One aggregate on the fine-grained
+    shows where a per-user genre stage could help. Every pair is returned;
+    those with a small ``n`` say little. One aggregate on the fine-grained
     (user, genres) key, partial before the shuffle.
     """
     model = fitted(spark, data_dir, final_stages())
@@ -320,7 +316,6 @@ def user_genre_affinity(spark: SparkSession, data_dir: str,
         residual = residual - F.coalesce(F.col(effect), F.lit(0.0))
     per_pair = (rows.withColumn("_res", residual)
                 .groupBy("user_id", "genres")
-                .agg(F.count(F.lit(1)).alias("n"), F.avg("_res").alias("mean_residual"))
-                .where(F.col("n") >= F.lit(min_n)))
+                .agg(F.count(F.lit(1)).alias("n"), F.avg("_res").alias("mean_residual")))
     return per_pair.select("user_id", "genres", "n", "mean_residual",
                            (F.col("n") * F.col("mean_residual") * F.col("mean_residual")).alias("gain"))

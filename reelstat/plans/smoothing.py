@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.smoothing import loess_trend, spline_trend
 from reelstat.plans import explore
+from reelstat.workspace import Workspace
 
 SECONDS_PER_DAY = 86400.0
 
@@ -29,6 +30,7 @@ def weekly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local quadratic trend of weekly mean rating, each week weighted equally."""
     weeks = explore.weekly_mean_rating(spark, data_dir).select(
         (F.unix_timestamp("rating_week") / F.lit(SECONDS_PER_DAY)).alias("day"), "mean_rating")
+    weeks = Workspace(spark, label="weekly-trend").write(weeks, "weeks")
     trend = loess_trend(weeks, "day", "mean_rating")
     return trend.select(
         F.timestamp_seconds((F.col("x") * F.lit(SECONDS_PER_DAY)).cast("long")).alias("rating_week"),

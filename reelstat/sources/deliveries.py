@@ -22,7 +22,8 @@ DELIVERY_DATE = r"(\d{4}-\d{2}-\d{2})"
 def delivery_instant(file_name) -> Column:
     """Unix seconds of 00:00 UTC on the yyyy-MM-dd inside a delivery file name."""
     day = F.regexp_extract(file_name, DELIVERY_DATE, 1)
-    return F.unix_timestamp(F.try_to_timestamp(F.nullif(day, F.lit("")), F.lit("yyyy-MM-dd")))
+    date = F.try_to_timestamp(F.nullif(day, F.lit("")), F.lit("yyyy-MM-dd")).cast("date")
+    return F.unix_date(date).cast("long") * F.lit(86400)
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

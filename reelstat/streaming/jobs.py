@@ -17,6 +17,7 @@ resumes after the last committed micro-batch:
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from reelstat.functions.columns import nearest_week
 from reelstat.operators.merge import RatingStore, complete_folders, merge_deliveries_into, write_once
 from reelstat.sources.deliveries import parse_rating_lines
 from reelstat.sources.tables import LINES_SCHEMA, read_table, table_path
-from reelstat.session import fingerprint
+from reelstat.session import fingerprint, list_dir
 from reelstat.workspace import Workspace, session_memo
 
 
@@ -40,6 +41,20 @@ def read_line_stream(spark: SparkSession, folder: str, pattern: str = "*",
             .parquet(folder))
 
 
+def read_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream of the rating lines table, stored as one file or as a folder of part files."""
+    path = table_path(data_dir, "rating_lines")
+    folder, name = path.rsplit("/", 1)
+    if list_dir(spark, path) == [name]:
+        return read_line_stream(spark, folder, name)
+    return read_line_stream(spark, path)
+
+
+def _stream_id(spark: SparkSession, checkpoints: str) -> str:
+    """Identity that a stream keeps over restarts; one with fresh progress has a new one."""
+    return json.loads(spark.read.text(f"{checkpoints}/metadata").first()[0])["id"]
+
+
 def _latest_batch(spark: SparkSession, folder: str) -> DataFrame | None:
     done = complete_folders(spark, folder, "batch=")
     return spark.read.parquet(done[max(done)]) if done else None
@@ -50,10 +65,14 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     write_once(df, folder, "batch=", batch_id)
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _run(*queries) -> None:
+    """Wait for all queries; when one fails, stop the others and raise its error."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def streaming_aggregate(spark: SparkSession, lines: DataFrame, folder: str, key: str,
@@ -61,7 +80,7 @@ def streaming_aggregate(spark: SparkSession, lines: DataFrame, folder: str, key:
     """Run an accepted-lines aggregate to completion; return its latest result.
 
     Writes quarantined lines to ``folder/quarantine`` and each micro-batch's
-    complete result to ``folder/result/batch=<id>``; progress lives in
+    complete result to ``folder/result/<stream>/batch=<id>``; progress lives in
     ``folder/checkpoints``.
     """
     parsed = parse_rating_lines(lines)
@@ -75,14 +94,17 @@ def streaming_aggregate(spark: SparkSession, lines: DataFrame, folder: str, key:
                 .dropDuplicates(["file_name", "line_no"])
                 .withColumn(key, key_expr)
                 .groupBy(key).agg(*aggs))
-    result_dir = f"{folder}/result"
+    progress = f"{folder}/checkpoints/aggregate"
+
+    def result_dir() -> str:
+        return f"{folder}/result/{_stream_id(spark, progress)}"
+
     agg_query = (accepted.writeStream.outputMode("complete")
-                 .foreachBatch(lambda df, batch_id: _write_batch(df, result_dir, batch_id))
-                 .option("checkpointLocation", f"{folder}/checkpoints/aggregate")
+                 .foreachBatch(lambda df, batch_id: _write_batch(df, result_dir(), batch_id))
+                 .option("checkpointLocation", progress)
                  .trigger(availableNow=True).start())
-    _run(quarantine)
-    _run(agg_query)
-    latest = _latest_batch(spark, result_dir)
+    _run(quarantine, agg_query)
+    latest = _latest_batch(spark, result_dir())
     if latest is None:
         return spark.createDataFrame([], accepted.schema).transform(finish)
     return finish(latest)
@@ -115,24 +137,25 @@ def upsert_stream(spark: SparkSession, lines: DataFrame, history: DataFrame,
     """Merge streamed delivery lines into the rating history; return the state.
 
     Each micro-batch appends only its accepted rows to the rating store
-    (under the micro-batch id, so a replayed batch adds nothing), and the
+    (named after the stream and micro-batch, so a replayed batch adds nothing), and the
     batches are folded into a new base every ``compact_every`` batches.
     """
     store = RatingStore(spark, f"{folder}/ratings", history, compact_every)
-    quarantine_dir = f"{folder}/quarantine"
+    progress = f"{folder}/checkpoints/upsert"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        stream = _stream_id(spark, progress)
         parsed = parse_rating_lines(batch)
         _write_batch(parsed.where(~F.col("accepted"))
                      .select("file_name", "line_no", "line", "reason")
-                     .dropDuplicates(["file_name", "line_no"]), quarantine_dir, batch_id)
+                     .dropDuplicates(["file_name", "line_no"]), f"{folder}/quarantine/{stream}", batch_id)
         accepted = (parsed.where(F.col("accepted"))
                     .select("file_name", "line_no", "user_id", "item_id", "rating", "ts")
                     .dropDuplicates(["file_name", "line_no"]))
-        merge_deliveries_into(store, accepted, batch_id)
+        merge_deliveries_into(store, accepted, f"{stream}-{batch_id}")
 
     query = (lines.writeStream.foreachBatch(merge_batch)
-             .option("checkpointLocation", f"{folder}/checkpoints/upsert")
+             .option("checkpointLocation", progress)
              .trigger(availableNow=True).start())
     _run(query)
     return store.read().select("user_id", "item_id", "rating", "ts")
@@ -146,7 +169,7 @@ def _memo_key(spark, name, data_dir, tables):
 def stream_weekly_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly rating counts and means kept current as delivery lines stream in."""
     def build():
-        lines = read_line_stream(spark, data_dir, "rating_lines.parquet")
+        lines = read_delivery_stream(spark, data_dir)
         return weekly_mean_stream(spark, lines, _stream_folder(spark, "stream-weekly"))
     return session_memo(spark, _memo_key(spark, "stream-weekly", data_dir, ["rating_lines"]), build)
 
@@ -154,7 +177,7 @@ def stream_weekly_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_item_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-item delivered rating counts and means kept current as lines stream in."""
     def build():
-        lines = read_line_stream(spark, data_dir, "rating_lines.parquet")
+        lines = read_delivery_stream(spark, data_dir)
         return item_counts_stream(spark, lines, _stream_folder(spark, "stream-items"))
     return session_memo(spark, _memo_key(spark, "stream-items", data_dir, ["rating_lines"]), build)
 
@@ -162,7 +185,7 @@ def stream_item_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating history with streamed delivery lines upserted, latest per pair."""
     def build():
-        lines = read_line_stream(spark, data_dir, "rating_lines.parquet")
+        lines = read_delivery_stream(spark, data_dir)
         return upsert_stream(spark, lines, read_table(spark, data_dir, "ratings"),
                              _stream_folder(spark, "stream-upsert"))
     return session_memo(spark, _memo_key(spark, "stream-upsert", data_dir,

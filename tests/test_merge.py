@@ -68,9 +68,9 @@ def test_compaction_keeps_the_state_and_replays_add_nothing(spark):
     store = RatingStore(spark, f"{ws.path}/b", _history(spark), compact_every=2)
     files = [r.file_name for r in d.select("file_name").distinct().orderBy("file_name").collect()]
     for i, name in enumerate(files):
-        merge_deliveries_into(store, d.where(d.file_name == name), batch_id=i)
+        merge_deliveries_into(store, d.where(d.file_name == name), batch=i)
     # Replaying a stored batch id, or re-sending stored files, changes nothing.
-    merge_deliveries_into(store, d.where(d.file_name == files[0]), batch_id=0)
+    merge_deliveries_into(store, d.where(d.file_name == files[0]), batch=0)
     merge_deliveries_into(store, d)
     state = store.compact(force=True)
     assert _as_dict(state.select("user_id", "item_id", "rating", "ts")) == \
@@ -96,3 +96,14 @@ def test_rating_drift_pairs_delivered_rows_with_item_history(spark):
            for r in rating_drift(accepted, history).collect()}
     # Item 10 averages 3.0 and item 20 averages 5.0 in the history; item 99 is new.
     assert out == {"2009-01-06": (2, 1, 4.0, 4.0, 0.0), "2009-01-13": (1, 0, 1.0, 3.0, -2.0)}
+
+
+def test_sources_that_share_a_store_keep_all_their_rows(spark):
+    d = _deliveries(spark)
+    store = RatingStore(spark, f"{Workspace(spark).path}/c", _history(spark))
+    # Two streams number their micro-batches alike, and a file arrives in two pieces.
+    merge_deliveries_into(store, d.where("line_no % 2 = 1"), batch="first-0")
+    merge_deliveries_into(store, d.where("line_no % 2 = 0").limit(1), batch="second-0")
+    merge_deliveries_into(store, d)
+    assert _as_dict(store.read().select("user_id", "item_id", "rating", "ts")) == \
+        {k: v for k, v in EXPECTED.items() if v is not None}

@@ -40,6 +40,17 @@ def test_loess_matches_numpy_fit(spark):
         assert r.fit == pytest.approx(beta[0], abs=1e-8)
 
 
+@pytest.mark.parametrize("xs", [[1.0], [1.0, 2.0], [0.0, 1.0, 2.0], [0.0, 1.0, 2.0, 3.0], [0.0, 1.0, 3.0, 4.0, 5.0],
+                                [0.0, 1.0, 2.0, 3.0, 4.0, 6.0], [2.0, 2.0, 2.0], [0.0] * 5 + [1.0]])
+def test_loess_is_finite_on_few_or_equal_points(spark, xs):
+    df = spark.createDataFrame([(x, 1.0 + 2.0 * x) for x in xs], "x double, y double")
+    rows = loess_trend(df, "x", "y").collect()
+    assert len(rows) == (80 if len(set(xs)) > 1 else 1)
+    assert all(np.isfinite([r.fit, r.se, r.lo, r.hi]).all() for r in rows)
+    # Every fit stays within the range of the values: they lie on a line.
+    assert all(min(xs) * 2 + 1 - 1e-6 <= r.fit <= max(xs) * 2 + 1 + 1e-6 for r in rows)
+
+
 def test_spline_reproduces_line_and_numpy(spark):
     xs = np.linspace(0, 5, 400)
     df = spark.createDataFrame([(float(x), float(2 - 0.3 * x)) for x in xs], "x double, y double")

@@ -1,6 +1,7 @@
 from reelstat.plans import deliveries
 from reelstat.sources.tables import read_table
-from reelstat.streaming.jobs import item_counts_stream, read_line_stream, upsert_stream, weekly_mean_stream
+from reelstat.streaming.jobs import (item_counts_stream, read_delivery_stream, read_line_stream, upsert_stream,
+                                     weekly_mean_stream)
 from reelstat.workspace import Workspace
 
 
@@ -41,3 +42,25 @@ def test_upsert_stream_equals_batch_merge(spark, sf001):
     batch = deliveries.merge_rating_deliveries(spark, sf001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert again.exceptAll(batch).count() == 0
+
+
+def _part_files(spark, data_dir, parts=4):
+    """A copy of the rating lines as a folder of part files; its delivery files span several parts."""
+    folder = Workspace(spark, label="parts-test").path
+    read_table(spark, data_dir, "rating_lines").repartition(parts).write.parquet(f"{folder}/rating_lines.parquet")
+    return folder
+
+
+def test_upsert_stream_over_part_files_loses_no_line(spark, sf0001):
+    parts = _part_files(spark, sf0001)
+    folder = Workspace(spark, label="stream-test").path
+    history = read_table(spark, sf0001, "ratings")
+    batch = deliveries.merge_rating_deliveries(spark, sf0001)
+    streamed = upsert_stream(spark, read_delivery_stream(spark, parts), history, folder, compact_every=3)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_item_stream_reads_part_files(spark, sf0001):
+    folder = Workspace(spark, label="stream-test").path
+    out = item_counts_stream(spark, read_delivery_stream(spark, _part_files(spark, sf0001)), folder)
+    assert out.agg({"n": "sum"}).first()[0] == deliveries.ingest_ratings(spark, sf0001).count() > 0
