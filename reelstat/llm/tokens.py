@@ -17,11 +17,15 @@ import numpy as np
 WORDS_REMEMBERED = 700_000
 # Combining marks can join with a letter before it is lower-cased, and special
 # tokens are found before lower-casing; such texts go to the tokenizer whole.
-_WHOLE = re.compile(rb"<\||\xcc[\x80-\xbf]|\xcd[\x80-\xaf]")
-_STOPPED = re.compile(rb"([a-z\x80-\xff]+)([.,;:!?]+)")
+_MARKS = re.compile(rb"\xcc[\x80-\xbf]|\xcd[\x80-\xaf]")
+_STOPS = b".,;:!?"
 _WORD_END, _MARK = "</w>", "\0"
 
 
+def _needs_whole(text: bytes) -> bool:
+    return b"<|" in text or (not text.isascii() and _MARKS.search(text) is not None)
+
+
 def _letters(word: bytes) -> str | None:
     """The word in lower case if it consists of Latin letters, which the tokenizer keeps as they are."""
     if word.isascii():
@@ -91,18 +95,18 @@ class WordTokenizer:
     def _learn(self, words: set[bytes]) -> None:
         letters, other, stopped = {}, set(), []
         for word in words:
-            match = _STOPPED.fullmatch(word)
-            head = match[1] if match else word
+            head = word.rstrip(_STOPS)
             text = _letters(head)
             if text is None:
                 other.add(word)
                 continue
             if head not in self.known:
                 letters[head] = text
-            if match:
-                stopped.append((word, head, match[2]))
-                if match[2] not in self.known:
-                    other.add(match[2])
+            if len(head) < len(word):
+                stop = word[len(head):]
+                stopped.append((word, head, stop))
+                if stop not in self.known:
+                    other.add(stop)
         if letters:
             encode = self.letter_words.encode if self.letter_words else lambda w, _: self._encode_all(
                 [x.encode() for x in w])
@@ -113,12 +117,12 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text (none for a null text)."""
-        whole = [i for i, t in enumerate(texts) if t and _WHOLE.search(t)]
+        whole = [i for i, t in enumerate(texts) if t and _needs_whole(t)]
         apart = set(whole)
         words = [t.lower().split() if t and i not in apart else [] for i, t in enumerate(texts)]
         if len(self.known) > WORDS_REMEMBERED:
             self.known.clear()
-        self._learn(set().union(*words) - self.known.keys())
+        self._learn(set().union(*words).difference(self.known))
         out = [b"".join(map(self.known.__getitem__, w)) for w in words]
         for i, ids in zip(whole, self._encode_all([texts[i] for i in whole]), strict=True):
             out[i] = ids
