@@ -19,6 +19,9 @@ from reelstat.llm.text import mix, text_slices
 from reelstat.llm.tokens import word_tokenizer
 from reelstat.workspace import Workspace
 
+# Records are unpacked this many at a time, so a task holds about a megabyte of them.
+UNPACKED_ROWS = 256
+
 
 def permuted(index: np.ndarray, size: int, key: int, rounds: int = 6) -> np.ndarray:
     """Where each index below ``size`` goes in the permutation of this key.
@@ -125,9 +128,11 @@ def write_in_training_order(docs: DataFrame, vocabulary: str, path: str, length:
     def unpacked(batches):
         width = length * word_tokenizer(vocabulary).dtype.itemsize
         for batch in batches:
-            ids = [pa.decompress(x.as_buffer(), width, "zstd", asbytes=True) for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("slot"), pa.array(ids, pa.binary())],
-                                             ["shard", "slot", "ids"])
+            for start in range(0, batch.num_rows, UNPACKED_ROWS):
+                part = batch.slice(start, UNPACKED_ROWS)
+                ids = [pa.decompress(x.as_buffer(), width, "zstd", asbytes=True) for x in part.column("ids")]
+                yield pa.RecordBatch.from_arrays([part.column("shard"), part.column("slot"), pa.array(ids, pa.binary())],
+                                                 ["shard", "slot", "ids"])
 
     if size:
         shards = -(-size // per_shard)
