@@ -9,7 +9,6 @@ equal length, so a reader goes on from any place by its offset.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -114,9 +113,9 @@ def write_in_training_order(docs: DataFrame, vocabulary: str, path: str, length:
     made = space.write(token_sequences(docs, vocabulary, length, end_id, id_col, text_col), "sequences")
     size = made.count()
 
-    @F.pandas_udf("long")
-    def place(index: pd.Series) -> pd.Series:
-        return pd.Series(permuted(index.to_numpy(), size, key))
+    @F.arrow_udf("long")
+    def place(index: pa.Array) -> pa.Array:
+        return pa.array(permuted(index.to_numpy(zero_copy_only=False), size, key))
 
     # One row per task that wrote sequences.
     tasks = made.groupBy("task").agg(F.count("*").alias("held"))
@@ -126,7 +125,10 @@ def write_in_training_order(docs: DataFrame, vocabulary: str, path: str, length:
         "shard", F.floor(F.col("slot") / per_shard))
 
     def unpacked(batches):
-        width = length * word_tokenizer(vocabulary).dtype.itemsize
+        tokenizer = word_tokenizer(vocabulary)
+        # This process may have encoded texts before; it needs that memory for records now.
+        tokenizer.known.clear()
+        width = length * tokenizer.dtype.itemsize
         for batch in batches:
             for start in range(0, batch.num_rows, UNPACKED_ROWS):
                 part = batch.slice(start, UNPACKED_ROWS)
