@@ -128,6 +128,7 @@ def write_in_training_order(docs: DataFrame, vocabulary: str, path: str, length:
         tokenizer = word_tokenizer(vocabulary)
         # This process may have encoded texts before; it needs that memory for records now.
         tokenizer.known.clear()
+        pa.default_memory_pool().release_unused()
         width = length * tokenizer.dtype.itemsize
         for batch in batches:
             for start in range(0, batch.num_rows, UNPACKED_ROWS):
