@@ -18,9 +18,10 @@ and effect column, so a whole tuning curve costs one fit.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import utc_date
@@ -212,6 +213,30 @@ class EffectsModel:
         return out
 
 
+    def save(self, path: str) -> None:
+        """Write the model to ``path``, a folder that holds no model yet.
+
+        The description is written last, so a save that was stopped cannot
+        be loaded as a model with effects missing.
+        """
+        for j in range(len(self.stages)):
+            self.effects(j).write.mode("errorifexists").parquet(f"{path}/effects-{j}")
+        about = {"label": self.label, "mu": self.mu, "n_train": self.n_train,
+                 "stages": [asdict(s) for s in self.stages]}
+        (SparkSession.active().createDataFrame([(json.dumps(about),)], "value string").coalesce(1)
+         .write.mode("errorifexists").text(f"{path}/model"))
+
+
+def load_model(spark: SparkSession, path: str) -> EffectsModel:
+    """The model that ``EffectsModel.save`` wrote to ``path``."""
+    about = json.loads(spark.read.text(f"{path}/model").first()[0])
+    stages = [Stage(**s) for s in about["stages"]]
+    tables = [spark.read.parquet(f"{path}/effects-{j}").withColumnRenamed("effect", _b(j, 0))
+              for j in range(len(stages))]
+    grid = GridFit([s.key for s in stages], [tuple(s.penalty for s in stages)], about["mu"], about["n_train"], tables)
+    return EffectsModel(stages, grid, about["label"])
+
+
 def error_row(method: str, result: dict) -> tuple:
     return (method, result["rmse"], int(result["n_rows"]), int(result["n_unseen"]))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelstat.functions.columns import utc_date
 from reelstat.operators.merge import RatingStore, merge_catalogue, merge_deliveries_into
 from reelstat.plans.prepare import load_facts
-from reelstat.session import fingerprint, path_exists
+from reelstat.session import fingerprint, list_dir
 from reelstat.sources.deliveries import delivery_instant, parse_catalogue_lines, parse_rating_lines
 from reelstat.sources.tables import read_table, table_path
 from reelstat.workspace import Workspace, session_memo
@@ -48,11 +48,14 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, target: str, parser,
               .withColumn("status", F.when(F.col("accepted"), "accepted").otherwise("quarantine"))
               .withColumn("delivery_day", delivery_day(F.col("file_name")))
               .drop("accepted"))
-    if path_exists(spark, f"{target}/_SUCCESS"):
+    # A run stopped during its commit can leave rows without a success marker.
+    if any(name.startswith("status=") for name in list_dir(spark, target)):
         days = [r[0] for r in parsed.select("delivery_day").distinct().collect()]
         stored = spark.read.parquet(target).where(_day_in(days)).select(*LINE_KEY)
         parsed = parsed.join(stored, LINE_KEY, "left_anti")
-    parsed.write.mode("append").partitionBy("status", "delivery_day").parquet(target)
+    # Bring each day's rows together, or every task writes a small file for every day.
+    grouped = parsed.hint("rebalance", F.col("status"), F.col("delivery_day"))
+    grouped.write.mode("append").partitionBy("status", "delivery_day").parquet(target)
     return accepted_rows(spark, target, accepted_columns)
 
 

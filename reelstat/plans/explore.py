@@ -81,11 +81,22 @@ def approx_distinct_entities(spark: SparkSession, data_dir: str, rsd: float = 0.
         F.approx_count_distinct("item_id", rsd).cast("long").alias("n_items"))
 
 
+def _per_item(dev: DataFrame) -> DataFrame:
+    """Title, rating count, mean rating and mean release year of each item.
+
+    A text maximum makes Spark sort its input. Grouping by title first leaves
+    only about one row per item to sort instead of every rating.
+    """
+    per_title = dev.groupBy("item_id", "title").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("_ratings"), F.sum("release_year").alias("_years"))
+    return per_title.groupBy("item_id").agg(
+        F.max("title").alias("title"), F.sum("n").alias("n"),
+        (F.sum("_ratings") / F.sum("n")).alias("mean_rating"), (F.sum("_years") / F.sum("n")).alias("mean_year"))
+
+
 def item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating count and mean rating per item (title null for unknown items)."""
-    return _dev(spark, data_dir).groupBy("item_id").agg(
-        F.max("title").alias("title"), F.count(F.lit(1)).alias("n"),
-        F.avg("rating").alias("mean_rating"))
+    return _per_item(_dev(spark, data_dir)).drop("mean_year")
 
 
 def most_rated_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -204,11 +215,9 @@ def peak_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rate_table(dev: DataFrame, since: int) -> DataFrame:
     recent = dev.where(F.col("release_year") >= F.lit(since))
-    per_item = recent.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.lit(float(AGE_REFERENCE_YEAR)) - F.avg("release_year")).alias("years"),
-        F.max("title").alias("title"),
-        F.avg("rating").alias("mean_rating"))
+    per_item = _per_item(recent).select(
+        "item_id", "n", (F.lit(float(AGE_REFERENCE_YEAR)) - F.col("mean_year")).alias("years"),
+        "title", "mean_rating")
     return per_item.withColumn(
         "ratings_per_year",
         F.try_divide(F.col("n").cast("double"), F.nullif(F.col("years"), F.lit(0.0))))

@@ -37,12 +37,6 @@ DEV_SPLITS = ("train", "test")
 OUTER_HASH, INNER_HASH = "_outer_hash", "_inner_hash"
 
 
-def label_splits(facts: DataFrame, workspace: Workspace,
-                 outer=(OUTER_SALT, OUTER_P), inner=(INNER_SALT, INNER_P)) -> DataFrame:
-    """Facts plus ``split`` and the holdout diagnostics of both levels."""
-    return split_levels(facts, workspace, outer, inner)[0]
-
-
 def split_levels(facts: DataFrame, workspace: Workspace,
                  outer=(OUTER_SALT, OUTER_P), inner=(INNER_SALT, INNER_P)
                  ) -> tuple[DataFrame, DataFrame]:

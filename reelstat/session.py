@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -100,12 +99,3 @@ def fingerprint(spark: SparkSession, path: str) -> tuple:
     summary = fs.getContentSummary(hpath)
     status = fs.getFileStatus(hpath)
     return (path, int(summary.getLength()), int(status.getModificationTime()))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for use with Python's own file functions."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)

@@ -1,9 +1,10 @@
 import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from reelstat.operators.effects import AdditiveEffects, Stage, fit_grid
+from reelstat.operators.effects import AdditiveEffects, Stage, fit_grid, load_model
 from reelstat.workspace import Workspace
 
 ROWS = [("train", 1, 10, "A", "w0", 5.0), ("train", 1, 20, "B", "w0", 3.0), ("train", 2, 10, "A", "w1", 4.0),
@@ -46,6 +47,18 @@ def test_regularised_four_effects(spark):
     assert round(model.evaluate(test)["rmse"], 6) == 0.388424
 
 
+def test_saved_model_scores_the_same(spark, tmp_path):
+    train, test = _sets(spark)
+    model = AdditiveEffects([Stage("item_id", 4, "item"), Stage("genres")]).fit(train)
+    model.save(f"{tmp_path}/model")
+    loaded = load_model(spark, f"{tmp_path}/model")
+    assert loaded.stages == model.stages and loaded.mu == model.mu and loaded.n_train == 6
+    assert loaded.evaluate(test) == model.evaluate(test)
+    assert sorted(map(tuple, loaded.transform(test).collect())) == sorted(map(tuple, model.transform(test).collect()))
+    with pytest.raises(AnalysisException):
+        model.save(f"{tmp_path}/model")
+
+
 def test_grid_equals_separate_fits(spark):
     train, test = _sets(spark)
     grid = [(lam, 1.0, 0.0, 0.0) for lam in (0.0, 0.5, 4.0)]

@@ -64,6 +64,19 @@ def test_ingest_rerun_adds_nothing(spark):
     assert [r.reason for r in quarantined_lines(spark, target).collect()] == ["field_count"]
 
 
+def test_ingest_after_a_run_stopped_in_its_commit(spark):
+    from pathlib import Path
+
+    from reelstat.plans.deliveries import ACCEPTED_RATING_COLUMNS, ingest_lines
+    from reelstat.workspace import Workspace
+    # Made-up delivery lines; without the marker the first run looks stopped.
+    lines = _lines(spark, ["7::42::3.5::946684800", "8::42::4::946684900"])
+    target = f"{Workspace(spark).path}/lines"
+    ingest_lines(spark, lines.where("line_no = 1"), target, parse_rating_lines, ACCEPTED_RATING_COLUMNS)
+    Path(target.removeprefix("file:"), "_SUCCESS").unlink()
+    assert ingest_lines(spark, lines, target, parse_rating_lines, ACCEPTED_RATING_COLUMNS).count() == 2
+
+
 def test_ingest_rerun_checks_only_the_days_it_names(spark):
     from reelstat.plans.deliveries import ACCEPTED_RATING_COLUMNS, ingest_lines
     from reelstat.workspace import Workspace
