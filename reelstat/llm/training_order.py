@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.text import mix, text_slices
@@ -154,10 +154,17 @@ def read_records(spark: SparkSession, path: str, stride: int, per_shard: int, fr
     """
     files = spark.read.format("binaryFile").load(path).where(F.col("shard") >= from_slot // per_shard)
 
-    def record(i: Column) -> Column:
-        return F.struct((F.col("shard") * per_shard + i).alias("slot"), (i * stride).alias("record_offset"),
-                        F.substring("content", (i * stride + 1).cast("int"), F.lit(stride - 1)).alias("ids"))
-
-    count = F.floor(F.length("content") / stride)
-    return (files.select(F.explode(F.transform(F.sequence(F.lit(0).cast("long"), count - 1), record)).alias("r"))
-            .select("r.*").where(F.col("slot") >= from_slot))
+    def records(batches):
+        for batch in batches:
+            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content"), strict=True):
+                data = memoryview(content.as_buffer())
+                count = len(data) // stride
+                for start in range(0, count, UNPACKED_ROWS):
+                    at = np.arange(start, min(start + UNPACKED_ROWS, count), dtype=np.int64)
+                    ids = [bytes(data[a:a + stride - 1]) for a in (at * stride).tolist()]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(shard * per_shard + at), pa.array(at * stride), pa.array(ids, pa.binary())],
+                        ["slot", "record_offset", "ids"])
+
+    return files.select(F.col("shard").cast("long"), "content").mapInArrow(
+        records, "slot long, record_offset long, ids binary").where(F.col("slot") >= from_slot)
