@@ -1,78 +1,70 @@
 """Interleaving sources at target weights, with less than one block of deviation.
 
-Every source is cut into blocks of equal size. A source with a share w of the
-weights releases its block k at slot k/w and must have sent it by (k+1)/w;
-taking the released block with the earliest deadline in every slot meets all
-deadlines, so after any number of slots each source is within one block of
-its share. Shares are whole numbers of blocks per cycle, so the schedule
-repeats and one cycle states it for any amount of data.
+Every source is cut into blocks of equal size. In an ideal mix all sources flow
+at once, each at its exact weight, until it is used up; the others then share
+its part. A block is released in the slot where the ideal mix starts it and must
+have been sent when the ideal mix ends it. Taking the released block with the
+earliest deadline in every slot meets all deadlines, so after any number of
+slots each source is within one block of the ideal mix.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate, batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.running import random_order, running_total
 from reelstat.workspace import Workspace
 
-CYCLE = 1000
 RANGE_BYTES = 4 << 20
 
 
-def blocks_per_cycle(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Round weights to whole blocks per cycle, at least one each."""
-    if not 0 < len(weights) <= cycle or min(weights.values()) <= 0:
-        raise ValueError(f"between 1 and {cycle} sources with positive weights are needed")
-    total = sum(weights.values())
-    spare = cycle - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    blocks = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in by_rest[:cycle - sum(blocks.values())]:
-        blocks[s] += 1
-    return blocks
-
-
-def one_cycle(blocks: dict[str, int]) -> list[tuple[str, int, int, int, int]]:
-    """The schedule of one cycle: (source, block, release, deadline, slot)."""
-    cycle = sum(blocks.values())
-    jobs = sorted((k * cycle // n, -(-(k + 1) * cycle // n), s, k) for s, n in blocks.items() for k in range(n))
-    ready, out, i = [], [], 0
-    for slot in range(cycle):
-        while i < len(jobs) and jobs[i][0] <= slot:
-            release, deadline, source, block = jobs[i]
-            heapq.heappush(ready, (deadline, source, block, release))
-            i += 1
-        deadline, source, block, release = heapq.heappop(ready)
-        out.append((source, block, release, deadline, slot))
-    return out
+def source_weights(sizes: dict[str, int], weights: dict[str, float] | None = None) -> dict[str, float]:
+    """The weight of every source that has data: as given, or the square root of its size."""
+    used = {s: n**0.5 if weights is None else weights[s] for s, n in sizes.items()}
+    if not all(0 < w < math.inf for w in used.values()):
+        raise ValueError("every source needs a positive, finite weight")
+    return used
 
 
-def schedule(available: dict[str, int], weights: dict[str, float]) -> list[tuple]:
-    """Cycles until every source has run out.
+def schedule(available: dict[str, int], weights: dict[str, float]) -> Iterator[tuple[str, int, int, int, int]]:
+    """Send every block of every source: (source, block, release, deadline, slot), in order of slots.
 
-    Rows are (source, first_block, per_cycle, last_block, block, release,
-    deadline, slot, cycle_length): block number ``first_block + i * per_cycle +
-    block`` is sent at ``slot + i * cycle_length``. When a source runs out, the
-    others go on with their weights relative to each other.
+    Holds one block or a few of each source at a time, however many there are.
     """
-    left, sent, at, out = dict(available), dict.fromkeys(available, 0), 0, []
-    while left := {s: n for s, n in left.items() if n > 0}:
-        blocks = blocks_per_cycle({s: weights[s] for s in left})
-        length = sum(blocks.values())
-        cycles = min(-(-n // blocks[s]) for s, n in left.items())
-        for source, block, release, deadline, slot in one_cycle(blocks):
-            last = sent[source] + min(left[source], cycles * blocks[source])
-            out.append((source, sent[source], blocks[source], last, block, at + release, at + deadline, at + slot, length))
-        for s in left:
-            taken = min(left[s], cycles * blocks[s])
-            sent[s] += taken
-            left[s] -= taken
-        at += cycles * length
-    return out
+    # The ideal mix has sent weight * v of each source at level v, until the source ends.
+    ending = sorted(available, key=lambda s: (available[s] / weights[s], s))
+    ends = [available[s] / weights[s] for s in ending]
+    ended = [0, *accumulate(available[s] for s in ending)]
+    flowing = [*accumulate((weights[s] for s in reversed(ending)), initial=0.0)][::-1]
+
+    def time(source: str, block: int) -> float:
+        """When the ideal mix has sent this many blocks of a source."""
+        level = block / weights[source]
+        i = bisect_left(ends, level)
+        return ended[i] + level * flowing[i]
+
+    rounding = 1e-6  # of a slot: more than the error of the floating-point times
+    coming = [(0, s, 0) for s in sorted(available) if available[s] > 0]
+    ready = []
+    for slot in range(ended[-1]):
+        while coming and (coming[0][0] <= slot or not ready):
+            release, source, block = coming[0]
+            end = time(source, block + 1)
+            heapq.heappush(ready, (math.ceil(end - rounding), source, block, release))
+            if block + 1 < available[source]:
+                heapq.heapreplace(coming, (math.floor(end + rounding), source, block + 1))
+            else:
+                heapq.heappop(coming)
+        deadline, source, block, release = heapq.heappop(ready)
+        yield source, block, release, deadline, slot
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = 64 << 10,
@@ -98,23 +90,21 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     rows = docs.drop(*made).withColumns({
         "_source": F.coalesce(F.col(source_col), F.lit("")), "_bytes": F.coalesce(F.col(size_col), F.lit(0)) + 1,
         "_order": random_order(seed, id_col)})
-    sources = rows.groupBy("_source").agg(F.sum("_bytes").alias("bytes")).limit(CYCLE + 1).collect()
-    sizes = {r["_source"]: r["bytes"] for r in sources}
+    sizes = {r["_source"]: r["bytes"] for r in rows.groupBy("_source").agg(F.sum("_bytes").alias("bytes")).collect()}
     if not sizes:
         return rows.drop("_source", "_bytes", "_order").withColumns({c: F.lit(None).cast("long") for c in made})
-    if weights is None:
-        weights = {s: n**0.5 for s, n in sizes.items()}
-    plan = schedule({s: -(-n // block_bytes) for s, n in sizes.items()}, weights)
-    plan = space.write(docs.sparkSession.createDataFrame(
-        plan, "source string, first long, per_cycle long, last long, block long, release long, deadline long, "
-              "slot long, length long"), "schedule")
-
-    # Unroll the cycles: one row per block, so as many as the input has blocks.
-    rounds = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("last") - F.col("first") - 1) / F.col("per_cycle"))))
-    blocks = plan.select("*", rounds.alias("i")).select(
-        F.col("source").alias("_of"), (F.col("first") + F.col("i") * F.col("per_cycle") + F.col("block")).alias("_block"),
-        "last", *((F.col(c) + F.col("i") * F.col("length")).alias(c) for c in ("release", "deadline", "slot")))
-    blocks = blocks.where("_block < last").drop("last")
+    weights = source_weights(sizes, weights)
+    available = {s: -(-n // block_bytes) for s, n in sizes.items()}
+
+    def send(batches):
+        for _ in batches:
+            for part in batched(schedule(available, weights), 1 << 16):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part, strict=True)], columns)
+
+    # One row per block. Each slot depends on the one before, so one task writes them all, a batch at a time.
+    columns = ["_of", "_block", "release", "deadline", "slot"]
+    blocks = space.write(docs.sparkSession.range(0, 1, 1, 1).mapInArrow(
+        send, "_of string, _block long, release long, deadline long, slot long"), "schedule")
     bits = (max(sizes.values()) // RANGE_BYTES).bit_length()
     placed = running_total(rows, ["_source"], "_order", "_bytes", bits).withColumn(
         "source_block", F.floor(F.col("before") / block_bytes)).withColumn(

@@ -7,27 +7,45 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat.llm.sharding import communication_matrix, shuffle_into_shards
-from reelstat.llm.source_mixing import blocks_per_cycle, mix_sources, one_cycle, schedule
+from reelstat.llm.source_mixing import mix_sources, schedule, source_weights
 
 
-def test_schedule_deviates_by_less_than_a_block():
-    blocks = blocks_per_cycle({"a": 0.5, "b": 0.3, "c": 0.1999, "d": 0.0001})
-    assert sum(blocks.values()) == 1000 and blocks["d"] == 1
-    sent = Counter()
-    for source, block, release, deadline, slot in one_cycle(blocks):
-        assert release <= slot < deadline and block == sent[source]
+def check_schedule(available, weights):
+    """Every block is sent once, and until a source runs out each is within a block of its exact weight."""
+    sent, total = Counter(), sum(weights.values())
+    first_end = min(available[s] / w for s, w in weights.items()) * total
+    for at, (source, block, release, deadline, slot) in enumerate(schedule(available, weights)):
+        assert slot == at and release <= slot < deadline and block == sent[source]
         sent[source] += 1
-        assert all(abs(sent[s] - (slot + 1) * n / 1000) < 1 for s, n in blocks.items())
+        if slot + 1 <= first_end:
+            # A source is furthest behind just before it sends a block, and furthest ahead just after.
+            share = weights[source] / total
+            assert slot * share - block < 1 and block + 1 - (slot + 1) * share < 1
+    assert sent == available
+
+
+def test_schedule_deviates_by_less_than_a_block_from_the_weights():
+    check_schedule({"a": 50_000, "b": 30_000, "c": 20_000, "d": 12}, {"a": 0.5, "b": 0.3, "c": 0.1999, "d": 0.0001})
+
+
+def test_large_mixes_do_not_drift_from_the_default_weights():
+    sizes = {f"s{i}": 10_000_000_000 if i == 0 else 20_000_000_000 // 19 for i in range(20)}
+    check_schedule({s: -(-n // (64 << 10)) for s, n in sizes.items()}, source_weights(sizes))
+
+
+def test_thousands_of_sources_are_mixed():
+    check_schedule({f"s{i}": 1 + i % 7 for i in range(3000)}, {f"s{i}": 1 + i % 5 for i in range(3000)})
 
 
 def test_sources_run_out_one_by_one():
-    slots = {}
     available = {"a": 5000, "b": 10, "c": 1500}
-    for source, first, per_cycle, last, block, _, _, slot, length in schedule(available, {"a": 1, "b": 1, "c": 1}):
-        for i, number in enumerate(range(first + block, last, per_cycle)):
-            assert (source, number) not in slots
-            slots[source, number] = slot + i * length
-    assert Counter(s for s, _ in slots) == available and len(set(slots.values())) == len(slots)
+    check_schedule(available, {"a": 1, "b": 1, "c": 1})
+    sent = Counter()
+    for source, _, _, _, slot in schedule(available, {"a": 1, "b": 1, "c": 1}):
+        sent[source] += 1
+        # After b has run out, a and c go on at equal weights; after c, a is alone.
+        if 30 <= slot < 3000:
+            assert abs(sent["a"] - sent["c"]) < 2
 
 
 def test_every_document_is_mixed_once(documents, no_documents):
@@ -49,7 +67,7 @@ def test_every_document_is_mixed_once(documents, no_documents):
 
 def test_unusable_weights_are_refused():
     with pytest.raises(ValueError):
-        blocks_per_cycle({"a": 0})
+        source_weights({"a": 1}, {"a": 0})
 
 
 def test_matrix_has_the_sizes_asked_for():
