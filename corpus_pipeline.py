@@ -44,10 +44,13 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group that shares 80 % of its five-word shingles."""
+    """Keep the first document of every group that shares 80 % of its five-word shingles.
+
+    Of rows equal in every column one is kept, with or without an id.
+    """
     share_package(spark)
     copies = near_duplicate_groups(docs, words=5).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.dropDuplicates().join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def order_by_source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +60,9 @@ def order_by_source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     stage reads and packs piece by piece.
     """
     share_package(spark)
-    sizes = docs.select("doc_id", "source", F.octet_length("text").cast("long").alias("n_bytes"))
-    places = mix_sources(sizes).select("doc_id", "slot", "block_offset")
-    return docs.join(places, "doc_id").repartitionByRange("slot", "block_offset").sortWithinPartitions(
+    # Drawn by the whole row, so that rows without an id or with the same one are spread out too.
+    sized = docs.withColumns({"n_bytes": F.octet_length("text").cast("long"), "row_hash": F.xxhash64(*docs.columns)})
+    return mix_sources(sized, id_col="row_hash").repartitionByRange("slot", "block_offset").sortWithinPartitions(
         "slot", "block_offset").select(docs.columns)
 
 
