@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm.jobs import share_package
-from reelstat.llm.language_id import UNKNOWN, fit_language_model, identify_language
+from reelstat.llm.language_id import fit_language_model, keep_recognised
 from reelstat.llm.line_dedup import LineIndex
 from reelstat.llm.near_duplicates import near_duplicate_groups
 from reelstat.llm.packing import pack_documents
@@ -23,10 +23,12 @@ from reelstat.workspace import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language the labels know: those without any letter."""
+    """Drop documents without letters, and those that fit none of the languages the labels know.
+
+    Without any label, every document with letters stays.
+    """
     share_package(spark)
-    model = fit_language_model(docs)
-    return identify_language(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return keep_recognised(docs, fit_language_model(docs))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

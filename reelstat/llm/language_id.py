@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ from reelstat.llm.text import text_slices
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
+# Digits and symbols tell nothing about the language: numbers, addresses and markup occur in all.
+_NO_LANGUAGE = re.compile(r"""[\s0-9!"#$%&()*+/:;<=>?@\[\\\]^_`{|}~]+""")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -48,11 +51,26 @@ def _decoded(texts: list[bytes | None]) -> list[str | None]:
 
 @dataclass
 class LanguageModel:
-    """Log probabilities: one row per bucket, one column per language."""
+    """Log probabilities: one row per language, one column per bucket.
+
+    ``least_fit`` is the mean log probability per n-gram that a text of each
+    language should reach, and ``spread`` the deviation of single n-grams.
+    """
 
     languages: list[str]
     log_prior: np.ndarray
     log_likelihood: np.ndarray
+    least_fit: np.ndarray
+    spread: np.ndarray
+
+    def _totals(self, texts: list[str]) -> np.ndarray:
+        """Log probability of each text, in lower case and on one line, with each language."""
+        starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
+        total = np.tile(self.log_prior, (len(texts), 1))
+        for bucket in _grams(texts):
+            for i in range(len(self.languages)):
+                total[:, i] += np.add.reduceat(self.log_likelihood[i][bucket], starts, dtype=np.float64)
+        return total
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its probability."""
@@ -61,17 +79,50 @@ class LanguageModel:
         if known.any() and self.languages:
             # A line break separates texts, so those inside a text become spaces.
             kept = [t.replace("\n", " ").lower() for t, k in zip(texts, known, strict=True) if k]
-            starts = np.cumsum([0] + [len(t) + 1 for t in kept[:-1]])
-            total = np.tile(self.log_prior, (len(kept), 1))
-            for bucket in _grams(kept):
-                for i in range(len(self.languages)):
-                    total[:, i] += np.add.reduceat(self.log_likelihood[i][bucket], starts, dtype=np.float64)
+            total = self._totals(kept)
             total -= total.max(axis=1, keepdims=True)
             odds = np.exp(total)
             names[known] = np.array(self.languages, object)[odds.argmax(axis=1)]
             scores[known] = odds.max(axis=1) / odds.sum(axis=1)
         return names.tolist(), scores
 
+    def recognises(self, texts: list[str | None]) -> np.ndarray:
+        """Whether each text has letters and fits its likeliest language.
+
+        A text fits unless it is below the language's ``least_fit`` by more than
+        three standard errors for its length, so short texts get the benefit of
+        the doubt. A model without languages recognises every text with letters.
+        """
+        known = np.array([_has_letter(t) for t in texts], bool)
+        if known.any() and self.languages:
+            kept = [_NO_LANGUAGE.sub(" ", t).lower() for t, k in zip(texts, known, strict=True) if k]
+            total = self._totals(kept)
+            best = total.argmax(axis=1)
+            chars = np.array([len(t) for t in kept])
+            grams = sum(np.maximum(chars + 1 - n, 0) for n in ORDERS)
+            fit = (total[np.arange(len(kept)), best] - self.log_prior[best]) / grams
+            known[known] = fit + 3 * self.spread[best] / np.sqrt(chars) >= self.least_fit[best]
+        return known
+
+
+def _least_fit(counts: np.ndarray, likelihood: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
+    """Halfway between how a language's own texts fit it and how those of the nearest other language do.
+
+    Own n-grams are judged as if each had not been learnt from. With one
+    language, evenly spread n-grams stand for the others.
+    """
+    size = counts.sum(axis=1)
+    own = (counts * np.log(np.maximum(counts - 1, 0) + smoothing)).sum(axis=1) / np.maximum(size, 1)
+    own -= np.log(size + smoothing * BUCKETS)
+    least, spread = np.full(len(size), -np.inf), np.zeros(len(size))
+    for i in np.flatnonzero(size):
+        others = np.exp(np.delete(likelihood, i, axis=0)) if len(size) > 1 else np.full((1, BUCKETS), 1 / BUCKETS)
+        fits = others @ likelihood[i]
+        nearest = fits.argmax()
+        least[i] = min(own[i], (own[i] + fits[nearest]) / 2)
+        spread[i] = np.sqrt(others[nearest] @ (likelihood[i] - fits[nearest])**2)
+    return least, spread
+
 
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        per_language: int = 5000, smoothing: float = 0.5) -> LanguageModel:
@@ -87,7 +138,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros(0), np.zeros((0, BUCKETS + 1)))
+        return LanguageModel([], np.zeros(0), np.zeros((0, BUCKETS + 1)), np.zeros(0), np.zeros(0))
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     wanted = F.lit(False)
     for lang, size in sizes.items():
@@ -118,7 +169,8 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     table[counted["lang"].map(index).to_numpy(int), counted["bucket"].to_numpy(int)] += counted["n"].to_numpy()
     likelihood = np.log(table) - np.log(table.sum(axis=1, keepdims=True))
     prior = np.log([sizes[x] / sum(sizes.values()) for x in languages])
-    return LanguageModel(languages, prior, np.pad(likelihood, ((0, 0), (0, 1))).astype(np.float32))
+    return LanguageModel(languages, prior, np.pad(likelihood, ((0, 0), (0, 1))).astype(np.float32),
+                         *_least_fit(table - smoothing, likelihood, smoothing))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -142,3 +194,16 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     return docs.mapInArrow(run, T.StructType([
         *docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
+
+
+def keep_recognised(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows whose text has letters and fits one of the model's languages, with all columns."""
+    held = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
+
+    def run(batches):
+        for batch in batches:
+            for first, texts in text_slices(batch.column(at), 1 << 20):
+                yield batch.slice(first, len(texts)).filter(pa.array(held.value.recognises(_decoded(texts))))
+
+    return docs.mapInArrow(run, docs.schema)

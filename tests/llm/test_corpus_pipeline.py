@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline lose no document and multiply none."""
 
+import random
 from collections import Counter
 
 import corpus_pipeline
@@ -18,3 +19,20 @@ def test_one_of_equal_rows_is_kept(spark):
     rows = [(1, text, "en", "a", 33)] * 3 + [(None, text, "en", "a", 33)] * 2 + [(None, "other", "en", "a", 5), (4, text, "en", "b", 33)]
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "")
     assert Counter(map(tuple, kept.collect())) == Counter({rows[0], rows[3], rows[5]})
+
+
+def test_language_fit_decides_what_is_kept(spark):
+    # Texts made up for the test: two labelled languages of invented syllables, and an unlabelled one unlike both.
+    rng = random.Random(5)
+    sounds = {"aa": ["th", "er", "on", "an"], "bb": ["ü", "ch", "ei", "sk"], None: ["zy", "wq", "xo", "vij"]}
+    rows = [(i, " ".join("".join(rng.choices(s, k=3)) for _ in range(60)), lang, "a", 0)
+            for lang, s in sounds.items() for i in range(40)]
+    rows += [(99, "theron", None, "a", 6), (100, "12 34", "aa", "a", 5)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    assert Counter(r["lang"] for r in kept.collect()) == {"aa": 40, "bb": 40, None: 1}
+
+
+def test_documents_without_labels_are_kept(spark):
+    rows = [(1, "a clean text", None, "a", 12), (2, "Ещё один", None, "a", 8), (3, "12 34", None, "a", 5)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
