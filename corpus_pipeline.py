@@ -40,7 +40,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     index = LineIndex(spark, min_docs=10)
     index.insert(docs)
     cleaned = index.remove_common(docs, keep_first=True)
-    emptied = (F.col("n_dropped") > 0) & (F.trim("text") == "")
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"(?U)\S")
     length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.where(~emptied).withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -36,3 +36,9 @@ def test_documents_without_labels_are_kept(spark):
     rows = [(1, "a clean text", None, "a", 12), (2, "Ещё один", None, "a", 8), (3, "12 34", None, "a", 5)]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
+def test_copies_left_with_blank_lines_only_are_dropped(spark):
+    rows = [(i, "the same line\n\n \t\n \n", "en", "a", 20) for i in range(12)] + [(20, "\n\n", "en", "a", 2), (21, "the same line\n\nown", "en", "a", 18)]
+    kept = corpus_pipeline.drop_common_lines(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 20, 21]
