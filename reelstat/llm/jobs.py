@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 import reelstat
 from reelstat.llm import chat_format
 from reelstat.llm.embedding_duplicates import near_duplicate_vectors
+from reelstat.llm.exact_duplicates import exact_duplicates
 from reelstat.llm.language_id import fit_language_model, identify_language
 from reelstat.llm.line_dedup import LineIndex
+from reelstat.llm.merkle_manifest import build_manifest, check_rows, row_digest
 from reelstat.llm.near_duplicates import near_duplicate_groups
 from reelstat.llm.packing import pack_documents
 from reelstat.llm.sharding import shuffle_into_shards
 from reelstat.llm.source_mixing import mix_sources
+from reelstat.llm.token_alignment import align_tokenizers
 from reelstat.llm.tokens import default_vocabulary
 from reelstat.llm.topk_search import search
 from reelstat.llm.training_order import read_records, write_in_training_order
@@ -116,6 +119,32 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with the same text, and which of them stays."""
+    return exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                            os.path.join(folder, "piece_bpe_32k.model"))[0]
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against the root of a manifest, a seventh of them with a changed length."""
+    def digest(n_chars):
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "lang", digest(F.col("n_chars")).alias("leaf"),
+        F.when(altered, digest(F.col("n_chars") + 1)).alias("altered"))
+    manifest = build_manifest(docs, "lang", "doc_id", "leaf")
+    checked = check_rows(manifest, F.coalesce("row.altered", "digest"))
+    return checked.select("row.doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and digest what can be read back from the result.
 
