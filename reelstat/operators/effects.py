@@ -59,8 +59,12 @@ class GridFit:
     n_train: int
     tables: list[DataFrame] = field(default_factory=list)   # key, n, _b{j}_{g}...
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """``df`` plus ``_pred_{g}`` per grid point and ``unseen``."""
+    def score(self, df: DataFrame, flag_keys: tuple[str, ...] = ()) -> DataFrame:
+        """``df`` plus ``_pred_{g}`` per grid point and ``unseen``.
+
+        Each of ``flag_keys`` also gets a column ``new_<key>``: whether its
+        stage has no effect for the row.
+        """
         out = df
         seen = []
         for j, (key, table) in enumerate(zip(self.keys, self.tables)):
@@ -78,7 +82,8 @@ class GridFit:
             unseen = unseen | flag
         drop = [_b(j, g) for j in range(len(self.keys)) for g in range(len(self.penalties))]
         drop += [f"_seen{j}" for j in range(len(self.keys))]
-        return out.withColumn("unseen", unseen).drop(*drop)
+        flags = {f"new_{key}": seen[self.keys.index(key)] for key in flag_keys}
+        return out.withColumns({"unseen": unseen, **flags}).drop(*drop)
 
     def errors(self, df: DataFrame, label: str = "rating") -> list[dict]:
         """RMSE, row count and unseen count on ``df`` for every grid point."""
@@ -175,13 +180,14 @@ class EffectsModel:
         key = self.stages[j].key
         return self._grid.tables[j].select(key, "n", F.col(_b(j, 0)).alias("effect"))
 
-    def transform(self, df: DataFrame, on_unseen: str = "zero") -> DataFrame:
+    def transform(self, df: DataFrame, on_unseen: str = "zero", flag_keys: tuple[str, ...] = ()) -> DataFrame:
         """``df`` plus ``prediction`` and ``unseen``.
 
         ``on_unseen='zero'`` adds no effect for a key absent from training;
-        ``'null'`` makes such a row's prediction null.
+        ``'null'`` makes such a row's prediction null. ``flag_keys`` adds
+        ``new_<key>`` for the stages on these keys: whether training lacked the row's key.
         """
-        scored = self._grid.score(df).withColumnRenamed("_pred_0", "prediction")
+        scored = self._grid.score(df, flag_keys).withColumnRenamed("_pred_0", "prediction")
         if on_unseen == "null":
             scored = scored.withColumn(
                 "prediction", F.when(~F.col("unseen"), F.col("prediction")))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.session import list_dir, path_exists
@@ -209,3 +209,24 @@ def merge_deliveries_into(store: RatingStore, accepted: DataFrame,
         return store.read()
     store.append(pending)
     return store.compact()
+
+
+def catalogue_versions(catalogue: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state that each item's title and genres were in, with the days it held.
+
+    ``updates`` has item_id, title, genres, file_name, line_no and ``day``. Of
+    an item's updates on one day the greatest (file_name, line_no) counts, and
+    only if it changes title or genres: case and spaces matter, and null
+    differs from an empty text. Returns (item_id, version, title, genres,
+    valid_from, valid_to); the state in ``catalogue`` has no first day, the
+    latest one no last day. An item has as many rows as days with updates.
+    """
+    values = F.struct("title", "genres")
+    base = catalogue.select("item_id", values.alias("v"), F.lit(None).cast("date").alias("day"), F.lit(0).alias("source"))
+    latest = updates.groupBy("item_id", "day").agg(F.max_by(values, F.struct("file_name", "line_no")).alias("v"))
+    own = Window.partitionBy("item_id").orderBy("source", "day")
+    states = (base.unionByName(latest.withColumn("source", F.lit(1)))
+              .withColumns({"_first": F.row_number().over(own) == 1, "_before": F.lag("v").over(own)})
+              .where(F.col("_first") | ~F.col("v").eqNullSafe(F.col("_before"))))
+    return states.select("item_id", F.row_number().over(own).cast("int").alias("version"), "v.title", "v.genres",
+                         F.col("day").alias("valid_from"), F.lead("day").over(own).alias("valid_to"))

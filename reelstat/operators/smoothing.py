@@ -49,6 +49,24 @@ def t_quantile_975(df: float) -> float:
     return z + g1 / df + g2 / df ** 2 + g3 / df ** 3 + g4 / df ** 4
 
 
+def t_quantile(p: float, df: float) -> float:
+    """Quantile (p over one half) of Student's t for any positive, also fractional, degrees of freedom.
+
+    With t = sqrt(df) * tan(a) the density becomes a power of cos(a), which is
+    integrated over [0, a]; the angle is then found by bisection.
+    """
+    nodes, weights = np.polynomial.legendre.leggauss(80)
+    scale = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(math.pi)
+    low, high = 0.0, math.pi / 2
+    for _ in range(100):
+        a = (low + high) / 2
+        if scale * a / 2 * float(weights @ np.cos(a / 2 * (nodes + 1)) ** (df - 1)) < p - 0.5:
+            low = a
+        else:
+            high = a
+    return math.sqrt(df) * math.tan(low)
+
+
 def _grid(lo: float, hi: float, n: int = GRID_POINTS) -> np.ndarray:
     return np.linspace(lo, hi, n) if hi > lo else np.array([lo])
 
@@ -279,3 +297,36 @@ def loess_trend(points: DataFrame, x: str, y: str, span: float = LOESS_SPAN,
         F.col("fit"), se.alias("se"),
         (F.col("fit") - F.lit(t) * se).alias("lo"),
         (F.col("fit") + F.lit(t) * se).alias("hi"))
+
+
+def smoother_row(x: np.ndarray, at: float, span: float = LOESS_SPAN) -> np.ndarray:
+    """Weights l with ``l @ y`` = the local quadratic at ``at``, for points of equal weight."""
+    distance = np.abs(x - at)
+    h = np.sort(distance)[max(int(span * len(x)), 1) - 1]
+    inside = distance < h
+    if not inside.any():
+        inside = distance == distance.min()
+    root = np.where(inside, (1 - np.minimum(distance / (h or 1.0), 1) ** 3) ** 1.5, 0.0)
+    root = root if root.any() else inside.astype(float)
+    u = (x - at) / (h or 1.0)
+    return np.linalg.pinv(root[:, None] * np.stack([np.ones_like(u), u, u * u], axis=1))[0] * root
+
+
+def exact_loess(x: np.ndarray, y: np.ndarray, grid_points: int = GRID_POINTS, span: float = LOESS_SPAN) -> list[tuple]:
+    """(x, fit, se, lo, hi) of a local quadratic trend on an even grid, with a 95% band.
+
+    The band rests on the whole smoother matrix, points by points, so this is
+    for series with one value per week or the like. Where the trend meets all
+    points there is no scatter left, and the band has no width.
+    """
+    away = np.eye(len(x)) - np.stack([smoother_row(x, g, span) for g in x])
+    d1, d2 = float((away ** 2).sum()), float(((away.T @ away) ** 2).sum())
+    scatter = d1 > 1e-8
+    s = math.sqrt(float(((away @ y) ** 2).sum()) / d1) if scatter else 0.0
+    t = t_quantile(0.975, d1 * d1 / d2) if scatter else 0.0
+    out = []
+    for g in np.linspace(x[0], x[-1], grid_points):
+        row = smoother_row(x, g, span)
+        fit, se = float(row @ y), s * float(np.sqrt(row @ row))
+        out.append((float(g), fit, se, fit - t * se, fit + t * se))
+    return out

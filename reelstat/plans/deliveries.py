@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import utc_date
-from reelstat.operators.merge import RatingStore, merge_catalogue, merge_deliveries_into
+from reelstat.operators.merge import RatingStore, catalogue_versions, merge_catalogue, merge_deliveries_into
 from reelstat.plans.prepare import load_facts
 from reelstat.session import fingerprint, list_dir
 from reelstat.sources.deliveries import delivery_instant, parse_catalogue_lines, parse_rating_lines
@@ -153,6 +153,13 @@ def merge_catalogue_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_memo(spark, key, build)
 
 
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each movie's title and genres, with the days it was valid; written as a table."""
+    updates = ingest_catalogue(spark, data_dir).withColumn("day", delivery_day(F.col("file_name")))
+    versions = catalogue_versions(read_table(spark, data_dir, "movies"), updates)
+    return Workspace(spark, label="catalogue-history").write(versions, "versions")
+
+
 def merge_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating history with accepted deliveries upserted, latest rating per pair."""
     def build():

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelstat.functions.columns import AGE_REFERENCE_YEAR, release_year as release_year_of
 from reelstat.operators import cleaning, stats
 from reelstat.operators.features import item_popularity as popularity_of
+from reelstat.operators.history import rating_history
 from reelstat.operators.ranking import top_per_group, top_with_ties
 from reelstat.plans.prepare import load_facts, prepare
 from reelstat.sources.tables import read_table
@@ -39,6 +40,11 @@ def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dev(spark, data_dir)
 
 
+def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rating, the number and mean of the user's and of the item's earlier ratings."""
+    return rating_history(load_facts(spark, data_dir))
+
+
 def holdout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per holdout level: rows split, held out before repair, moved back, held after."""
     f = prepare(spark, data_dir).features

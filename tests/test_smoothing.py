@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstat.operators.smoothing import cr_basis_np, cr_matrices, loess_trend, spline_trend, t_quantile_975
+from reelstat.operators.smoothing import (cr_basis_np, cr_matrices, exact_loess, loess_trend, spline_trend, t_quantile,
+                                          t_quantile_975)
 
 
 def test_t_quantile():
@@ -74,3 +75,45 @@ def test_spline_spark_basis_equals_numpy(spark):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     got = np.array([list(r) for r in df.select(*cr_basis_columns(F.col("x"), kn, Fm)).collect()])
     assert np.allclose(got, cr_basis_np(np.array(xs), kn, Fm))
+
+
+@pytest.mark.parametrize("df, want", [(1, 12.706204736432095), (2, 4.302652729911275), (10, 2.2281388519649385),
+                                      (30.5, 2.0408636), (1000, 1.9623390808264078)])
+def test_exact_t_quantile(df, want):
+    # Table values; the one for 30.5 lies between those of 30 (2.042272) and 31 (2.039513).
+    assert t_quantile(0.975, df) == pytest.approx(want, abs=1e-9 if df == int(df) else 1e-4)
+
+
+def test_exact_loess_meets_a_quadratic_and_is_symmetric():
+    x = np.arange(40.0) * 7
+    rows = exact_loess(x, 3 - 0.2 * x + 0.01 * x * x)
+    assert len(rows) == 80 and rows[0][0] == 0 and rows[-1][0] == x[-1]
+    for g, fit, se, lo, hi in rows:
+        assert fit == pytest.approx(3 - 0.2 * g + 0.01 * g * g) and se < 1e-9 and lo <= fit <= hi
+    y = np.where(np.arange(40) % 2, 1.0, -1.0)
+    left, right = exact_loess(x, y), exact_loess(x, y[::-1])
+    assert [r[1] for r in left] == pytest.approx([r[1] for r in right[::-1]])
+
+
+def test_exact_loess_by_normal_equations():
+    rng = np.random.default_rng(2)
+    x, y = np.sort(rng.uniform(0, 9, 30)), rng.normal(size=30)
+
+    def row(g):
+        d = np.abs(x - g)
+        h = sorted(d)[int(0.75 * 30) - 1]
+        w = np.where(d < h, (1 - (d / h) ** 3) ** 3, 0)
+        design = np.stack([np.ones(30), x - g, (x - g) ** 2], 1)
+        return np.linalg.solve(design.T @ (w[:, None] * design), design.T * w)[0]
+
+    away = np.eye(30) - np.stack([row(g) for g in x])
+    a = away.T @ away
+    s = np.sqrt(((away @ y) ** 2).sum() / np.trace(a))
+    for g, fit, se, lo, hi in exact_loess(x, y, 9):
+        assert fit == pytest.approx(row(g) @ y) and se == pytest.approx(s * np.sqrt((row(g) ** 2).sum()))
+        assert (hi - lo) / (2 * se) == pytest.approx(t_quantile(0.975, np.trace(a) ** 2 / np.trace(a @ a)))
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 5])
+def test_exact_loess_on_few_points_is_finite(n):
+    assert np.isfinite(np.array(exact_loess(np.arange(n) * 604800.0, np.arange(n) * 1.0))).all()
