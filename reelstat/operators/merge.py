@@ -1,30 +1,16 @@
 """Upserts: catalogue updates and delivered ratings, latest wins.
 
 Both merges are a union followed by one aggregate per key that keeps the
-winning row by a priority struct (``max_by``), so they need no join, no
-ordering of the inputs and no global sort. Because the winner is a maximum,
-applying the same input twice, or in any order, gives the same table.
-
-``RatingStore`` keeps delivered rows as appended batches over a base table
-and resolves the latest rating per pair when read, so a delivery never
-rewrites the history; a batch counts only once fully written, so a run
-stopped half-way is ignored and the next run resumes after the last
-complete batch.
+winning row (``max_by``), so they need no join, no ordering of the inputs and
+no global sort. Because the winner is a maximum, applying the same input
+twice, or in any order, gives the same table.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.session import list_dir, path_exists
-
-HISTORY, DELIVERY = 0, 1
-STATE_COLUMNS = ["user_id", "item_id", "rating", "ts", "source", "file_name", "line_no"]
-DELIVERY_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "rating", "ts"]
-
 
 def merge_catalogue(catalogue: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert parsed catalogue lines into a catalogue.
@@ -45,170 +31,23 @@ def merge_catalogue(catalogue: DataFrame, updates: DataFrame) -> DataFrame:
             .select("item_id", "_v.title", "_v.genres"))
 
 
-def rating_candidates(history: DataFrame | None, deliveries: DataFrame | None) -> DataFrame:
-    """History rows (non-null rating) and delivery rows with their provenance."""
-    parts = []
-    if history is not None:
-        cols = history.columns
-        if "source" in cols:
-            parts.append(history.select(*STATE_COLUMNS))
-        else:
-            parts.append(history.where(F.col("rating").isNotNull()).select(
-                "user_id", "item_id", "rating", "ts", F.lit(HISTORY).alias("source"),
-                F.lit(None).cast("string").alias("file_name"),
-                F.lit(None).cast("long").alias("line_no")))
-    if deliveries is not None:
-        parts.append(deliveries.select("user_id", "item_id", "rating", "ts",
-                                       F.lit(DELIVERY).alias("source"), "file_name", "line_no"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def upsert_ratings(candidates: DataFrame) -> DataFrame:
-    """One row per (user, item): the candidate with the greatest ts; at equal
-    ts a delivery beats history, then the greatest file name and line."""
-    prio = F.struct("ts", "source", "file_name", "line_no")
-    return (candidates
-            .groupBy("user_id", "item_id")
-            .agg(F.max_by(F.struct("rating", "ts", "source", "file_name", "line_no"), prio).alias("_w"))
-            .select("user_id", "item_id", "_w.rating", "_w.ts", "_w.source", "_w.file_name",
-                    "_w.line_no"))
-
-
-def complete_folders(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
-    """Complete ``<prefix><n>.<token>`` folders below ``folder``: n -> first path.
-
-    A folder counts once its ``_SUCCESS`` marker exists, so a write stopped
-    half-way is ignored; a retry writes a fresh folder beside it.
-    """
-    found: dict[int, str] = {}
-    for name in sorted(list_dir(spark, folder)):
-        if not name.startswith(prefix):
-            continue
-        number = name[len(prefix):].split(".", 1)[0]
-        if not number.isdigit() or int(number) in found:
-            continue
-        if path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            found[int(number)] = f"{folder}/{name}"
-    return found
-
-
-def write_once(df: DataFrame, folder: str, prefix: str, number: int) -> str:
-    """Write ``df`` as ``<prefix><number>`` unless a complete copy exists."""
-    done = complete_folders(df.sparkSession, folder, prefix)
-    if number in done:
-        return done[number]
-    path = f"{folder}/{prefix}{number}.{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-class RatingStore:
-    """Upserted rating state: a base table plus appended delivery batches.
-
-    A merge appends only the delivered rows, as one numbered batch, so its
-    cost grows with the delivery and not with the history. Reading resolves
-    every (user, item) to its latest candidate in one aggregate over the
-    base and the batches (merge on read); ``max_by`` makes the result
-    independent of batch order and of rows applied twice. ``compact`` folds
-    the batches into a new base, keeping reads to one base scan plus a
-    bounded number of small batches.
-
-    Below ``path``: ``batches/id=<n>.<origin>.<token>`` holds one batch's rows and
-    ``base/upto=<n>.<token>`` the state including every batch up to n. The
-    first base is the ``history`` DataFrame itself, never copied.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame,
-                 compact_every: int = 16):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.history = history
-        self.compact_every = compact_every
-
-    def batches(self) -> dict[int, str]:
-        return complete_folders(self.spark, f"{self.path}/batches", "id=")
-
-    def _base(self) -> tuple[int, DataFrame]:
-        bases = complete_folders(self.spark, f"{self.path}/base", "upto=")
-        if not bases:
-            return -1, self.history
-        upto = max(bases)
-        return upto, self.spark.read.parquet(bases[upto])
-
-    def _pending(self) -> tuple[DataFrame, list[str], int]:
-        upto, base = self._base()
-        paths = [p for n, p in sorted(self.batches().items()) if n > upto]
-        return base, paths, upto
-
-    def next_batch_id(self) -> int:
-        done = self.batches()
-        upto, _ = self._base()
-        return max(list(done) + [upto]) + 1
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Store delivery rows (file_name, line_no, user, item, rating, ts) as the next batch.
-
-        ``batch`` names where the rows come from, such as a stream and its
-        micro-batch; rows stored under that name before are left as they are.
-        A store takes one writer at a time.
-        """
-        if batch is not None and any(p.rsplit("/", 1)[1].split(".")[1] == batch for p in self.batches().values()):
-            return
-        prefix = f"{self.path}/batches/id={self.next_batch_id()}."
-        name = ".".join(filter(None, [batch, uuid.uuid4().hex[:12]]))
-        rows.select(*DELIVERY_COLUMNS).write.mode("errorifexists").parquet(prefix + name)
-
-    def merged_lines(self) -> DataFrame | None:
-        """File names and line numbers of all delivery rows stored (two columns)."""
-        paths = list(self.batches().values())
-        return self.spark.read.parquet(*paths).select("file_name", "line_no") if paths else None
-
-    def merged_files(self) -> DataFrame | None:
-        """Distinct delivery file names already stored (one column scan)."""
-        paths = list(self.batches().values())
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths).select("file_name").distinct()
-
-    def read(self) -> DataFrame:
-        """Current state: one row per (user, item) with its latest candidate."""
-        base, paths, _ = self._pending()
-        deliveries = self.spark.read.parquet(*paths) if paths else None
-        return upsert_ratings(rating_candidates(base, deliveries))
-
-    def compact(self, force: bool = False) -> DataFrame:
-        """Write the current state as a new base when enough batches wait
-        (or when ``force``); returns the current state."""
-        _, paths, _ = self._pending()
-        if not paths or (len(paths) < self.compact_every and not force):
-            return self.read()
-        upto = max(n for n, p in self.batches().items() if p in paths)
-        write_once(self.read().select(*STATE_COLUMNS), f"{self.path}/base", "upto=", upto)
-        return self.read()
-
+def merge_ratings(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Upsert delivered ratings into a rating history: one row per user and item, the latest wins.
 
-def merge_deliveries_into(store: RatingStore, accepted: DataFrame,
-                          batch: str | int | None = None) -> DataFrame:
-    """Append accepted delivery rows to ``store``; return the current state.
+    At equal ts a delivered row beats history; among delivered rows the
+    greatest file_name, then line_no, wins. Null ratings never count. Rows may
+    come in any order and repeatedly.
 
-    With a ``batch`` name all rows are appended, unless a batch of that name
-    is stored, so a stream's cost does not grow with what was delivered
-    before; rows sent twice do not change the state. Without one, only lines
-    not yet stored are appended, and nothing if there are none. Lines count,
-    not files: a delivery file may arrive in several pieces.
+    Deliveries are reduced to one row per pair first. With them the history
+    then needs a single aggregate over numbers, which sorts nothing.
     """
-    if batch is not None:
-        store.append(accepted, str(batch))
-        return store.compact()
-    done = store.merged_lines()
-    pending = accepted if done is None else accepted.join(done, ["file_name", "line_no"], "left_anti")
-    if pending.isEmpty():
-        return store.read()
-    store.append(pending)
-    return store.compact()
+    latest = delivered.groupBy("user_id", "item_id").agg(
+        F.max_by("rating", F.struct("ts", "file_name", "line_no")).alias("rating"), F.max("ts").alias("ts"))
+    both = (history.where(F.col("rating").isNotNull()).select("user_id", "item_id", "rating", "ts", F.lit(0).alias("_new"))
+            .unionByName(latest.withColumn("_new", F.lit(1))))
+    # Wider than a long, so that any ts has room for the tie-breaker.
+    order = (F.col("ts").cast("decimal(20,0)") * 2 + F.col("_new")).cast("decimal(21,0)")
+    return both.groupBy("user_id", "item_id").agg(F.max_by("rating", order).alias("rating"), F.max("ts").alias("ts"))
 
 
 def catalogue_versions(catalogue: DataFrame, updates: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Ingest writes accepted rows and quarantined lines (with a reason) as tables;
 a rerun over files already ingested adds nothing, because new rows are
-anti-joined against the keys already written. Merges append delivered rows
-as batches and skip files already stored, so a stopped run resumes without
-loss or double counting.
+anti-joined against the keys already written. Merges are one aggregate over
+the history and all ingested rows, so a stopped run resumes without loss or
+double counting.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstat.functions.columns import utc_date
-from reelstat.operators.merge import RatingStore, catalogue_versions, merge_catalogue, merge_deliveries_into
+from reelstat.operators.merge import catalogue_versions, merge_catalogue, merge_ratings
 from reelstat.plans.prepare import load_facts
 from reelstat.session import fingerprint, list_dir
 from reelstat.sources.deliveries import delivery_instant, parse_catalogue_lines, parse_rating_lines
@@ -43,20 +44,22 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, target: str, parser,
     calendar), so a run costs what its input costs, not what the whole
     ingested history costs. Returns the accepted rows.
     """
-    parsed = (parser(lines.select("file_name", "line_no", "line"))
-              .dropDuplicates(LINE_KEY)
-              .withColumn("status", F.when(F.col("accepted"), "accepted").otherwise("quarantine"))
-              .withColumn("delivery_day", delivery_day(F.col("file_name")))
-              .drop("accepted"))
+    parsed = with_status(parser(lines.select("file_name", "line_no", "line"))).dropDuplicates(LINE_KEY)
     # A run stopped during its commit can leave rows without a success marker.
     if any(name.startswith("status=") for name in list_dir(spark, target)):
         days = [r[0] for r in parsed.select("delivery_day").distinct().collect()]
-        stored = spark.read.parquet(target).where(_day_in(days)).select(*LINE_KEY)
+        stored = spark.read.parquet(target).where(day_in(days)).select(*LINE_KEY)
         parsed = parsed.join(stored, LINE_KEY, "left_anti")
     # Bring each day's rows together, or every task writes a small file for every day.
     grouped = parsed.hint("rebalance", F.col("status"), F.col("delivery_day"))
     grouped.write.mode("append").partitionBy("status", "delivery_day").parquet(target)
-    return accepted_rows(spark, target, accepted_columns)
+    return accepted_rows(spark, target, accepted_columns, grouped.schema)
+
+
+def with_status(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with the two columns that ingest tables are partitioned by."""
+    return (parsed.withColumn("status", F.when(F.col("accepted"), "accepted").otherwise("quarantine"))
+            .withColumn("delivery_day", delivery_day(F.col("file_name"))).drop("accepted"))
 
 
 def delivery_day(file_name):
@@ -64,7 +67,8 @@ def delivery_day(file_name):
     return utc_date(delivery_instant(file_name))
 
 
-def _day_in(days: list):
+def day_in(days: list):
+    """Whether a row's ``delivery_day`` is one of ``days``, of which one may be null."""
     known = [d for d in days if d is not None]
     cond = F.col("delivery_day").isin(known) if known else F.lit(False)
     if len(known) < len(days):
@@ -72,14 +76,15 @@ def _day_in(days: list):
     return cond
 
 
-def accepted_rows(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(target).where(F.col("status") == "accepted").select(*columns)
+def accepted_rows(spark: SparkSession, target: str, columns: list[str], schema: StructType) -> DataFrame:
+    """Accepted rows of an ingest table, whose schema a table without rows does not tell."""
+    return spark.read.schema(schema).parquet(target).where(F.col("status") == "accepted").select(*columns)
 
 
 def quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
-    """Rejected lines of an ingest table: file_name, line_no, line, reason."""
+    """Rejected lines of an ingest table, each once: file_name, line_no, line, reason."""
     return spark.read.parquet(target).where(F.col("status") == "quarantine") \
-        .select(*QUARANTINE_COLUMNS)
+        .select(*QUARANTINE_COLUMNS).dropDuplicates(LINE_KEY)
 
 
 def _ingested(spark: SparkSession, data_dir: str, table: str, parser, columns) -> DataFrame:
@@ -161,12 +166,18 @@ def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating history with accepted deliveries upserted, latest rating per pair."""
+    """The rating history with accepted deliveries upserted, latest rating per pair.
+
+    The table is written first and the list of merged delivery files after it,
+    so a run that stopped has merged none of them; ingested lines stay, and
+    the next run merges history and lines as if there had been no stop.
+    """
     def build():
         ws = Workspace(spark, label="ratings-merge")
-        store = RatingStore(spark, f"{ws.path}/ratings", read_table(spark, data_dir, "ratings"))
-        merge_deliveries_into(store, ingest_ratings(spark, data_dir))
-        return store.compact(force=True).select("user_id", "item_id", "rating", "ts")
+        accepted = ingest_ratings(spark, data_dir)
+        merged = ws.write(merge_ratings(read_table(spark, data_dir, "ratings"), accepted), "ratings")
+        ws.write(accepted.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines")), "merged-files")
+        return merged
     key = ("ratings-merge", os.path.abspath(data_dir),
            fingerprint(spark, table_path(data_dir, "ratings")),
            fingerprint(spark, table_path(data_dir, "rating_lines")))

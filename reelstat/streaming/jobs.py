@@ -1,164 +1,140 @@
 """Structured Streaming jobs over delivery lines.
 
 Delivery lines (file_name, line_no, line) are read as a stream of Parquet
-files. Each job keeps its progress in a checkpoint folder, so a restart
-resumes after the last committed micro-batch:
-
-* weekly and per-item aggregates: lines are parsed, rejected lines go to a
-  quarantine sink, accepted lines are de-duplicated on (file_name, line_no)
-  in streaming state and aggregated; every key is bounded (weeks, items).
-  No watermark is set on rating time, so a late line, even months old,
-  still updates its own week.
-* rating upsert: each micro-batch appends its accepted rows to a rating
-  store that resolves the latest rating per user and item when read; a
-  batch replayed after a failure finds its rows stored and adds nothing,
-  and no micro-batch rewrites the history.
+files. Every job keeps its progress in a checkpoint folder, so a restart goes
+on after the last committed file, and stores parsed lines as a plain Parquet
+table, rejected ones with a reason.
+
+* rating upsert: storing the lines is all the stream does. The current ratings
+  are one aggregate over history and stored lines, which repeated lines do not
+  change.
+* weekly and per-item aggregates: each micro-batch sums anew the delivery days
+  that it brought lines of. Repeated lines are found among their own day's
+  lines, so the cost follows the new days and nothing is remembered for ever;
+  and a late rating, even months old, still counts in its own week.
 """
 
 from __future__ import annotations
 
-import json
 import os
+import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import nearest_week
-from reelstat.operators.merge import RatingStore, complete_folders, merge_deliveries_into, write_once
+from reelstat.operators.merge import merge_ratings
+from reelstat.plans.deliveries import ACCEPTED_RATING_COLUMNS, LINE_KEY, accepted_rows, day_in, delivery_day, with_status
+from reelstat.session import fingerprint, path_exists
 from reelstat.sources.deliveries import parse_rating_lines
 from reelstat.sources.tables import LINES_SCHEMA, read_table, table_path
-from reelstat.session import fingerprint, list_dir
 from reelstat.workspace import Workspace, session_memo
 
+# Name of a partial sum, how to sum a day's lines, and how to merge the days.
+Sum = tuple[str, Column, Callable[[str], Column]]
+DAYS_PER_BATCH = 4
 
 
 def read_line_stream(spark: SparkSession, folder: str, pattern: str = "*",
                      files_per_batch: int = 1) -> DataFrame:
-    """Stream of delivery lines from the Parquet files in ``folder`` matching ``pattern``."""
+    """Stream of delivery lines from the Parquet files in ``folder`` matching ``pattern``, oldest file first."""
     return (spark.readStream.schema(LINES_SCHEMA)
             .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
 
 
-def read_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream of the rating lines table, stored as one file or as a folder of part files."""
-    path = table_path(data_dir, "rating_lines")
-    folder, name = path.rsplit("/", 1)
-    if list_dir(spark, path) == [name]:
-        return read_line_stream(spark, folder, name)
-    return read_line_stream(spark, path)
+def land_by_day(lines: DataFrame, folder: str) -> None:
+    """Write a table of lines as the files that a stream takes one after another: one delivery day at a time.
 
+    Within a day lines are in order of file_name and line_no. Days that are
+    there already are left alone, so a landing that stopped can be repeated.
+    """
+    spark, day = lines.sparkSession, delivery_day(F.col("file_name"))
+    for value in sorted((r[0] for r in lines.select(day).distinct().collect()), key=lambda d: (d is not None, d)):
+        path = f"{folder}/{value or 'no-day'}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            lines.where(day.eqNullSafe(F.lit(value))).sortWithinPartitions(*LINE_KEY).write.mode("append").parquet(path)
 
-def _stream_id(spark: SparkSession, checkpoints: str) -> str:
-    """Identity that a stream keeps over restarts; one with fresh progress has a new one."""
-    return json.loads(spark.read.text(f"{checkpoints}/metadata").first()[0])["id"]
 
+def read_delivery_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream of the rating lines table in order of delivery, however the table is stored."""
+    def build():
+        folder = Workspace(spark, label="landing").path
+        land_by_day(read_table(spark, data_dir, "rating_lines"), folder)
+        return folder
+    folder = session_memo(spark, _memo_key(spark, "landing", data_dir, ["rating_lines"]), build)
+    return read_line_stream(spark, f"{folder}/*", files_per_batch=files_per_batch)
 
-def _latest_batch(spark: SparkSession, folder: str) -> DataFrame | None:
-    done = complete_folders(spark, folder, "batch=")
-    return spark.read.parquet(done[max(done)]) if done else None
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    return with_status(parse_rating_lines(lines))
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's output; a replayed batch finds it done."""
-    write_once(df, folder, "batch=", batch_id)
 
+def streaming_aggregate(spark: SparkSession, lines: DataFrame, folder: str, key: str, key_expr: Column,
+                        sums: list[Sum]) -> DataFrame:
+    """Sum accepted lines by ``key`` until the stream has no more; each line counts once.
 
-def _run(*queries) -> None:
-    """Wait for all queries; when one fails, stop the others and raise its error."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    ``folder`` gets the parsed ``lines``, the ``sums`` per delivery day and the
+    ``checkpoints``. A day's sums are never changed: the latest ones hold, also
+    when a restart repeats a micro-batch.
+    """
+    schema = _parsed(lines).schema
 
+    def take(batch: DataFrame, _: int) -> None:
+        _parsed(batch).write.mode("append").partitionBy("status", "delivery_day").parquet(f"{folder}/lines")
+        days = [r[0] for r in batch.select(delivery_day(F.col("file_name"))).distinct().collect()]
+        if not days:
+            return
+        stored = accepted_rows(spark, f"{folder}/lines", [*ACCEPTED_RATING_COLUMNS, "delivery_day"], schema)
+        by_day = stored.where(day_in(days)).dropDuplicates(LINE_KEY).withColumn(key, key_expr).groupBy("delivery_day", key).agg(
+            *[how.alias(name) for name, how, _ in sums])
+        by_day.withColumn("_made", F.lit(time.time_ns())).write.mode("append").parquet(f"{folder}/sums")
 
-def streaming_aggregate(spark: SparkSession, lines: DataFrame, folder: str, key: str,
-                        key_expr, aggs: list, finish) -> DataFrame:
-    """Run an accepted-lines aggregate to completion; return its latest result.
+    lines.writeStream.foreachBatch(take).option("checkpointLocation", f"{folder}/checkpoints").trigger(
+        availableNow=True).start().awaitTermination()
+    if not path_exists(spark, f"{folder}/sums"):
+        empty = spark.createDataFrame([], LINES_SCHEMA)
+        return parse_rating_lines(empty).withColumn(key, key_expr).groupBy(key).agg(*[how.alias(name) for name, how, _ in sums])
+    made = spark.read.parquet(f"{folder}/sums")
+    latest = made.groupBy(F.col("delivery_day").alias("_day")).agg(F.max("_made").alias("_latest"))
+    held = made.join(latest, F.col("delivery_day").eqNullSafe(F.col("_day")) & (F.col("_made") == F.col("_latest")))
+    return held.groupBy(key).agg(*[merge(name).alias(name) for name, _, merge in sums])
 
-    Writes quarantined lines to ``folder/quarantine`` and each micro-batch's
-    complete result to ``folder/result/<stream>/batch=<id>``; progress lives in
-    ``folder/checkpoints``.
-    """
-    parsed = parse_rating_lines(lines)
-    quarantine = (parsed.where(~F.col("accepted"))
-                  .select("file_name", "line_no", "line", "reason")
-                  .writeStream.format("parquet")
-                  .option("path", f"{folder}/quarantine")
-                  .option("checkpointLocation", f"{folder}/checkpoints/quarantine")
-                  .trigger(availableNow=True).start())
-    accepted = (parsed.where(F.col("accepted"))
-                .dropDuplicates(["file_name", "line_no"])
-                .withColumn(key, key_expr)
-                .groupBy(key).agg(*aggs))
-    progress = f"{folder}/checkpoints/aggregate"
-
-    def result_dir() -> str:
-        return f"{folder}/result/{_stream_id(spark, progress)}"
-
-    agg_query = (accepted.writeStream.outputMode("complete")
-                 .foreachBatch(lambda df, batch_id: _write_batch(df, result_dir(), batch_id))
-                 .option("checkpointLocation", progress)
-                 .trigger(availableNow=True).start())
-    _run(quarantine, agg_query)
-    latest = _latest_batch(spark, result_dir())
-    if latest is None:
-        return spark.createDataFrame([], accepted.schema).transform(finish)
-    return finish(latest)
 
-
-def _stream_folder(spark: SparkSession, label: str) -> str:
-    return Workspace(spark, label=label).path
+def _count_and_total() -> list[Sum]:
+    return [("n", F.count(F.lit(1)), F.sum), ("_sum", F.sum("rating"), F.sum)]
 
 
 def weekly_mean_stream(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
     """Rating count and mean per nearest-Sunday week of streamed accepted lines."""
-    return streaming_aggregate(
-        spark, lines, folder, "rating_week", nearest_week("ts"),
-        [F.count(F.lit(1)).alias("n"), F.sum("rating").alias("_sum")],
-        lambda df: df.select("rating_week", F.col("n").cast("long").alias("n"),
-                             (F.col("_sum") / F.col("n")).alias("mean_rating")))
+    return streaming_aggregate(spark, lines, folder, "rating_week", nearest_week("ts"), _count_and_total()).select(
+        "rating_week", F.col("n").cast("long").alias("n"), (F.col("_sum") / F.col("n")).alias("mean_rating"))
 
 
 def item_counts_stream(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
     """Per-item count, mean rating and latest time of streamed accepted lines."""
-    return streaming_aggregate(
-        spark, lines, folder, "item_id", F.col("item_id"),
-        [F.count(F.lit(1)).alias("n"), F.sum("rating").alias("_sum"), F.max("ts").alias("last_ts")],
-        lambda df: df.select("item_id", F.col("n").cast("long").alias("n"),
-                             (F.col("_sum") / F.col("n")).alias("mean_rating"), "last_ts"))
+    return streaming_aggregate(spark, lines, folder, "item_id", F.col("item_id"),
+                               [*_count_and_total(), ("last_ts", F.max("ts"), F.max)]).select(
+        "item_id", F.col("n").cast("long").alias("n"), (F.col("_sum") / F.col("n")).alias("mean_rating"), "last_ts")
 
 
-def upsert_stream(spark: SparkSession, lines: DataFrame, history: DataFrame,
-                  folder: str, compact_every: int = 16) -> DataFrame:
-    """Merge streamed delivery lines into the rating history; return the state.
+def upsert_stream(spark: SparkSession, lines: DataFrame, history: DataFrame, folder: str) -> DataFrame:
+    """Merge streamed delivery lines into the rating history; return the current ratings.
 
-    Each micro-batch appends only its accepted rows to the rating store
-    (named after the stream and micro-batch, so a replayed batch adds nothing), and the
-    batches are folded into a new base every ``compact_every`` batches.
+    Spark's file sink adds every micro-batch's parsed lines to ``folder/lines``
+    exactly once, whatever stops and restarts there are.
     """
-    store = RatingStore(spark, f"{folder}/ratings", history, compact_every)
-    progress = f"{folder}/checkpoints/upsert"
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        stream = _stream_id(spark, progress)
-        parsed = parse_rating_lines(batch)
-        _write_batch(parsed.where(~F.col("accepted"))
-                     .select("file_name", "line_no", "line", "reason")
-                     .dropDuplicates(["file_name", "line_no"]), f"{folder}/quarantine/{stream}", batch_id)
-        accepted = (parsed.where(F.col("accepted"))
-                    .select("file_name", "line_no", "user_id", "item_id", "rating", "ts")
-                    .dropDuplicates(["file_name", "line_no"]))
-        merge_deliveries_into(store, accepted, f"{stream}-{batch_id}")
-
-    query = (lines.writeStream.foreachBatch(merge_batch)
-             .option("checkpointLocation", progress)
-             .trigger(availableNow=True).start())
-    _run(query)
-    return store.read().select("user_id", "item_id", "rating", "ts")
+    parsed = _parsed(lines)
+    (parsed.writeStream.format("parquet").partitionBy("status", "delivery_day")
+     .option("path", f"{folder}/lines").option("checkpointLocation", f"{folder}/checkpoints")
+     .trigger(availableNow=True).start().awaitTermination())
+    return merge_ratings(history, accepted_rows(spark, f"{folder}/lines", ACCEPTED_RATING_COLUMNS, parsed.schema))
+
+
+def _stream_folder(spark: SparkSession, label: str) -> str:
+    return Workspace(spark, label=label).path
 
 
 def _memo_key(spark, name, data_dir, tables):
@@ -169,7 +145,7 @@ def _memo_key(spark, name, data_dir, tables):
 def stream_weekly_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly rating counts and means kept current as delivery lines stream in."""
     def build():
-        lines = read_delivery_stream(spark, data_dir)
+        lines = read_delivery_stream(spark, data_dir, DAYS_PER_BATCH)
         return weekly_mean_stream(spark, lines, _stream_folder(spark, "stream-weekly"))
     return session_memo(spark, _memo_key(spark, "stream-weekly", data_dir, ["rating_lines"]), build)
 
@@ -177,7 +153,7 @@ def stream_weekly_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_item_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-item delivered rating counts and means kept current as lines stream in."""
     def build():
-        lines = read_delivery_stream(spark, data_dir)
+        lines = read_delivery_stream(spark, data_dir, DAYS_PER_BATCH)
         return item_counts_stream(spark, lines, _stream_folder(spark, "stream-items"))
     return session_memo(spark, _memo_key(spark, "stream-items", data_dir, ["rating_lines"]), build)
 

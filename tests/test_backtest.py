@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelstat.operators import backtest as module
 from reelstat.operators.backtest import backtest, rating_versions
 from reelstat.operators.effects import AdditiveEffects, Stage
-from reelstat.operators.merge import rating_candidates, upsert_ratings
+from reelstat.operators.merge import merge_ratings
 from reelstat.plans import scoring
 from reelstat.workspace import Workspace
 
@@ -36,7 +36,7 @@ def test_versions_are_the_merged_tables_of_each_period(spark):
     history, lines = _tables(spark)
     rows = rating_versions(history, lines, 5).collect()
     for p in range(5):
-        merged = upsert_ratings(rating_candidates(history, lines.where(F.col("period") < p)))
+        merged = merge_ratings(history, lines.where(F.col("period") < p))
         want = sorted((r.user_id, r.item_id, r.rating, r.ts) for r in merged.collect())
         assert sorted((r.user_id, r.item_id, r.rating, r.ts) for r in rows if r.since <= p < r.until) == want
 

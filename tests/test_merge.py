@@ -1,6 +1,6 @@
-from reelstat.operators.merge import (RatingStore, merge_catalogue, merge_deliveries_into,
-                                      rating_candidates, upsert_ratings)
-from reelstat.workspace import Workspace
+import datetime
+
+from reelstat.operators.merge import catalogue_versions, merge_catalogue, merge_ratings
 
 DELIVERY = "file_name string, line_no bigint, user_id bigint, item_id bigint, rating double, ts bigint"
 
@@ -39,49 +39,33 @@ def _as_dict(df):
 
 
 def test_upsert_rules(spark):
-    out = _as_dict(upsert_ratings(rating_candidates(_history(spark), _deliveries(spark))))
-    assert out == {k: v for k, v in EXPECTED.items() if v is not None}
-
-
-def test_upsert_in_any_order_and_resumed(spark):
-    ws = Workspace(spark)
-    d = _deliveries(spark)
-    store = RatingStore(spark, f"{ws.path}/a", _history(spark))
-    merge_deliveries_into(store, d.where("file_name = 'r_2009-01-20_000.dat'"))
-    merge_deliveries_into(store, d.where("file_name = 'r_2009-01-06_000.dat'"))
-    # A stopped run: a batch folder without its completion marker does not count.
-    spark.createDataFrame([(9, 9, 5.0, 1)], "user_id bigint, item_id bigint, rating double, ts bigint") \
-        .write.parquet(f"{ws.path}/a/batches/id=7.stopped")
-    _drop_marker(spark, f"{ws.path}/a/batches/id=7.stopped/_SUCCESS")
-    merge_deliveries_into(store, d)
-    merge_deliveries_into(store, d)
-    assert sorted(store.batches()) == [0, 1, 2]
-    assert _as_dict(store.read().select("user_id", "item_id", "rating", "ts")) == \
-        {k: v for k, v in EXPECTED.items() if v is not None}
-    files = sorted(r.file_name for r in store.merged_files().collect())
-    assert files == ["r_2009-01-06_000.dat", "r_2009-01-13_000.dat", "r_2009-01-20_000.dat"]
-
-
-def test_compaction_keeps_the_state_and_replays_add_nothing(spark):
-    ws = Workspace(spark)
-    d = _deliveries(spark)
-    store = RatingStore(spark, f"{ws.path}/b", _history(spark), compact_every=2)
-    files = [r.file_name for r in d.select("file_name").distinct().orderBy("file_name").collect()]
-    for i, name in enumerate(files):
-        merge_deliveries_into(store, d.where(d.file_name == name), batch=i)
-    # Replaying a stored batch id, or re-sending stored files, changes nothing.
-    merge_deliveries_into(store, d.where(d.file_name == files[0]), batch=0)
-    merge_deliveries_into(store, d)
-    state = store.compact(force=True)
-    assert _as_dict(state.select("user_id", "item_id", "rating", "ts")) == \
-        {k: v for k, v in EXPECTED.items() if v is not None}
-    assert sorted(store.batches()) == [0, 1, 2]
-
-
-def _drop_marker(spark, path):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, False)
+    want = {k: v for k, v in EXPECTED.items() if v is not None}
+    history, lines = _history(spark), _deliveries(spark)
+    assert _as_dict(merge_ratings(history, lines)) == want
+    # In any order, in several runs, and with lines sent again.
+    first = merge_ratings(history, lines.where("file_name = 'r_2009-01-20_000.dat'"))
+    assert _as_dict(merge_ratings(history, lines.orderBy("rating").union(lines))) == want
+    assert _as_dict(merge_ratings(first, lines)) == want
+    assert _as_dict(merge_ratings(history, lines.limit(0))) == {(1, 10): (3.0, 100), (2, 10): (4.0, 300)}
+
+
+def test_upsert_with_the_greatest_time_there_is(spark):
+    last = 2**63 - 1
+    history = spark.createDataFrame([(1, 1, 2.0, last)], "user_id bigint, item_id bigint, rating double, ts bigint")
+    line = spark.createDataFrame([("r_2009-01-06_000.dat", 1, 1, 1, 5.0, last)], DELIVERY)
+    assert _as_dict(merge_ratings(history, line)) == {(1, 1): (5.0, last)}
+
+
+def test_catalogue_versions(spark):
+    movies = spark.createDataFrame([(1, "One", None), (2, "Two", "A")], "item_id long, title string, genres string")
+    days = [datetime.date(2009, 1, d) for d in (7, 14, 21)]
+    updates = spark.createDataFrame(
+        [(1, "One", "", "f1", 1, days[0]), (1, "One", "x", "f1", 2, days[0]), (1, "One", "x", "f2", 1, days[1]),
+         (1, "ONE", "x", "f3", 1, days[2]), (2, "Two", "A", "f1", 3, days[0]), (3, "New", "", "f2", 2, days[1])],
+        "item_id long, title string, genres string, file_name string, line_no long, day date")
+    got = sorted(map(tuple, catalogue_versions(movies, updates).collect()), key=lambda r: r[:2])
+    assert got == [(1, 1, "One", None, None, days[0]), (1, 2, "One", "x", days[0], days[2]), (1, 3, "ONE", "x", days[2], None),
+                   (2, 1, "Two", "A", None, None), (3, 1, "New", "", days[1], None)]
 
 
 def test_rating_drift_pairs_delivered_rows_with_item_history(spark):
@@ -96,14 +80,3 @@ def test_rating_drift_pairs_delivered_rows_with_item_history(spark):
            for r in rating_drift(accepted, history).collect()}
     # Item 10 averages 3.0 and item 20 averages 5.0 in the history; item 99 is new.
     assert out == {"2009-01-06": (2, 1, 4.0, 4.0, 0.0), "2009-01-13": (1, 0, 1.0, 3.0, -2.0)}
-
-
-def test_sources_that_share_a_store_keep_all_their_rows(spark):
-    d = _deliveries(spark)
-    store = RatingStore(spark, f"{Workspace(spark).path}/c", _history(spark))
-    # Two streams number their micro-batches alike, and a file arrives in two pieces.
-    merge_deliveries_into(store, d.where("line_no % 2 = 1"), batch="first-0")
-    merge_deliveries_into(store, d.where("line_no % 2 = 0").limit(1), batch="second-0")
-    merge_deliveries_into(store, d)
-    assert _as_dict(store.read().select("user_id", "item_id", "rating", "ts")) == \
-        {k: v for k, v in EXPECTED.items() if v is not None}

@@ -1,6 +1,7 @@
 from reelstat.plans import deliveries
+from reelstat.session import list_dir
 from reelstat.sources.tables import read_table
-from reelstat.streaming.jobs import (item_counts_stream, read_delivery_stream, read_line_stream, upsert_stream,
+from reelstat.streaming.jobs import (item_counts_stream, land_by_day, read_delivery_stream, read_line_stream, upsert_stream,
                                      weekly_mean_stream)
 from reelstat.workspace import Workspace
 
@@ -56,7 +57,7 @@ def test_upsert_stream_over_part_files_loses_no_line(spark, sf0001):
     folder = Workspace(spark, label="stream-test").path
     history = read_table(spark, sf0001, "ratings")
     batch = deliveries.merge_rating_deliveries(spark, sf0001)
-    streamed = upsert_stream(spark, read_delivery_stream(spark, parts), history, folder, compact_every=3)
+    streamed = upsert_stream(spark, read_delivery_stream(spark, parts), history, folder)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
@@ -64,3 +65,33 @@ def test_item_stream_reads_part_files(spark, sf0001):
     folder = Workspace(spark, label="stream-test").path
     out = item_counts_stream(spark, read_delivery_stream(spark, _part_files(spark, sf0001)), folder)
     assert out.agg({"n": "sum"}).first()[0] == deliveries.ingest_ratings(spark, sf0001).count() > 0
+
+
+def test_a_stopped_stream_goes_on_after_its_last_day(spark, sf0001):
+    lines = read_table(spark, sf0001, "rating_lines")
+    history = read_table(spark, sf0001, "ratings")
+    landing, folder, sums = (Workspace(spark, label="stream-test").path for _ in range(3))
+    early = lines.where("file_name < 'ratings_2009-02'")
+    land_by_day(early, landing)
+    upsert_stream(spark, read_line_stream(spark, f"{landing}/*"), history, folder)
+    item_counts_stream(spark, read_line_stream(spark, f"{landing}/*"), sums)
+    batches = len(list_dir(spark, f"{folder}/checkpoints/commits"))
+    assert early.select("file_name").distinct().count() > 1 and batches > 3
+    # Lines of an early day that are sent again, and all later days.
+    early.limit(50).write.parquet(f"{landing}/again")
+    land_by_day(lines, landing)
+    merged = upsert_stream(spark, read_line_stream(spark, f"{landing}/*"), history, folder)
+    batch = deliveries.merge_rating_deliveries(spark, sf0001)
+    assert merged.exceptAll(batch).count() == 0 and batch.exceptAll(merged).count() == 0
+    counted = item_counts_stream(spark, read_line_stream(spark, f"{landing}/*"), sums)
+    assert counted.agg({"n": "sum"}).first()[0] == deliveries.ingest_ratings(spark, sf0001).count()
+    rejected = deliveries.quarantined_lines(spark, f"{sums}/lines")
+    assert rejected.count() == rejected.select("file_name", "line_no").distinct().count() > 0
+
+
+def test_a_stream_without_files_gives_no_rows(spark):
+    folder, empty = (Workspace(spark, label="stream-test").path for _ in range(2))
+    spark.createDataFrame([], "file_name string, line_no long, line string").write.parquet(f"{empty}/day")
+    assert weekly_mean_stream(spark, read_line_stream(spark, f"{empty}/*"), folder).count() == 0
+    history = spark.createDataFrame([(1, 2, 3.0, 4)], "user_id long, item_id long, rating double, ts long")
+    assert upsert_stream(spark, read_line_stream(spark, f"{empty}/*"), history, f"{folder}/upsert").collect() == history.collect()
