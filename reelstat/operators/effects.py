@@ -58,6 +58,7 @@ class GridFit:
     mu: float
     n_train: int
     tables: list[DataFrame] = field(default_factory=list)   # key, n, _b{j}_{g}...
+    joint: int = 0                                          # last stages that need no row of their own
 
     def score(self, df: DataFrame, flag_keys: tuple[str, ...] = ()) -> DataFrame:
         """``df`` plus ``_pred_{g}`` per grid point and ``unseen``.
@@ -87,13 +88,48 @@ class GridFit:
 
     def errors(self, df: DataFrame, label: str = "rating") -> list[dict]:
         """RMSE, row count and unseen count on ``df`` for every grid point."""
-        scored = self.score(df)
-        aggs = [F.count(F.lit(1)).alias("n_rows"), F.count_if("unseen").alias("n_unseen")]
-        aggs += [F.sqrt(F.avg(F.pow(F.col(label) - F.col(f"_pred_{g}"), 2))).alias(f"rmse_{g}")
-                 for g in range(len(self.penalties))]
-        row = scored.agg(*aggs).first()
-        return [{"penalties": p, "rmse": row[f"rmse_{g}"], "n_rows": row["n_rows"],
-                 "n_unseen": row["n_unseen"]} for g, p in enumerate(self.penalties)]
+        return self.errors_after(df, [len(self.keys)], label)[len(self.keys)]
+
+    def errors_after(self, df: DataFrame, lengths: list[int], label: str = "rating") -> dict[int, list[dict]]:
+        """The same for the models made of the first stages only, for each number of stages in ``lengths``.
+
+        Rows are joined with the stages that are fitted row by row, and then
+        summed by the keys of the joint ones: number, sum and sum of squares of
+        the residuals tell the error whatever effects are still to come.
+        """
+        whole, grid = len(self.keys) - self.joint, range(len(self.penalties))
+        if min(lengths) < whole:
+            raise ValueError("only joint stages can be left out")
+        out, unseen = df.select(*set(self.keys), label), F.lit(False)
+        left = [F.col(label) - F.lit(self.mu) for _ in grid]
+        for j in range(whole):
+            out = lookup(out, self.tables[j], self.keys[j], [_b(j, g) for g in grid])
+            unseen = unseen | F.col(_b(j, 0)).isNull()
+            left = [x - F.coalesce(F.col(_b(j, g)), F.lit(0.0)) for g, x in enumerate(left)]
+        out = out.select(*self.keys[whole:], unseen.cast("long").alias("_u"), *[x.alias(f"_e{g}") for g, x in enumerate(left)])
+        out = out.groupBy(*self.keys[whole:]).agg(
+            F.count(F.lit(1)).alias("_n"), F.sum("_u").alias("_u"), *[F.sum(f"_e{g}").alias(f"_s{g}") for g in grid],
+            *[F.sum(F.col(f"_e{g}") * F.col(f"_e{g}")).alias(f"_q{g}") for g in grid])
+        sums = [F.sum("_n").alias("n")]
+        for j in range(whole, len(self.keys) + 1):
+            if j in lengths:
+                out = out.withColumns({f"_u_{j}": F.col("_u"), **{f"_q_{j}_{g}": F.col(f"_q{g}") for g in grid}})
+                sums += [F.sum(f"_u_{j}").alias(f"u{j}"), *[F.sum(f"_q_{j}_{g}").alias(f"q{j}_{g}") for g in grid]]
+            if j < len(self.keys):
+                out = lookup(out, self.tables[j], self.keys[j], [_b(j, g) for g in grid])
+                out = out.withColumns({"_u": F.when(F.col(_b(j, 0)).isNull(), F.col("_n")).otherwise(F.col("_u")),
+                                       **{_b(j, g): F.coalesce(F.col(_b(j, g)), F.lit(0.0)) for g in grid}})
+                out = out.withColumns({**{f"_q{g}": squares_less(F.col(_b(j, g)), "_n", f"_s{g}", f"_q{g}") for g in grid},
+                                       **{f"_s{g}": F.col(f"_s{g}") - F.col(_b(j, g)) * F.col("_n") for g in grid}})
+        row = out.agg(*sums).first()
+        n = row["n"] or 0
+        return {j: [{"penalties": p, "rmse": (max(row[f"q{j}_{g}"], 0.0) / n) ** 0.5 if n else None, "n_rows": n,
+                     "n_unseen": row[f"u{j}"] or 0} for g, p in enumerate(self.penalties)] for j in lengths}
+
+
+def squares_less(b: Column, n: str, s: str, q: str) -> Column:
+    """Sum of squares after taking ``b`` from each of ``n`` numbers with sum ``s`` and sum of squares ``q``."""
+    return F.col(q) - 2 * b * F.col(s) + b * b * F.col(n)
 
 
 def _prefix_classes(penalties: list[tuple[float, ...]], length: int) -> list[int]:
@@ -103,9 +139,13 @@ def _prefix_classes(penalties: list[tuple[float, ...]], length: int) -> list[int
 
 
 def fit_grid(train: DataFrame, keys: list[str], penalties: list[tuple[float, ...]],
-             label: str = "rating", workspace: Workspace | None = None) -> GridFit:
+             label: str = "rating", workspace: Workspace | None = None, joint: int = 0) -> GridFit:
     """Fit the stages ``keys`` once for every penalty vector in ``penalties``.
 
+    The last ``joint`` stages are fitted, and later scored, from one table of
+    sums per combination of their keys instead of the rows. That saves the
+    joins of the large stages before them, if such combinations are few.
+
     With a ``workspace`` each effect table is written and read back, which
     keeps later stages' plans short and lets the tables outlive the job.
     """
@@ -116,17 +156,21 @@ def fit_grid(train: DataFrame, keys: list[str], penalties: list[tuple[float, ...
             raise ValueError("each penalty vector needs one value per stage")
     stats = train.agg(F.avg(label).alias("mu"), F.count(F.lit(1)).alias("n")).first()
     mu = float(stats["mu"]) if stats["mu"] is not None else 0.0
-    fit = GridFit(list(keys), [tuple(float(x) for x in p) for p in penalties], mu, int(stats["n"]))
+    fit = GridFit(list(keys), [tuple(float(x) for x in p) for p in penalties], mu, int(stats["n"]), joint=joint)
     grid = range(len(penalties))
     # Grid points whose penalties agree on the stages fitted so far share
     # their residual: sums over the training rows are taken once per
     # distinct penalty prefix, and each grid point's effects are divided out
     # on the small effect table.
     res_of = _prefix_classes(fit.penalties, 0)
-    cur = train.select(*sorted(set(keys)), label).withColumn("_r0", F.col(label) - F.lit(mu))
+    cur = train.select(*sorted(set(keys)), label).withColumns(
+        {"_r0": F.col(label) - F.lit(mu), "_n": F.lit(1).cast("long")})
     for j, key in enumerate(keys):
         reps = sorted(set(res_of))
-        agg = cur.groupBy(key).agg(F.count(F.lit(1)).alias("n"),
+        if joint and j == len(keys) - joint:
+            cur = cur.groupBy(*keys[j:]).agg(*[F.sum(c).alias(c) for c in ("_n", *(f"_r{g}" for g in reps))])
+            cur = workspace.write(cur, "joint-sums") if workspace is not None else cur
+        agg = cur.groupBy(key).agg(F.sum("_n").alias("n"),
                                    *[F.sum(f"_r{g}").alias(f"_s{g}") for g in reps])
         table = agg.select(key, "n", *[
             (F.col(f"_s{res_of[g]}") / (F.col("n") + F.lit(fit.penalties[g][j]))).alias(_b(j, g))
@@ -139,7 +183,7 @@ def fit_grid(train: DataFrame, keys: list[str], penalties: list[tuple[float, ...
             nxt = sorted(set(eff_of))
             cols = [_b(j, g) for g in nxt]
             cur = lookup(cur, table, key, cols)
-            cur = cur.withColumns({f"_r{g}": F.col(f"_r{res_of[g]}") - F.coalesce(F.col(_b(j, g)), F.lit(0.0))
+            cur = cur.withColumns({f"_r{g}": F.col(f"_r{res_of[g]}") - F.coalesce(F.col(_b(j, g)), F.lit(0.0)) * F.col("_n")
                                    for g in nxt})
             cur = cur.drop(*cols, *[f"_r{g}" for g in reps if g not in nxt])
             res_of = eff_of
@@ -147,15 +191,16 @@ def fit_grid(train: DataFrame, keys: list[str], penalties: list[tuple[float, ...
 
 
 class AdditiveEffects:
-    """Estimator: ``AdditiveEffects(stages).fit(train)`` gives an ``EffectsModel``."""
+    """Estimator: ``AdditiveEffects(stages).fit(train)`` gives an ``EffectsModel``. ``joint`` is that of ``fit_grid``."""
 
-    def __init__(self, stages: list[Stage], label: str = "rating"):
+    def __init__(self, stages: list[Stage], label: str = "rating", joint: int = 0):
         self.stages = list(stages)
         self.label = label
+        self.joint = joint
 
     def fit(self, train: DataFrame, workspace: Workspace | None = None) -> "EffectsModel":
         grid = fit_grid(train, [s.key for s in self.stages],
-                        [tuple(s.penalty for s in self.stages)], self.label, workspace)
+                        [tuple(s.penalty for s in self.stages)], self.label, workspace, self.joint)
         return EffectsModel(self.stages, grid, self.label)
 
 
@@ -243,83 +288,30 @@ def load_model(spark: SparkSession, path: str) -> EffectsModel:
     return EffectsModel(stages, grid, about["label"])
 
 
-def error_row(method: str, result: dict) -> tuple:
-    return (method, result["rmse"], int(result["n_rows"]), int(result["n_unseen"]))
-
-
-def _key_text(df: DataFrame, key: str) -> Column:
-    """Key rendered as text that casts back exactly (timestamps as epoch seconds)."""
-    dtype = dict(df.dtypes)[key]
-    if dtype.startswith("timestamp"):
-        return F.unix_seconds(F.col(key)).cast("string")
-    return F.col(key).cast("string")
+def moments(rows: DataFrame, *keys: str, label: str = "rating") -> DataFrame:
+    """Per combination of ``keys``: number, sum and sum of squares of the ratings as ``_n``, ``_s`` and ``_q``."""
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum(label).alias("_s"),
+                                   F.sum(F.col(label) * F.col(label)).alias("_q"))
 
 
-def _key_back(text: Column, dtype: str) -> Column:
-    if dtype.startswith("timestamp"):
-        return F.timestamp_seconds(text.cast("long"))
-    return text.cast(dtype)
+def score_from_moments(train: DataFrame, test: DataFrame, mu: float, keys: list[str]) -> DataFrame:
+    """Fit unregularised effects of ``keys`` one after another and score them, from ``moments`` alone.
 
-
-def fit_single_effects(train: DataFrame, keys: list[str], penalty: float = 0.0,
-                       label: str = "rating", workspace: Workspace | None = None
-                       ) -> tuple[float, int, dict[str, DataFrame]]:
-    """One-stage effect tables for several keys from a single pass over ``train``.
-
-    Each row is stacked once per key as (effect name, key as text), and one
-    partial aggregate computes every table. With a ``workspace`` the result
-    is written partitioned by effect name, so each table's real size decides
-    later whether it is broadcast. Returns (mu, train rows, key -> table of
-    key, n, effect).
-    """
-    stats = train.agg(F.avg(label).alias("mu"), F.count(F.lit(1)).alias("n")).first()
-    mu = float(stats["mu"]) if stats["mu"] is not None else 0.0
-    dtypes = dict(train.dtypes)
-    stacked = train.select(
-        (F.col(label) - F.lit(mu)).alias("_r"),
-        F.explode(F.array(*[F.struct(F.lit(k).alias("effect_key"), _key_text(train, k).alias("value"))
-                            for k in keys])).alias("_kv"))
-    table = (stacked.groupBy("_kv.effect_key", "_kv.value")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("_r").alias("_s"))
-             .withColumn("effect", F.col("_s") / (F.col("n") + F.lit(float(penalty))))
-             .drop("_s"))
-    if workspace is not None:
-        table = workspace.write(table, "single-effects", partition_by=["effect_key"])
-    out = {k: table.where(F.col("effect_key") == k)
-                   .select(_key_back(F.col("value"), dtypes[k]).alias(k), "n", "effect")
-           for k in keys}
-    return mu, int(stats["n"]), out
-
-
-def score_many(df: DataFrame, mu: float, models: dict[str, list[tuple[str, DataFrame]]],
-               label: str = "rating") -> dict[str, dict]:
-    """RMSE, rows and unseen rows of several additive models in one pass.
-
-    ``models`` maps a model name to its stages as (key, effect table with
-    columns key and ``effect``). Stages shared by several models (the same
-    table object) are looked up once.
+    Both tables have one row per item (or user, ...) with all ``keys`` that
+    depend on it, so no rating is read again. Returns one row: rmse, n_rows
+    and n_unseen.
     """
-    out = df
-    seen_cols: dict[int, tuple[str, str]] = {}
-    for stages in models.values():
-        for key, table in stages:
-            if id(table) in seen_cols:
-                continue
-            i = len(seen_cols)
-            b, flag = f"_e{i}", f"_m{i}"
-            out = lookup(out, table.select(key, F.col("effect").alias(b), F.lit(True).alias(flag)),
-                         key, [b, flag])
-            seen_cols[id(table)] = (b, flag)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for j, (name, stages) in enumerate(models.items()):
-        pred = F.lit(mu)
-        unseen = F.lit(False)
-        for _, table in stages:
-            b, flag = seen_cols[id(table)]
-            pred = pred + F.coalesce(F.col(b), F.lit(0.0))
-            unseen = unseen | F.col(flag).isNull()
-        aggs += [F.sqrt(F.avg(F.pow(F.col(label) - pred, 2))).alias(f"rmse{j}"),
-                 F.count_if(unseen).alias(f"unseen{j}")]
-    row = out.agg(*aggs).first()
-    return {name: {"rmse": row[f"rmse{j}"], "n_rows": row["n_rows"], "n_unseen": row[f"unseen{j}"]}
-            for j, name in enumerate(models)}
+    train = train.withColumn("_s", F.col("_s") - mu * F.col("_n"))
+    test = test.withColumns({"_q": squares_less(F.lit(mu), "_n", "_s", "_q"), "_s": F.col("_s") - mu * F.col("_n"),
+                             "_unseen": F.lit(False)})
+    for key in keys:
+        effects = train.groupBy(key).agg((F.sum("_s") / F.sum("_n")).alias("_b"))
+        b = F.coalesce(F.col("_b"), F.lit(0.0))
+        test = lookup(test, effects, key, ["_b"]).withColumns({
+            "_q": squares_less(b, "_n", "_s", "_q"), "_s": F.col("_s") - b * F.col("_n"),
+            "_unseen": F.col("_unseen") | F.col("_b").isNull()}).drop("_b")
+        if key != keys[-1]:
+            train = lookup(train, effects, key, ["_b"]).withColumn("_s", F.col("_s") - F.col("_b") * F.col("_n")).drop("_b")
+    return test.agg(F.sqrt(F.greatest(F.sum("_q"), F.lit(0.0)) / F.nullif(F.sum("_n"), F.lit(0))).alias("rmse"),
+                    F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"),
+                    F.coalesce(F.sum(F.when(F.col("_unseen"), F.col("_n"))), F.lit(0)).alias("n_unseen"))

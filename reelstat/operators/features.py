@@ -1,10 +1,9 @@
 """Row and item features for the rating table.
 
-Row features (release year, rating time, nearest week, item age) are
-projections. Item popularity (ratings per item and ratings per year of age)
-is an aggregate on the development rows joined back by item; the aggregate
-has one row per item, so the join is a runtime broadcast rather than a
-window that would send a popular item's ratings to a single task.
+What depends on the rating's time is a projection. What depends on the item
+(release year, age, popularity) is worked out in a table with one row per
+item and joined back at the end, which Spark does by broadcast when that table
+is small, and never sends a popular item's ratings to a single task.
 """
 
 from __future__ import annotations
@@ -20,13 +19,23 @@ FEATURE_COLUMNS = [
 ]
 
 
-def row_features(df: DataFrame, as_of_year: int = AGE_REFERENCE_YEAR) -> DataFrame:
-    """Add release_year, rated_at, rating_week and item_age."""
-    return df.withColumns({
-        "release_year": release_year("title"),
-        "rated_at": F.timestamp_seconds(F.col("ts")),
-        "rating_week": nearest_week("ts"),
-    }).withColumn("item_age", F.lit(as_of_year) - F.col("release_year"))
+def rating_times(df: DataFrame) -> DataFrame:
+    """Add rated_at and rating_week."""
+    return df.withColumns({"rated_at": F.timestamp_seconds(F.col("ts")), "rating_week": nearest_week("ts")})
+
+
+def item_features(catalogue: DataFrame, dev: DataFrame, as_of_year: int = AGE_REFERENCE_YEAR) -> DataFrame:
+    """One row per item that ``catalogue`` or ``dev`` knows, with all that depends on the item alone.
+
+    Titles are parsed here, once per item. ``item_ratings`` counts the item's
+    rows of ``dev``; ratings per year divide it by the item's age, and are null
+    where that is null or zero.
+    """
+    known = catalogue.select("item_id", "title", "genres", release_year("title").alias("release_year"))
+    counts = dev.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_ratings"))
+    age = F.lit(as_of_year) - F.col("release_year")
+    return known.join(counts, "item_id", "full").withColumns({
+        "item_age": age, "ratings_per_year": F.try_divide(F.col("item_ratings").cast("double"), F.nullif(age, F.lit(0)).cast("double"))})
 
 
 def item_popularity(dev: DataFrame, as_of_year: int = AGE_REFERENCE_YEAR) -> DataFrame:
@@ -46,10 +55,3 @@ def item_popularity(dev: DataFrame, as_of_year: int = AGE_REFERENCE_YEAR) -> Dat
         (F.lit(as_of_year) - F.col("release_year")).alias("item_age"),
         F.try_divide(F.col("item_ratings").cast("double"), F.nullif(divisor, F.lit(0.0)))
         .alias("ratings_per_year"))
-
-
-def add_item_popularity(rows: DataFrame, dev: DataFrame,
-                        as_of_year: int = AGE_REFERENCE_YEAR) -> DataFrame:
-    """Attach item_ratings and ratings_per_year computed on ``dev`` to ``rows``."""
-    pop = item_popularity(dev, as_of_year).select("item_id", "item_ratings", "ratings_per_year")
-    return rows.join(pop, "item_id", "left")

@@ -29,14 +29,17 @@ def _bin_index(x: Column, width: Column, origin: Column) -> Column:
     return F.greatest(F.lit(0), (F.ceil(scaled) - 1).cast("int"))
 
 
-def histogram(df: DataFrame, value: str, bins: int = 30, by: list[str] | None = None) -> DataFrame:
+def histogram(df: DataFrame, value: str, bins: int = 30, by: list[str] | None = None,
+              few_groups: bool = False) -> DataFrame:
     """Equal-width histogram of ``value``, optionally per group ``by``.
 
     Bins are right-closed and centred on multiples of the width
     ``(max - min) / (bins - 1)``; the first bin also takes values at its
     left edge. Returns ``by`` columns plus (bin, lo, hi, n) with one row per
     bin from 0 to the bin of the maximum, empty bins included. A constant
-    input gives one bin with lo = hi = that value.
+    input gives one bin with lo = hi = that value. ``few_groups`` says that the
+    caller knows the groups to be few: their ranges are then broadcast, so
+    that rows of a large group need not meet in one task.
     """
     by = list(by or [])
     vals = df.select(*by, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
@@ -50,7 +53,7 @@ def histogram(df: DataFrame, value: str, bins: int = 30, by: list[str] | None =
     geometry = ["_min", "_max", "_w", "_o"]
     if by:
         keyed = stats.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(by)], *geometry)
-        binned = vals.join(keyed, [vals[c].eqNullSafe(keyed[f"_g{i}"]) for i, c in enumerate(by)],
+        binned = vals.join(F.broadcast(keyed) if few_groups else keyed, [vals[c].eqNullSafe(keyed[f"_g{i}"]) for i, c in enumerate(by)],
                            "inner").drop(*[f"_g{i}" for i in range(len(by))])
     else:
         first = stats.first()

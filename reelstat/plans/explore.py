@@ -16,6 +16,7 @@ from reelstat.operators.history import rating_history
 from reelstat.operators.ranking import top_per_group, top_with_ties
 from reelstat.plans.prepare import load_facts, prepare
 from reelstat.sources.tables import read_table
+from reelstat.workspace import session_memo
 
 GENRE_MIN_RATINGS = 10_000
 RELEASE_YEAR_FROM = 1992
@@ -102,7 +103,7 @@ def _per_item(dev: DataFrame) -> DataFrame:
 
 def item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating count and mean rating per item (title null for unknown items)."""
-    return _per_item(_dev(spark, data_dir)).drop("mean_year")
+    return _once(spark, data_dir, "items-summed", _per_item).drop("mean_year")
 
 
 def most_rated_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -117,46 +118,49 @@ def least_rated_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
         .select("item_id", "title", "n", "mean_rating", "position")
 
 
-def _per_user(dev: DataFrame) -> DataFrame:
-    return dev.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"),
-                                      F.avg("rating").alias("mean_rating"))
+def _once(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+    """``build`` applied to the development rows, written once per session for all jobs that need it."""
+    prep = prepare(spark, data_dir)
+    return session_memo(spark, (name, id(prep)), lambda: prep.workspace.write(build(prep.dev), name))
 
 
-def _per_item_counts(dev: DataFrame) -> DataFrame:
-    return dev.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+def _users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating count and mean rating per user."""
+    return _once(spark, data_dir, "users-summed", lambda dev: dev.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")))
 
 
 def most_active_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Users with at least the n-th largest rating count, with mean rating."""
-    return top_with_ties(_per_user(_dev(spark, data_dir)), "n", n, largest=True) \
+    return top_with_ties(_users(spark, data_dir), "n", n, largest=True) \
         .select("user_id", "n", "mean_rating", "position")
 
 
 def least_active_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Users with at most the n-th smallest rating count, with mean rating."""
-    return top_with_ties(_per_user(_dev(spark, data_dir)), "n", n, largest=False) \
+    return top_with_ties(_users(spark, data_dir), "n", n, largest=False) \
         .select("user_id", "n", "mean_rating", "position")
 
 
 def item_count_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Histogram of ratings per item."""
-    return stats.histogram(_per_item_counts(_dev(spark, data_dir)), "n", bins)
+    return stats.histogram(item_summary(spark, data_dir), "n", bins)
 
 
 def user_count_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Histogram of ratings per user."""
-    return stats.histogram(_per_user(_dev(spark, data_dir)), "n", bins)
+    return stats.histogram(_users(spark, data_dir), "n", bins)
 
 
 def user_activity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of ratings per user."""
-    return stats.quantiles(_per_user(_dev(spark, data_dir)), "n")
+    return stats.quantiles(_users(spark, data_dir), "n")
 
 
 def approx_user_activity_quartiles(spark: SparkSession, data_dir: str,
                                    accuracy: int = 10000) -> DataFrame:
     """Quartiles of ratings per user from a bounded-memory sketch."""
-    return stats.quantiles(_per_user(_dev(spark, data_dir)), "n", approx=True, accuracy=accuracy)
+    return stats.quantiles(_users(spark, data_dir), "n", approx=True, accuracy=accuracy)
 
 
 def user_cohort_histograms(spark: SparkSession, data_dir: str, low: float | None = None,
@@ -165,7 +169,7 @@ def user_cohort_histograms(spark: SparkSession, data_dir: str, low: float | None
 
     Cut-offs default to the first and third quartile of ratings per user.
     """
-    users = _per_user(_dev(spark, data_dir))
+    users = _users(spark, data_dir)
     if low is None or high is None:
         q = stats.quantiles(users, "n").first()
         low = q["q1"] if low is None else low
@@ -175,7 +179,7 @@ def user_cohort_histograms(spark: SparkSession, data_dir: str, low: float | None
               .otherwise("heavy"))
     tagged = users.select(cohort.alias("cohort"), "mean_rating") \
         .unionByName(users.select(F.lit("all").alias("cohort"), "mean_rating"))
-    return stats.histogram(tagged, "mean_rating", bins, by=["cohort"])
+    return stats.histogram(tagged, "mean_rating", bins, by=["cohort"], few_groups=True)
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,9 +223,10 @@ def peak_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_with_ties(per_year, "median_n", 1, largest=True).select("release_year", "median_n")
 
 
-def _rate_table(dev: DataFrame, since: int) -> DataFrame:
-    recent = dev.where(F.col("release_year") >= F.lit(since))
-    per_item = _per_item(recent).select(
+def rate_table(spark: SparkSession, data_dir: str, since: int) -> DataFrame:
+    """Ratings per year, with count and mean rating, of each item released from ``since`` on."""
+    items = _once(spark, data_dir, "items-summed", _per_item).where(F.col("mean_year") >= F.lit(since))
+    per_item = items.select(
         "item_id", "n", (F.lit(float(AGE_REFERENCE_YEAR)) - F.col("mean_year")).alias("years"),
         "title", "mean_rating")
     return per_item.withColumn(
@@ -232,7 +237,7 @@ def _rate_table(dev: DataFrame, since: int) -> DataFrame:
 def top_items_by_rate(spark: SparkSession, data_dir: str, n: int = 25,
                       since: int = RELEASE_YEAR_FROM) -> DataFrame:
     """Items released from ``since`` on with the most ratings per year, ties kept."""
-    table = _rate_table(_dev(spark, data_dir), since)
+    table = rate_table(spark, data_dir, since)
     return top_with_ties(table, "ratings_per_year", n, largest=True).select(
         "item_id", "n", "years", "title", "mean_rating", "ratings_per_year", "position")
 

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators import stats
-from reelstat.operators.effects import (AdditiveEffects, EffectsModel, Stage, error_row, fit_grid,
-                                       fit_single_effects, lookup, score_many)
+from reelstat.operators.effects import AdditiveEffects, EffectsModel, Stage, fit_grid, lookup, moments, score_from_moments
 from reelstat.plans.prepare import prepare
 from reelstat.workspace import session_memo
 
@@ -64,140 +63,149 @@ def fitted(spark: SparkSession, data_dir: str, stages: list[Stage]) -> EffectsMo
     """Model with ``stages`` fitted on train, written once per session."""
     prep = prepare(spark, data_dir)
     key = ("model", id(prep)) + tuple((s.key, s.penalty) for s in stages)
-    return session_memo(spark, key, lambda: AdditiveEffects(stages).fit(prep.train, prep.workspace))
+    joint = 2 if [s.key for s in stages] == FOUR_KEYS else 0    # combinations of genres and weeks are few
+    return session_memo(spark, key, lambda: AdditiveEffects(stages, joint=joint).fit(prep.train, prep.workspace))
 
 
 def _errors(spark, rows) -> DataFrame:
     return spark.createDataFrame(rows, ERROR_SCHEMA)
 
 
-def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE of predicting every test rating by the mean train rating."""
-    prep = prepare(spark, data_dir)
-    mu = prep.train.agg(F.avg("rating")).first()[0]
-    row = prep.test.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mu), 2))).alias("rmse"),
-                        F.count(F.lit(1)).alias("n")).first()
-    return _errors(spark, [(SINGLE_EFFECT_METHODS[None], row["rmse"], int(row["n"]), 0)])
+def _method_row(spark: SparkSession, method: str, score: dict) -> DataFrame:
+    return _errors(spark, [(method, score["rmse"], int(score["n_rows"]), int(score["n_unseen"]))])
 
 
-SINGLE_KEYS = [k for k in SINGLE_EFFECT_METHODS if k is not None]
+ITEM_KEYS = ["item_id", "genres", "release_year", "item_age", "ratings_per_year"]
 
 
 def single_effect_scores(spark: SparkSession, data_dir: str) -> dict:
-    """Test scores of the seven single-effect models: one fit pass, one scoring pass."""
+    """Test scores of the mean, the seven single effects and item effect plus rate, by method name.
+
+    Everything but users and weeks depends on the item, so one table of sums
+    per item gives all those effects and their errors; users and weeks have a
+    table each. No rating row is joined with anything.
+    """
     prep = prepare(spark, data_dir)
 
     def build():
-        mu, _, tables = fit_single_effects(prep.train, SINGLE_KEYS, workspace=prep.workspace)
-        return score_many(prep.test, mu, {k: [(k, tables[k])] for k in SINGLE_KEYS})
+        rows = prep.split_rows("train", "test")
+        per_item = moments(rows, "item_id", "split").join(prep.items.select(*ITEM_KEYS), "item_id", "left")
+        tables = {"item_id": prep.workspace.write(per_item, "item-moments")}
+        tables |= {key: moments(rows, key, "split") for key in ("user_id", "rating_week")}
+        total = tables["item_id"].where("split = 'train'").agg(F.sum("_s") / F.sum("_n")).first()[0] or 0.0
+        models = {name: [key] if key else [] for key, name in SINGLE_EFFECT_METHODS.items()}
+        models[STACKED_METHODS["item_id", "ratings_per_year"]] = ["item_id", "ratings_per_year"]
+        out = None
+        for name, keys in models.items():
+            table = tables.get(keys[0] if keys else "item_id", tables["item_id"])
+            row = score_from_moments(table.where("split = 'train'"), table.where("split = 'test'"), total, keys)
+            row = row.withColumn("method", F.lit(name))
+            out = row if out is None else out.unionByName(row)
+        return {r["method"]: r.asDict() for r in out.collect()}
     return session_memo(spark, ("single-effects", id(prep)), build)
 
 
-def _single(spark, data_dir, key) -> tuple:
-    return error_row(SINGLE_EFFECT_METHODS[key], single_effect_scores(spark, data_dir)[key])
+def _single(spark: SparkSession, data_dir: str, key: str | None) -> DataFrame:
+    method = SINGLE_EFFECT_METHODS[key]
+    return _method_row(spark, method, single_effect_scores(spark, data_dir)[method])
+
+
+def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of predicting every test rating by the mean train rating."""
+    return _single(spark, data_dir, None)
 
 
 def effect_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean plus item effect, scored on test."""
-    return _errors(spark, [_single(spark, data_dir, "item_id")])
+    return _single(spark, data_dir, "item_id")
 
 
 def effect_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean plus user effect, scored on test."""
-    return _errors(spark, [_single(spark, data_dir, "user_id")])
+    return _single(spark, data_dir, "user_id")
 
 
 def effect_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean plus release-year effect, scored on test."""
-    return _errors(spark, [_single(spark, data_dir, "release_year")])
+    return _single(spark, data_dir, "release_year")
 
 
 def effect_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean plus rating-week effect, scored on test."""
-    return _errors(spark, [_single(spark, data_dir, "rating_week")])
+    return _single(spark, data_dir, "rating_week")
 
 
 def effect_item_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean plus item-age effect, scored on test."""
-    return _errors(spark, [_single(spark, data_dir, "item_age")])
+    return _single(spark, data_dir, "item_age")
 
 
 def effect_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean plus an effect per exact ratings-per-year value, scored on test."""
-    return _errors(spark, [_single(spark, data_dir, "ratings_per_year")])
+    return _single(spark, data_dir, "ratings_per_year")
 
 
 def effect_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean plus genre-combination effect, scored on test."""
-    return _errors(spark, [_single(spark, data_dir, "genres")])
+    return _single(spark, data_dir, "genres")
 
 
 def stacked_scores(spark: SparkSession, data_dir: str) -> dict:
-    """Test scores of the four stacked models.
+    """Test scores of the four stacked models, by method name.
 
-    The forward fit never revisits a stage, so the item, user, genres and
-    week models are prefixes of one four-stage fit; the rate model adds its
-    stage after the same item stage. All four are scored in one pass.
+    The forward fit never revisits a stage, so the user, genres and week
+    models are the first two, three and four stages of one fit, and are scored
+    in one pass. The rate model comes with the single effects.
     """
     prep = prepare(spark, data_dir)
 
     def build():
-        chain = fit_grid(prep.train, FOUR_KEYS, [(0.0, 0.0, 0.0, 0.0)], workspace=prep.workspace)
-        rate = fit_grid(prep.train, ["item_id", "ratings_per_year"], [(0.0, 0.0)],
-                        workspace=prep.workspace)
-        tables = [t.select(k, F.col(f"_b{j}_0").alias("effect")) for j, (k, t) in
-                  enumerate(zip(FOUR_KEYS, chain.tables))]
-        rate_table = rate.tables[1].select("ratings_per_year", F.col("_b1_0").alias("effect"))
-        models = {keys: [(k, tables[j]) for j, k in enumerate(keys)]
-                  for keys in STACKED_METHODS if keys[1] != "ratings_per_year"}
-        models[("item_id", "ratings_per_year")] = [("item_id", tables[0]),
-                                                    ("ratings_per_year", rate_table)]
-        return score_many(prep.test, chain.mu, models)
+        chain = fit_grid(prep.train, FOUR_KEYS, [(0.0,) * 4], workspace=prep.workspace, joint=2)
+        scores = {STACKED_METHODS[tuple(FOUR_KEYS[:n])]: found[0] for n, found in chain.errors_after(prep.test, [2, 3, 4]).items()}
+        rate = STACKED_METHODS["item_id", "ratings_per_year"]
+        return scores | {rate: single_effect_scores(spark, data_dir)[rate]}
     return session_memo(spark, ("stacked", id(prep)), build)
 
 
-def _stacked(spark, data_dir, keys) -> tuple:
-    return error_row(STACKED_METHODS[tuple(keys)], stacked_scores(spark, data_dir)[tuple(keys)])
+def _stacked(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
+    method = STACKED_METHODS[tuple(keys)]
+    return _method_row(spark, method, stacked_scores(spark, data_dir)[method])
 
 
 def model_item_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item effect, then ratings-per-year effect, scored on test."""
-    return _errors(spark, [_stacked(spark, data_dir, ["item_id", "ratings_per_year"])])
+    return _stacked(spark, data_dir, ["item_id", "ratings_per_year"])
 
 
 def model_item_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item effect, then user effect, scored on test."""
-    return _errors(spark, [_stacked(spark, data_dir, ["item_id", "user_id"])])
+    return _stacked(spark, data_dir, ["item_id", "user_id"])
 
 
 def model_item_user_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item, user and genre-combination effects, scored on test."""
-    return _errors(spark, [_stacked(spark, data_dir, ["item_id", "user_id", "genres"])])
+    return _stacked(spark, data_dir, ["item_id", "user_id", "genres"])
 
 
 def model_item_user_genres_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item, user, genre-combination and week effects, scored on test."""
-    return _errors(spark, [_stacked(spark, data_dir, FOUR_KEYS)])
+    return _stacked(spark, data_dir, FOUR_KEYS)
 
 
-def _ranked(df: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-    w = Window.orderBy(F.round("rmse", 6), F.col("method"))
-    return df.select("method", "rmse", F.row_number().over(w).cast("int").alias("position"))
+def _ranked(spark: SparkSession, scores: dict, methods) -> DataFrame:
+    """Methods in order of their error: a handful of rows, already in the driver."""
+    rows = sorted(((m, scores[m]["rmse"]) for m in methods), key=lambda r: (r[1] is not None, round(r[1] or 0.0, 6), r[0]))
+    return spark.createDataFrame([(m, e, i) for i, (m, e) in enumerate(rows, 1)], "method string, rmse double, position int")
 
 
 def single_effect_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean baseline and the seven single-effect models ranked by test RMSE."""
-    rows = [mean_baseline(spark, data_dir).first()]
-    rows = [tuple(rows[0])] + [_single(spark, data_dir, k)
-                               for k in SINGLE_EFFECT_METHODS if k is not None]
-    return _ranked(_errors(spark, rows))
+    return _ranked(spark, single_effect_scores(spark, data_dir), SINGLE_EFFECT_METHODS.values())
 
 
 def stacked_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four stacked unregularised models ranked by test RMSE."""
-    rows = [_stacked(spark, data_dir, list(keys)) for keys in STACKED_METHODS]
-    return _ranked(_errors(spark, rows))
+    return _ranked(spark, stacked_scores(spark, data_dir), STACKED_METHODS.values())
 
 
 def final_stages(item_penalty: float = FINAL_ITEM_PENALTY,
@@ -246,7 +254,7 @@ def penalty_curve(spark: SparkSession, data_dir: str, penalties: list[tuple[floa
     key = ("curve", id(prep), tuple(penalties))
 
     def build():
-        grid = fit_grid(prep.train, FOUR_KEYS, penalties, workspace=prep.workspace)
+        grid = fit_grid(prep.train, FOUR_KEYS, penalties, workspace=prep.workspace, joint=2)
         return [(p[varying], r["rmse"]) for p, r in zip(penalties, grid.errors(prep.test))]
     return session_memo(spark, key, build)
 

@@ -2,15 +2,18 @@
 
 ``prepare(spark, data_dir)`` runs, once per session and input:
 
-1. facts: cleaned ratings (one per user and item, latest time) with the item
-   title and genres attached - written;
+1. cleaned ratings (one per user and item, latest time) - written;
 2. the outer holdout (salt ``1:outer``, p = 0.1) with coverage repair, which
    labels validation rows - written, because the inner holdout runs several
    actions over it;
-3. the inner holdout of the rest (salt ``1:inner``, p = 0.5), which labels
-   test rows, and the features of every row, with item popularity counted
-   on the development (train and test) rows - written once, partitioned by
-   split so readers of one split prune the others.
+3. a table of everything that depends on the item alone: title, genres,
+   release year, and popularity counted on the development (train and test)
+   rows - written;
+4. the inner holdout of the rest (salt ``1:inner``, p = 0.5), which labels
+   test rows, with the item's features attached - written once, partitioned
+   by split so readers of one split prune the others.
+
+Up to the last step rows are ids, rating, time and hashes only.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators.cleaning import FACT_COLUMNS, facts as build_facts
-from reelstat.operators.features import FEATURE_COLUMNS, add_item_popularity, item_popularity, row_features
+from reelstat.operators.cleaning import FACT_COLUMNS, RATING_COLUMNS, clean_ratings, enrich
+from reelstat.operators.features import FEATURE_COLUMNS, item_features, rating_times
 from reelstat.operators.split import hash_column, holdout_flag, repair_coverage
 from reelstat.session import fingerprint
 from reelstat.sources.tables import read_table, table_path
@@ -78,32 +81,11 @@ def split_levels(facts: DataFrame, workspace: Workspace,
     return level2.unionByName(validation), rest.select(*facts_columns(facts))
 
 
-def features_of(labelled: DataFrame, workspace: Workspace | None = None,
-                dev_rows: DataFrame | None = None) -> DataFrame:
-    """Feature columns for every labelled row; popularity counted on dev rows.
-
-    ``dev_rows`` (fact columns of the train and test rows), when given, is
-    used for the counts instead of filtering ``labelled``.
-
-    With a ``workspace`` the per-item popularity table (one row per item) is
-    written first, so the join sees its real size: Spark broadcasts it when
-    the written files are below the broadcast threshold and otherwise falls
-    back to a shuffle join with skew splitting.
-    """
-    rows = row_features(labelled)
-    dev = rows.where(F.col("split").isin(*DEV_SPLITS)) if dev_rows is None else row_features(dev_rows)
-    if workspace is None:
-        return add_item_popularity(rows, dev)
-    pop = workspace.write(item_popularity(dev).select("item_id", "item_ratings", "ratings_per_year"),
-                          "item-popularity")
-    return rows.join(pop, "item_id", "left")
-
-
 @dataclass
 class Prepared:
     """Written tables of one input folder."""
-    facts: DataFrame
     features: DataFrame          # every row, feature columns, diagnostics, split
+    items: DataFrame             # one row per item, with its features
     workspace: Workspace
 
     def split_rows(self, *splits: str) -> DataFrame:
@@ -138,30 +120,30 @@ def _inputs_key(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> t
     return tuple(fingerprint(spark, table_path(data_dir, n)) for n in names)
 
 
-def load_facts(spark: SparkSession, data_dir: str, workspace: Workspace | None = None,
-               with_hash: bool = False) -> DataFrame:
-    """Facts of ``data_dir``'s ratings and movies, written once per session.
+def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned ratings of ``data_dir``, written once per session.
 
     The written table also stores each row's outer holdout hash, which the
-    split reads instead of recomputing; the returned DataFrame carries the
-    fact columns only unless ``with_hash``.
+    split reads instead of recomputing.
     """
     def build():
-        ws = workspace or Workspace(spark, label="facts")
-        f = build_facts(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
-        return ws.write(f.withColumn(OUTER_HASH, hash_column(OUTER_SALT, KEYS)), "facts")
-    key = ("facts", os.path.abspath(data_dir)) + _inputs_key(spark, data_dir, ("ratings", "movies"))
-    written = session_memo(spark, key, build)
-    return written if with_hash else written.select(*FACT_COLUMNS)
+        clean = clean_ratings(read_table(spark, data_dir, "ratings"))
+        return Workspace(spark, label="ratings").write(clean.withColumn(OUTER_HASH, hash_column(OUTER_SALT, KEYS)), "ratings")
+    return session_memo(spark, ("ratings", os.path.abspath(data_dir)) + _inputs_key(spark, data_dir, ("ratings",)), build)
+
+
+def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned ratings with their item's title and genres."""
+    return enrich(load_ratings(spark, data_dir).select(*RATING_COLUMNS), read_table(spark, data_dir, "movies"))
 
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
-    """Facts, split and features of ``data_dir``, written once per session."""
+    """Split and features of ``data_dir``, written once per session."""
     def build():
         ws = Workspace(spark, label="prepare")
-        facts = load_facts(spark, data_dir, with_hash=True)
-        labelled, dev_rows = split_levels(facts, ws)
-        feats = ws.write(features_of(labelled, ws, dev_rows), "features", partition_by=["split"])
-        return Prepared(facts, feats, ws)
+        labelled, dev_rows = split_levels(load_ratings(spark, data_dir), ws)
+        items = ws.write(item_features(read_table(spark, data_dir, "movies"), dev_rows), "items")
+        features = rating_times(labelled).join(items, "item_id", "left")
+        return Prepared(ws.write(features, "features", partition_by=["split"]), items, ws)
     key = ("prepare", os.path.abspath(data_dir)) + _inputs_key(spark, data_dir, ("ratings", "movies"))
     return session_memo(spark, key, build)

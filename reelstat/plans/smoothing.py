@@ -23,7 +23,7 @@ def rate_rating_trend(spark: SparkSession, data_dir: str,
                       since: int = explore.RELEASE_YEAR_FROM) -> DataFrame:
     """Spline trend of item mean rating (y) against ratings per year (x),
     items released from ``since`` on."""
-    table = explore._rate_table(explore._dev(spark, data_dir), since)
+    table = explore.rate_table(spark, data_dir, since)
     return spline_trend(table, "ratings_per_year", "mean_rating")
 
 

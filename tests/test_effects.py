@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from reelstat.operators.effects import AdditiveEffects, Stage, fit_grid, load_model
+from reelstat.operators.effects import AdditiveEffects, Stage, fit_grid, load_model, moments, score_from_moments
+from reelstat.plans.models import SINGLE_EFFECT_METHODS, STACKED_METHODS, single_effect_scores
 from reelstat.workspace import Workspace
 
 ROWS = [("train", 1, 10, "A", "w0", 5.0), ("train", 1, 20, "B", "w0", 3.0), ("train", 2, 10, "A", "w1", 4.0),
@@ -113,3 +114,45 @@ def test_effect_rows_render_keys(spark):
     got = {(r.stage, r.key): r.n for r in model.effect_rows().collect()}
     assert got == {("mean", None): 2, ("user", "1"): 1, ("user", "2"): 1,
                    ("week", "2024-01-07"): 1, ("week", "2024-01-14"): 1}
+
+
+def test_joint_stages_equal_row_by_row_ones(spark):
+    train, test = _sets(spark)
+    test = test.unionByName(spark.createDataFrame([("test", 9, 10, "new", "w0", 1.0), ("test", 1, 10, "A", None, 5.0)], test.schema))
+    grid = [(4.0, 5.25, 0.0, 0.0), (0.0, 1.0, 2.0, 0.5)]
+    rows, joint = fit_grid(train, KEYS, grid), fit_grid(train, KEYS, grid, workspace=Workspace(spark), joint=2)
+    for j, key in enumerate(KEYS):
+        effects = [{r[0]: r for r in fit.tables[j].collect()} for fit in (rows, joint)]
+        assert effects[0].keys() == effects[1].keys()
+        assert all(list(effects[0][k])[1:] == pytest.approx(list(effects[1][k])[1:]) for k in effects[0])
+    for length in (2, 3, 4):
+        found = joint.errors_after(test, [2, 3, 4])[length]
+        for penalties, got in zip(grid, found):
+            want = AdditiveEffects([Stage(k, p) for k, p in zip(KEYS[:length], penalties)]).fit(train).evaluate(test)
+            assert (got["n_rows"], got["n_unseen"]) == (want["n_rows"], want["n_unseen"])
+            assert got["rmse"] == pytest.approx(want["rmse"], abs=1e-9)
+    assert joint.errors(test.limit(0))[0]["rmse"] is None
+
+
+@pytest.mark.parametrize("keys", [[], ["item_id"], ["genres"], ["item_id", "genres"]])
+def test_scores_from_moments_equal_fitted_models(spark, keys):
+    train, test = _sets(spark)
+    test = test.unionByName(spark.createDataFrame([("test", 1, 77, None, "w0", 1.0)], test.schema))
+    mu = train.agg(F.avg("rating")).first()[0]
+    got = score_from_moments(moments(train, "item_id", "genres"), moments(test, "item_id", "genres"), mu, keys).first()
+    if keys:
+        want = AdditiveEffects([Stage(k) for k in keys]).fit(train).evaluate(test)
+    else:
+        want = test.agg(F.sqrt(F.avg(F.pow(F.col("rating") - mu, 2))).alias("rmse"), F.count("*").alias("n_rows"),
+                        F.lit(0).alias("n_unseen")).first()
+    assert got["rmse"] == pytest.approx(want["rmse"], abs=1e-9)
+    assert (got["n_rows"], got["n_unseen"]) == (want["n_rows"], want["n_unseen"])
+
+
+def test_release_year_and_item_age_give_the_same_model(spark, sf0001):
+    scores = single_effect_scores(spark, sf0001)
+    year, age = (scores[SINGLE_EFFECT_METHODS[k]] for k in ("release_year", "item_age"))
+    assert year["rmse"] == pytest.approx(age["rmse"], abs=1e-9)
+    # An item has one rate, so a rate effect after the item's own finds nothing left.
+    item, both = scores[SINGLE_EFFECT_METHODS["item_id"]], scores[STACKED_METHODS["item_id", "ratings_per_year"]]
+    assert item["rmse"] == pytest.approx(both["rmse"], abs=1e-9)
