@@ -288,30 +288,53 @@ def load_model(spark: SparkSession, path: str) -> EffectsModel:
     return EffectsModel(stages, grid, about["label"])
 
 
+MOMENTS = ["_n", "_s", "_test_n", "_test_s", "_test_q"]
+
+
 def moments(rows: DataFrame, *keys: str, label: str = "rating") -> DataFrame:
-    """Per combination of ``keys``: number, sum and sum of squares of the ratings as ``_n``, ``_s`` and ``_q``."""
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum(label).alias("_s"),
-                                   F.sum(F.col(label) * F.col(label)).alias("_q"))
+    """All that unregularised effects and their errors need of the ratings, per combination of ``keys``.
+
+    ``rows`` has a column ``split``. Returns number and sum of the train
+    ratings (``_n``, ``_s``) and number, sum and sum of squares of the test ones.
+    """
+    train, test = (F.when(F.col("split") == split, F.col(label).cast("double")) for split in ("train", "test"))
+    sums = [F.count(train), F.sum(train), F.count(test), F.sum(test), F.sum(test * test)]
+    return rows.groupBy(*keys).agg(*[F.coalesce(x, F.lit(0)).alias(name) for x, name in zip(sums, MOMENTS, strict=True)])
+
+
+def _scores() -> list[Column]:
+    return [F.sqrt(F.greatest(F.sum("_test_q"), F.lit(0.0)) / F.nullif(F.sum("_test_n"), F.lit(0))).alias("rmse"),
+            F.coalesce(F.sum("_test_n"), F.lit(0)).alias("n_rows"),
+            F.coalesce(F.sum(F.when(F.col("_unseen"), F.col("_test_n"))), F.lit(0)).alias("n_unseen")]
+
+
+def _take_out(table: DataFrame, b: Column) -> DataFrame:
+    """The moments of what is left of the ratings after ``b``."""
+    return table.withColumns({"_test_q": squares_less(b, "_test_n", "_test_s", "_test_q"),
+                              "_test_s": F.col("_test_s") - b * F.col("_test_n"), "_s": F.col("_s") - b * F.col("_n")})
+
+
+def score_single_effects(values: DataFrame, mu: float) -> DataFrame:
+    """Scores of several models of the mean plus one effect each, in one pass.
+
+    ``values`` holds moments by ``model`` and ``value``, the key's value as
+    text; a value may have several rows. Returns model, rmse, n_rows, n_unseen.
+    """
+    table = _take_out(values.groupBy("model", "value").agg(*[F.sum(c).alias(c) for c in MOMENTS]), F.lit(mu))
+    effect = F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).otherwise(0.0)
+    table = table.withColumns({"_unseen": F.col("_n") == 0, "_b": effect})
+    return _take_out(table, F.col("_b")).groupBy("model").agg(*_scores())
 
 
-def score_from_moments(train: DataFrame, test: DataFrame, mu: float, keys: list[str]) -> DataFrame:
-    """Fit unregularised effects of ``keys`` one after another and score them, from ``moments`` alone.
+def score_stacked_effects(table: DataFrame, mu: float, keys: list[str]) -> DataFrame:
+    """Score effects of ``keys`` fitted one after another, where all of them depend on the key of ``table``.
 
-    Both tables have one row per item (or user, ...) with all ``keys`` that
-    depend on it, so no rating is read again. Returns one row: rmse, n_rows
-    and n_unseen.
+    ``table`` holds moments, say per item, with the item's ``keys``. No rating
+    is read again. Returns one row: rmse, n_rows, n_unseen.
     """
-    train = train.withColumn("_s", F.col("_s") - mu * F.col("_n"))
-    test = test.withColumns({"_q": squares_less(F.lit(mu), "_n", "_s", "_q"), "_s": F.col("_s") - mu * F.col("_n"),
-                             "_unseen": F.lit(False)})
+    table = _take_out(table, F.lit(mu)).withColumn("_unseen", F.lit(False))
     for key in keys:
-        effects = train.groupBy(key).agg((F.sum("_s") / F.sum("_n")).alias("_b"))
-        b = F.coalesce(F.col("_b"), F.lit(0.0))
-        test = lookup(test, effects, key, ["_b"]).withColumns({
-            "_q": squares_less(b, "_n", "_s", "_q"), "_s": F.col("_s") - b * F.col("_n"),
-            "_unseen": F.col("_unseen") | F.col("_b").isNull()}).drop("_b")
-        if key != keys[-1]:
-            train = lookup(train, effects, key, ["_b"]).withColumn("_s", F.col("_s") - F.col("_b") * F.col("_n")).drop("_b")
-    return test.agg(F.sqrt(F.greatest(F.sum("_q"), F.lit(0.0)) / F.nullif(F.sum("_n"), F.lit(0))).alias("rmse"),
-                    F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"),
-                    F.coalesce(F.sum(F.when(F.col("_unseen"), F.col("_n"))), F.lit(0)).alias("n_unseen"))
+        effects = table.where("_n > 0").groupBy(key).agg((F.sum("_s") / F.sum("_n")).alias("_b"))
+        table = lookup(table, effects, key, ["_b"]).withColumn("_unseen", F.col("_unseen") | F.col("_b").isNull())
+        table = _take_out(table, F.coalesce(F.col("_b"), F.lit(0.0))).drop("_b")
+    return table.agg(*_scores())

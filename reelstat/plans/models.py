@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators import stats
-from reelstat.operators.effects import AdditiveEffects, EffectsModel, Stage, fit_grid, lookup, moments, score_from_moments
+from reelstat.operators.effects import (MOMENTS, AdditiveEffects, EffectsModel, Stage, fit_grid, lookup, moments,
+                                       score_single_effects, score_stacked_effects)
 from reelstat.plans.prepare import prepare
 from reelstat.workspace import session_memo
 
@@ -78,30 +79,35 @@ def _method_row(spark: SparkSession, method: str, score: dict) -> DataFrame:
 ITEM_KEYS = ["item_id", "genres", "release_year", "item_age", "ratings_per_year"]
 
 
+def item_moments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
+    """Moments of the train and test ratings per item, with what depends on the item; and the mean train rating."""
+    prep = prepare(spark, data_dir)
+
+    def build():
+        table = moments(prep.split_rows("train", "test"), "item_id").join(prep.items.select(*ITEM_KEYS), "item_id", "left")
+        table = prep.workspace.write(table, "item-moments")
+        return table, table.agg(F.sum("_s") / F.sum("_n")).first()[0] or 0.0
+    return session_memo(spark, ("item-moments", id(prep)), build)
+
+
 def single_effect_scores(spark: SparkSession, data_dir: str) -> dict:
-    """Test scores of the mean, the seven single effects and item effect plus rate, by method name.
+    """Test scores of the mean and the seven single effects, by method name.
 
     Everything but users and weeks depends on the item, so one table of sums
-    per item gives all those effects and their errors; users and weeks have a
-    table each. No rating row is joined with anything.
+    per item serves all those effects; users and weeks have a table each. No
+    rating row is joined with anything.
     """
     prep = prepare(spark, data_dir)
 
     def build():
-        rows = prep.split_rows("train", "test")
-        per_item = moments(rows, "item_id", "split").join(prep.items.select(*ITEM_KEYS), "item_id", "left")
-        tables = {"item_id": prep.workspace.write(per_item, "item-moments")}
-        tables |= {key: moments(rows, key, "split") for key in ("user_id", "rating_week")}
-        total = tables["item_id"].where("split = 'train'").agg(F.sum("_s") / F.sum("_n")).first()[0] or 0.0
-        models = {name: [key] if key else [] for key, name in SINGLE_EFFECT_METHODS.items()}
-        models[STACKED_METHODS["item_id", "ratings_per_year"]] = ["item_id", "ratings_per_year"]
-        out = None
-        for name, keys in models.items():
-            table = tables.get(keys[0] if keys else "item_id", tables["item_id"])
-            row = score_from_moments(table.where("split = 'train'"), table.where("split = 'test'"), total, keys)
-            row = row.withColumn("method", F.lit(name))
-            out = row if out is None else out.unionByName(row)
-        return {r["method"]: r.asDict() for r in out.collect()}
+        items, mu = item_moments(spark, data_dir)
+        keys = F.array(F.struct(F.lit("").alias("model"), F.lit(None).cast("string").alias("value")),
+                       *[F.struct(F.lit(k).alias("model"), F.col(k).cast("string").alias("value")) for k in ITEM_KEYS])
+        values = items.select(F.inline(keys), *MOMENTS)
+        for key in (USER, WEEK):
+            own = moments(prep.split_rows("train", "test"), key)
+            values = values.unionByName(own.select(F.lit(key).alias("model"), F.col(key).cast("string").alias("value"), *MOMENTS))
+        return {SINGLE_EFFECT_METHODS[r["model"] or None]: r.asDict() for r in score_single_effects(values, mu).collect()}
     return session_memo(spark, ("single-effects", id(prep)), build)
 
 
@@ -155,15 +161,16 @@ def stacked_scores(spark: SparkSession, data_dir: str) -> dict:
 
     The forward fit never revisits a stage, so the user, genres and week
     models are the first two, three and four stages of one fit, and are scored
-    in one pass. The rate model comes with the single effects.
+    in one pass. An item's rate depends on the item, so that model needs only
+    the sums per item.
     """
     prep = prepare(spark, data_dir)
 
     def build():
         chain = fit_grid(prep.train, FOUR_KEYS, [(0.0,) * 4], workspace=prep.workspace, joint=2)
         scores = {STACKED_METHODS[tuple(FOUR_KEYS[:n])]: found[0] for n, found in chain.errors_after(prep.test, [2, 3, 4]).items()}
-        rate = STACKED_METHODS["item_id", "ratings_per_year"]
-        return scores | {rate: single_effect_scores(spark, data_dir)[rate]}
+        rate = score_stacked_effects(*item_moments(spark, data_dir), ["item_id", "ratings_per_year"]).first()
+        return scores | {STACKED_METHODS["item_id", "ratings_per_year"]: rate.asDict()}
     return session_memo(spark, ("stacked", id(prep)), build)
 
 

@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from reelstat.operators.effects import AdditiveEffects, Stage, fit_grid, load_model, moments, score_from_moments
-from reelstat.plans.models import SINGLE_EFFECT_METHODS, STACKED_METHODS, single_effect_scores
+from reelstat.operators.effects import (MOMENTS, AdditiveEffects, Stage, fit_grid, load_model, moments, score_single_effects,
+                                       score_stacked_effects)
+from reelstat.plans.models import SINGLE_EFFECT_METHODS, STACKED_METHODS, single_effect_scores, stacked_scores
 from reelstat.workspace import Workspace
 
 ROWS = [("train", 1, 10, "A", "w0", 5.0), ("train", 1, 20, "B", "w0", 3.0), ("train", 2, 10, "A", "w1", 4.0),
@@ -134,19 +135,25 @@ def test_joint_stages_equal_row_by_row_ones(spark):
     assert joint.errors(test.limit(0))[0]["rmse"] is None
 
 
-@pytest.mark.parametrize("keys", [[], ["item_id"], ["genres"], ["item_id", "genres"]])
-def test_scores_from_moments_equal_fitted_models(spark, keys):
+def test_scores_from_moments_equal_fitted_models(spark):
     train, test = _sets(spark)
     test = test.unionByName(spark.createDataFrame([("test", 1, 77, None, "w0", 1.0)], test.schema))
     mu = train.agg(F.avg("rating")).first()[0]
-    got = score_from_moments(moments(train, "item_id", "genres"), moments(test, "item_id", "genres"), mu, keys).first()
-    if keys:
+    table = moments(train.unionByName(test), "item_id", "genres")
+
+    def same(got, keys):
         want = AdditiveEffects([Stage(k) for k in keys]).fit(train).evaluate(test)
-    else:
-        want = test.agg(F.sqrt(F.avg(F.pow(F.col("rating") - mu, 2))).alias("rmse"), F.count("*").alias("n_rows"),
-                        F.lit(0).alias("n_unseen")).first()
-    assert got["rmse"] == pytest.approx(want["rmse"], abs=1e-9)
-    assert (got["n_rows"], got["n_unseen"]) == (want["n_rows"], want["n_unseen"])
+        assert got["rmse"] == pytest.approx(want["rmse"], abs=1e-9)
+        assert (got["n_rows"], got["n_unseen"]) == (want["n_rows"], want["n_unseen"])
+
+    for keys in (["item_id"], ["genres"], ["item_id", "genres"]):
+        same(score_stacked_effects(table, mu, keys).first(), keys)
+    values = table.select(F.lit("genres").alias("model"), F.col("genres").alias("value"), *MOMENTS).union(
+        table.select(F.lit("item_id"), F.col("item_id").cast("string"), *MOMENTS))
+    got = {r["model"]: r for r in score_single_effects(values, mu).collect()}
+    assert len(got) == 2
+    for key, row in got.items():
+        same(row, [key])
 
 
 def test_release_year_and_item_age_give_the_same_model(spark, sf0001):
@@ -154,5 +161,5 @@ def test_release_year_and_item_age_give_the_same_model(spark, sf0001):
     year, age = (scores[SINGLE_EFFECT_METHODS[k]] for k in ("release_year", "item_age"))
     assert year["rmse"] == pytest.approx(age["rmse"], abs=1e-9)
     # An item has one rate, so a rate effect after the item's own finds nothing left.
-    item, both = scores[SINGLE_EFFECT_METHODS["item_id"]], scores[STACKED_METHODS["item_id", "ratings_per_year"]]
-    assert item["rmse"] == pytest.approx(both["rmse"], abs=1e-9)
+    both = stacked_scores(spark, sf0001)[STACKED_METHODS["item_id", "ratings_per_year"]]
+    assert scores[SINGLE_EFFECT_METHODS["item_id"]]["rmse"] == pytest.approx(both["rmse"], abs=1e-9)
