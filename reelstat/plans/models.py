@@ -13,11 +13,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat.functions.columns import rmse
 from reelstat.operators import stats
 from reelstat.operators.effects import (MOMENTS, AdditiveEffects, EffectsModel, Stage, fit_grid, lookup, moments,
                                        score_single_effects, score_stacked_effects)
+from reelstat.operators.tastes import add_taste, learn_tastes
 from reelstat.plans.prepare import prepare
-from reelstat.workspace import session_memo
+from reelstat.workspace import Workspace, session_memo
 
 ERROR_SCHEMA = "method string, rmse double, n_rows bigint, n_unseen bigint"
 CURVE_SCHEMA = "penalty double, rmse double"
@@ -334,3 +336,19 @@ def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n"), F.avg("_res").alias("mean_residual")))
     return per_pair.select("user_id", "genres", "n", "mean_residual",
                            (F.col("n") * F.col("mean_residual") * F.col("mean_residual")).alias("gain"))
+
+
+def taste_factors(spark: SparkSession, data_dir: str, rank: int = 10, penalty: float = 0.1) -> DataFrame:
+    """A taste vector for every user and item of the train rows, for what the final model's effects miss.
+
+    The vectors are written as a table for later scoring, and beside them the
+    test error of the effects alone and with tastes added.
+    """
+    prep, workspace = prepare(spark, data_dir), Workspace(spark, label="tastes")
+    model = fitted(spark, data_dir, final_stages())
+    residuals = model.transform(prep.train).select("user_id", "item_id", (F.col("rating") - F.col("prediction")).alias("residual"))
+    tastes = learn_tastes(residuals, workspace, rank, penalty)
+    tested = add_taste(model.transform(prep.test), tastes)
+    workspace.write(tested.agg(rmse("rating", F.col("prediction")).alias("effects_rmse"),
+                               rmse("rating", F.col("prediction") + F.col("taste")).alias("tastes_rmse")), "test-errors")
+    return tastes
