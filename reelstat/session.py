@@ -6,20 +6,15 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: UTC timestamps, adaptive execution with
+# Settings the jobs are written for: UTC timestamps, and adaptive execution with
 # runtime broadcast of small lookup tables and splitting of skewed join
-# partitions (one item may carry a large share of all ratings), and streaming
-# state kept in RocksDB on local disk with changelog checkpoints, so the
-# de-duplication state of delivery lines is not bounded by executor memory.
+# partitions (one item may carry a large share of all ratings).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
