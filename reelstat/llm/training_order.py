@@ -152,19 +152,16 @@ def read_records(spark: SparkSession, path: str, stride: int, per_shard: int, fr
     ``stride`` is the length of a record with its newline. Earlier shards are
     not opened.
     """
-    files = spark.read.format("binaryFile").load(path).where(F.col("shard") >= from_slot // per_shard)
+    files = spark.read.format("binaryFile").load(path).where(
+        (F.col("shard") >= from_slot // per_shard) & (F.col("length") >= stride))
 
-    def records(batches):
-        for batch in batches:
-            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content"), strict=True):
-                data = memoryview(content.as_buffer())
-                count = len(data) // stride
-                for start in range(0, count, UNPACKED_ROWS):
-                    at = np.arange(start, min(start + UNPACKED_ROWS, count), dtype=np.int64)
-                    ids = [bytes(data[a:a + stride - 1]) for a in (at * stride).tolist()]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(shard * per_shard + at), pa.array(at * stride), pa.array(ids, pa.binary())],
-                        ["slot", "record_offset", "ids"])
-
-    return files.select(F.col("shard").cast("long"), "content").mapInArrow(
-        records, "slot long, record_offset long, ids binary").where(F.col("slot") >= from_slot)
+    def records(content):
+        """All records of one file; as an argument its content is read once, not for every record."""
+        def record(i):
+            at = i * stride
+            return F.struct((F.col("shard").cast("long") * per_shard + i).alias("slot"), at.cast("long").alias("record_offset"),
+                            F.substring(content, at + 1, F.lit(stride - 1)).alias("ids"))
+
+        return F.transform(F.sequence(F.lit(0), (F.floor(F.col("length") / stride) - 1).cast("int")), record)
+
+    return files.select(F.inline(F.flatten(F.transform(F.array("content"), records)))).where(F.col("slot") >= from_slot)
