@@ -91,6 +91,8 @@ def token_sequences(docs: DataFrame, vocabulary: str, length: int = 2048, end_id
                 documents, sizes = documents[keep:], sizes[keep:]
                 if sizes:
                     sizes[0] += left
+            # Arrow keeps the memory of batches it has freed, over 100 MB a process here.
+            pa.default_memory_pool().release_unused()
         if len(held):
             yield cut(documents, sizes, held, 1)
 
