@@ -2,44 +2,42 @@
 
 Documents are cut into blocks, each with the largest and smallest value of
 every component. A query's highest possible score in a block is the sum of its
-components times those extremes. Every query first scores the blocks with its
-highest bounds; its k-th best score so far then rules out all blocks whose
-bound is lower, and the blocks that remain are scored in full. Queries are
-handled in groups and meet blocks in a join, so neither side has to fit in
-one place.
+components times those extremes. A query takes the blocks in the order of these
+bounds and stops when the next one is below its k-th best score so far.
+
+Blocks and queries meet in tiles: some megabytes of vectors and as many of
+queries, handled by one task. Each side is stored once and sent to as many
+tiles as the other side fills, so a tile's arithmetic outweighs what is sent to
+it by far, also where vectors are too spread out for any block to be ruled out.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.vectors import matrix, usable
 from reelstat.workspace import Workspace
 
-BLOCK_ROWS, GROUP_ROWS, FIRST_BLOCKS, BOUNDS_PER_ROW = 256, 256, 2, 1024
-_HITS = "query_id long, vec_id long, score long"
+BLOCK_ROWS = 256
+# Values of vectors, and of queries, that one tile holds; small tables are cut into LEAST_RANGES all the same.
+TILE_VALUES, LEAST_RANGES = 1 << 22, 64
 
 
-def _blocks(rows: DataFrame, size: int, width: int) -> DataFrame:
-    """Cut (id, values) into blocks of ``size``: ``block``, ``ids``, ``values`` and the extremes."""
+def _blocks(rows: DataFrame, width: int, kind: np.dtype) -> DataFrame:
+    """Cut (id, v) into blocks of ``BLOCK_ROWS``: ``ids`` and the values as bytes."""
 
     def run(batches):
-        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            whole = matrix(batch.column(1), width).astype(np.int64)
-            for start in range(0, len(whole), size):
-                part = whole[start:start + size]
+            for start in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(start, BLOCK_ROWS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), pa.array([batch.column(0)[start:start + size].to_pylist()]),
-                     pa.array([part.tobytes()]), pa.array([part.max(axis=0).tobytes()]),
-                     pa.array([part.min(axis=0).tobytes()])], ["block", "ids", "values", "high", "low"])
-                number += 1
+                    [pa.array([part.column(0).to_pylist()]), pa.array([matrix(part.column(1), width).astype(kind).tobytes()])],
+                    ["ids", "values"])
 
-    return rows.mapInArrow(run, "block long, ids array<long>, values binary, high binary, low binary")
+    return rows.mapInArrow(run, "ids array<long>, values binary")
 
 
 def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -50,8 +48,64 @@ def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b
 
 
-def _integers(data, width: int) -> np.ndarray:
-    return np.frombuffer(data.as_buffer(), np.int64).reshape(-1, width)
+class _Tile:
+    """The blocks of one range of vectors, searched by groups of queries."""
+
+    def __init__(self, width: int, kind: np.dtype, k: int):
+        self.width, self.kind, self.k = width, kind, k
+        self.ids, self.values, self.extremes = [], [], None
+
+    def read(self, values) -> np.ndarray:
+        return np.frombuffer(values.as_buffer(), self.kind).reshape(-1, self.width)
+
+    def add(self, ids, values) -> None:
+        self.ids.append(ids.values.to_numpy())
+        self.values.append(self.read(values))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
+        """The k best answers here of each query: (query_id, vec_id, score)."""
+        if self.extremes is None:
+            self.extremes = [np.array([f(v, axis=0) for v in self.values], np.int64) for f in (np.max, np.min)]
+        queries = queries.astype(np.int64)
+        high, low = self.extremes
+        bound = _product(np.maximum(queries, 0), high.T) + _product(np.minimum(queries, 0), low.T)
+        order = np.argsort(-bound, axis=1, kind="stable")
+        least = np.full(len(queries), np.iinfo(np.int64).min)
+        best = [np.zeros(0, np.int64)] * 3
+        # Blocks are taken by rounds, each twice as long as the one before, so that many queries share a block's product.
+        start, end = 0, 1
+        while start < len(self.ids):
+            need = np.zeros(bound.shape, bool)
+            np.put_along_axis(need, order[:, start:end], True, axis=1)
+            need &= bound >= least[:, None]
+            if not need.any():
+                break
+            found = [best]
+            for block in np.flatnonzero(need.any(axis=0)):
+                rows, ids = np.flatnonzero(need[:, block]), self.ids[block]
+                score = _product(queries[rows], self.values[block].astype(np.int64).T)
+                row, column = np.nonzero(score >= least[rows, None])
+                other = query_ids[rows[row]] != ids[column]
+                row, column = row[other], column[other]
+                found.append([rows[row], ids[column], score[row, column]])
+            best, least = self._best(found, least)
+            start, end = end, 2 * end + 1
+        row, ids, score = best
+        return pa.RecordBatch.from_arrays([pa.array(query_ids[row]), pa.array(ids), pa.array(score)],
+                                          ["query_id", "vec_id", "score"])
+
+    def _best(self, found: list, least: np.ndarray) -> tuple[list, np.ndarray]:
+        """The first k answers of each query, ties to the smaller id, and the k-th scores."""
+        row, ids, score = (np.concatenate(x) for x in zip(*found, strict=True))
+        # By inverted bits, not by the negative, which the smallest integer lacks.
+        order = np.lexsort((ids, ~score, row))
+        row, ids, score = row[order], ids[order], score[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row)
+        last = rank == self.k - 1
+        least = least.copy()
+        least[row[last]] = score[last]
+        keep = rank < self.k
+        return [row[keep], ids[keep], score[keep]], least
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id",
@@ -63,8 +117,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "ve
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties to the
     smaller id, and fewer than ``k`` rows if there are fewer. Vectors that are
     null, empty or hold null or non-finite values take no part, nor do rows
-    without an id; shorter vectors are filled up with zeros. Ids are expected
-    to be unique.
+    without an id; shorter vectors are filled up with zeros. Rows of ``vectors``
+    that repeat an id are answers of their own; of queries with the same id the
+    one with the smallest vector is asked.
     """
     space = Workspace(vectors.sparkSession, label="search")
 
@@ -72,87 +127,51 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "ve
         return rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where(
             usable(F.col("v")) & F.col(id_col).isNotNull())
 
-    vectors, queries = clean(vectors), clean(queries)
-    width = vectors.agg(F.max(F.size("v"))).union(queries.agg(F.max(F.size("v")))).agg(F.max("max(size(v))")).first()[0]
-    if width is None:
+    vectors, queries = clean(vectors), clean(queries).groupBy("id").agg(F.min("v").alias("v"))
+
+    def extent(rows: DataFrame) -> DataFrame:
+        return rows.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width"),
+                        F.max(F.greatest(F.array_max("v"), -F.array_min("v"))).alias("largest"))
+
+    (n, width, largest), (asked, query_width, query_largest) = extent(vectors).first(), extent(queries).first()
+    if not n or not asked:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    width, largest = max(width, query_width), max(largest, query_largest)
+    kind = next(np.dtype(t) for t in (np.int16, np.int32, np.int64) if largest <= np.iinfo(t).max or t is np.int64)
+
+    side = max(1, TILE_VALUES // (BLOCK_ROWS * width)) * BLOCK_ROWS
+    ranges = max(-(-n // side), min(LEAST_RANGES, -(-n // BLOCK_ROWS)))
+    shares = -(-asked // side)
+
+    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int, is_query: bool) -> DataFrame:
+        """Blocks with the tiles they go to: a part of their own side, and all parts of the other."""
+        part = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(parts)).cast("int")
+        return rows.select(F.lit(is_query).alias("is_query"), "ids", "values", part.alias(own)).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).select("range", "share", "is_query", "ids", "values")
+
     # Vectors that point the same way share blocks, which makes the extremes tighter.
     near = F.array_position("v", F.array_max("v"))
     blocks = space.write(_blocks(vectors.withColumn("near", near).repartitionByRange("near", "id")
-                                 .sortWithinPartitions("near", "id").select("id", "v"), BLOCK_ROWS, width), "blocks")
-    groups = space.write(_blocks(queries, GROUP_ROWS, width).select(
-        F.col("block").alias("group"), F.col("ids").alias("query_ids"), F.col("values").alias("query_values")), "queries")
-
-    # Bounds: every group meets the extremes of all blocks, many blocks to a row.
-    summary = blocks.select(F.struct("block", "high", "low").alias("s")).groupBy(
-        F.pmod(F.xxhash64("s.block"), F.lit(1 + blocks.count() // BOUNDS_PER_ROW)).alias("part")).agg(
-        F.collect_list("s").alias("blocks"))
-    parts = space.write(groups.select("group", "query_ids", "query_values").join(summary), "bounds")
-
-    def wanted(first: bool):
-        """Arrow function: which queries of a group need which blocks."""
-
-        def run(batches):
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    query = _integers(batch.column("query_values")[i], width)
-                    known = batch.column("blocks")[i].values
-                    high, low = (np.frombuffer(b"".join(known.field(c).to_pylist()), np.int64).reshape(-1, width)
-                                 for c in ("high", "low"))
-                    bound = _product(np.maximum(query, 0), high.T) + _product(np.minimum(query, 0), low.T)
-                    if first:
-                        best = np.argsort(-bound, axis=1, kind="stable")[:, :FIRST_BLOCKS]
-                        need = np.zeros(bound.shape, bool)
-                        np.put_along_axis(need, best, True, axis=1)
-                    else:
-                        least = np.array(batch.column("least")[i].as_py())
-                        need = bound >= least[:, None]
-                    columns = np.flatnonzero(need.any(axis=0))
-                    numbers = known.field("block").to_numpy()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(batch.column("group")[i].as_py(), len(columns)), pa.int64()),
-                         pa.array(numbers[columns]),
-                         pa.array([np.flatnonzero(need[:, c]).tolist() for c in columns], pa.list_(pa.int32()))],
-                        ["group", "block", "rows"])
-
-        return run
-
-    def scored(pairs: DataFrame, least: DataFrame) -> DataFrame:
-        def run(batches):
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    rows = np.array(batch.column("rows")[i].as_py(), int)
-                    query_ids = np.array(batch.column("query_ids")[i].as_py())[rows]
-                    ids = np.array(batch.column("ids")[i].as_py())
-                    floor = np.array(batch.column("least")[i].as_py())[rows]
-                    score = _product(_integers(batch.column("query_values")[i], width)[rows],
-                                     _integers(batch.column("values")[i], width).T)
-                    use = (score >= floor[:, None]) & (query_ids[:, None] != ids)
-                    # Answers in the order of score and id; only the first k of a block can be among the best.
-                    order = np.lexsort((np.broadcast_to(ids, score.shape), -score, ~use), axis=1)[:, :k]
-                    keep = np.take_along_axis(use, order, 1)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.broadcast_to(query_ids[:, None], order.shape)[keep]), pa.array(ids[order][keep]),
-                         pa.array(np.take_along_axis(score, order, 1)[keep])], ["query_id", "vec_id", "score"])
-
-        return (pairs.join(groups, "group").join(least, "group").join(blocks.select("block", "ids", "values"), "block")
-                .select("rows", "query_ids", "query_values", "least", "ids", "values").mapInArrow(run, _HITS))
-
-    def best(hits: DataFrame) -> DataFrame:
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
-    lowest = F.lit(-2**63)
-    nothing = groups.select("group", F.transform("query_ids", lambda _: lowest).alias("least"))
-    probes = parts.mapInArrow(wanted(True), "group long, block long, rows array<int>")
-    first = space.write(best(scored(probes, nothing)), "first-answers")
-
-    # The k-th score of each query so far, back in the order of its group.
-    kth = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("kth"))
-    least = (groups.select("group", F.posexplode("query_ids").alias("i", "id")).join(kth, "id", "left")
-             .groupBy("group").agg(F.sort_array(F.collect_list(F.struct("i", F.coalesce("kth", lowest).alias("kth"))))
-                                   .alias("all")).select("group", F.col("all.kth").alias("least")))
-    least = space.write(least, "least")
-    rest = parts.join(least, "group").mapInArrow(wanted(False), "group long, block long, rows array<int>")
-    return best(scored(rest, least)).select("query_id", "rank", "vec_id", "score")
+                                 .sortWithinPartitions("near", "id").select("id", "v"), width, kind), "blocks")
+    groups = space.write(_blocks(queries, width, kind), "queries")
+    tiles = dealt(blocks, "range", ranges, "share", shares, False).union(dealt(groups, "share", shares, "range", ranges, True))
 
+    def run(batches):
+        place, tile = None, None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                here = batch.column("range")[i].as_py(), batch.column("share")[i].as_py()
+                if here != place:
+                    place, tile = here, _Tile(width, kind, k)
+                ids, values = batch.column("ids")[i], batch.column("values")[i]
+                if not batch.column("is_query")[i].as_py():
+                    tile.add(ids, values)
+                elif tile.ids:
+                    yield tile.search(ids.values.to_numpy(), tile.read(values))
+
+    # A tile's blocks come ahead of its queries. The count is stated because tiles are small in bytes and long in work.
+    hits = (tiles.repartition(ranges * shares, "range", "share").sortWithinPartitions("range", "share", "is_query")
+            .mapInArrow(run, "query_id long, vec_id long, score long"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from reelstat.llm import topk_search
 from reelstat.llm.embedding_duplicates import near_duplicate_vectors
 from reelstat.llm.topk_search import search
 
@@ -51,6 +52,37 @@ def test_top_answers_equal_brute_force(spark, groups):
     assert [tuple(r) for r in got] == want
 
 
+def test_top_answers_over_many_tiles(spark, groups, monkeypatch):
+    """With tiles of one block on either side, and repeated ids on both."""
+    monkeypatch.setattr(topk_search, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(topk_search, "TILE_VALUES", 16 * 16)
+    # Sorted by length, so that long vectors fill blocks of their own and others can be ruled out.
+    whole = np.floor(groups[:400] * 100 * np.linspace(0.1, 5, 400)[:, None])
+    rows = table(spark, whole)
+    asked = rows.where("vec_id % 10 = 0")
+    again = spark.createDataFrame([(0, [1e6] * 16, 0)], SCHEMA)
+    got = search(rows.union(rows.where("vec_id = 798")), asked.union(again), k=3).orderBy("query_id", "rank").collect()
+    want = []
+    for q in range(0, len(whole), 5):
+        scores = [(-int(whole[q] @ whole[i]), i * 2) for i in [*range(len(whole)), 399] if i != q]
+        want += [(q * 2, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:3], 1)]
+    assert [tuple(r) for r in got] == want
+
+
+def test_blocks_below_the_kth_score_are_left_out(monkeypatch):
+    tile = topk_search._Tile(2, np.dtype(np.int64), 2)
+    for i, length in enumerate([1, 900, 30, 800]):
+        tile.ids.append(np.arange(3) + 10 * i)
+        tile.values.append(np.array([[length, 0], [length + 1, 0], [0, length]]))
+    scored = []
+    product = topk_search._product
+    monkeypatch.setattr(topk_search, "_product", lambda a, b: scored.append(b.shape) or product(a, b))
+    got = tile.search(np.array([99]), np.array([[5, 0]])).to_pydict()
+    assert (got["vec_id"], got["score"]) == ([11, 10], [4505, 4500])
+    # Two products for the bounds, one for the only block that was needed.
+    assert len(scored) == 3
+
+
 def test_small_and_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert search(none, none).count() == 0 and near_duplicate_vectors(none).count() == 0
