@@ -3,9 +3,11 @@
 A bounded sample of vectors serves as pivots. Every vector is described by its
 nearest pivots in order and posted in the list of each; two vectors are
 compared when they share enough of them, and linked when their cosine is high
-enough. Long lists are cut into blocks that are compared two at a time, so no
-task holds a whole list, and only counts and links to the smallest neighbour
-leave a task, never all pairs.
+enough. The number of pivots grows with the table, so that lists stay short,
+and with it the number of pivots that describe a vector, so that as few links
+are missed. A list that is long all the same is cut into blocks that are
+compared two at a time, so no task holds a whole list, and only counts and
+links to the smallest neighbour leave a task, never all pairs.
 """
 
 from __future__ import annotations
@@ -21,26 +23,49 @@ from reelstat.llm.components import connected_components
 from reelstat.llm.vectors import matrix, usable
 from reelstat.workspace import Workspace
 
-NEAREST, SHARED, BLOCK_ROWS = 8, 2, 512
+SHARED, BLOCK_ROWS, TILE_ROWS = 2, 2048, 512
+# Pivots are sent to all workers: at most this many, and at most 64 MB of them.
+MOST_PIVOTS, PIVOT_VALUES = 1 << 17, 1 << 24
+# Similarities to pivots that are held at a time.
+HELD_VALUES = 1 << 22
 
 
-def pivot_count(vectors: int) -> int:
-    """Pivots for a table of this size: lists then grow with its square root."""
-    return min(1 << 15, max(32, 1 << math.ceil(math.log2(4 * math.sqrt(max(vectors, 1))))))
+def pivot_count(vectors: int, width: int) -> int:
+    """Pivots for a table of this size, a power of two.
+
+    Small tables get four times the square root of their size, large ones a
+    hundredth of it, which holds lists at about a thousand vectors until the
+    number of pivots is at its limit.
+    """
+    wanted = max(32, 4 * math.sqrt(vectors), vectors / 100)
+    most = min(MOST_PIVOTS, PIVOT_VALUES // width)
+    return min(1 << math.ceil(math.log2(wanted)), 1 << int(math.log2(max(most, 32))))
+
+
+def nearest_count(pivots: int) -> int:
+    """How many pivots describe a vector, so that two vectors at a cosine of 0.9 share two of them.
+
+    Of such pairs in random directions of 64 dimensions, 1 to 2 % share fewer,
+    at 1,024 pivots as at 131,072.
+    """
+    return min(pivots, max(8, math.ceil(math.log2(pivots)) - 2))
 
 
 def _describe(pivots: np.ndarray, nearest: int):
     """Arrow function: add the nearest pivots, nearest first, to (node, weight, v)."""
+    step = min(2048, max(1, HELD_VALUES // len(pivots)))
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 2048):
-                part = batch.slice(start, 2048)
-                unit = _unit(matrix(part.column("v"), pivots.shape[1]))
-                order = np.argsort(-(unit @ pivots.T), axis=1, kind="stable")[:, :nearest].astype(np.int32)
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                far = -(_unit(matrix(part.column("v"), pivots.shape[1])).astype(np.float32) @ pivots.T)
+                first = np.argpartition(far, nearest - 1, axis=1)[:, :nearest]
+                order = np.argsort(np.take_along_axis(far, first, 1), axis=1, kind="stable")
+                near = np.take_along_axis(first, order, 1).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.ListArray.from_arrays(
-                        np.arange(len(order) + 1, dtype=np.int32) * order.shape[1], order.ravel())],
+                        np.arange(len(near) + 1, dtype=np.int32) * nearest, near.ravel())],
                     [*part.schema.names, "pivots"])
 
     return run
@@ -50,15 +75,21 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
 
 
-def _shared(a: np.ndarray, b: np.ndarray, here: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many pivots each pair shares, and whether ``here`` is the smallest of them."""
-    count, smallest = np.zeros((len(a), len(b)), np.int8), np.ones((len(a), len(b)), bool)
-    for i in range(a.shape[1]):
-        for j in range(b.shape[1]):
-            same = a[:, i, None] == b[None, :, j]
-            count += same
-            smallest &= ~(same & (a[:, i] < here)[:, None])
-    return count, smallest
+def _shared(a: np.ndarray, b: np.ndarray, here: int) -> np.ndarray:
+    """How many pivots each pair shares; 0 if one of them is before ``here``, whose list has the pair too."""
+    known = np.intersect1d(a, b)
+
+    def marks(pivots):
+        at = np.minimum(np.searchsorted(known, pivots), len(known) - 1)
+        row, column = np.nonzero(known[at] == pivots)
+        out = np.zeros((len(pivots), len(known)), np.float32)
+        out[row, at[row, column]] = 1
+        return out
+
+    # Pivots before ``here`` count more than all others together.
+    other = a.shape[1] + 1
+    count = (marks(a) * np.where(known < here, other, 1).astype(np.float32)) @ marks(b).T
+    return np.where(count < other, count, 0)
 
 
 def _compare(width: int, shared: int, cosine: float):
@@ -71,15 +102,20 @@ def _compare(width: int, shared: int, cosine: float):
     def one(rows: pa.Table):
         pivot, low, high = (rows.column(c)[0].as_py() for c in ("pivot", "low", "high"))
         block = rows.column("block").to_numpy()
-        v = matrix(rows.column("v").combine_chunks(), width)
-        v = v / np.sqrt(np.einsum("ij,ij->i", v, v))[:, None]
+        v = _unit(matrix(rows.column("v").combine_chunks(), width))
         near = matrix(rows.column("pivots").combine_chunks()).astype(np.int32)
         node, weight = rows.column("node").to_numpy(), rows.column("weight").to_numpy()
-        left, right = (np.flatnonzero(block == x) for x in (low, high))
-        count, owned = _shared(near[left], near[right], pivot)
-        a, b = np.nonzero((count >= shared) & owned)
+        left, right = ([x[i:i + TILE_ROWS] for i in range(0, len(x), TILE_ROWS)]
+                       for x in (np.flatnonzero(block == low), np.flatnonzero(block == high)))
+        for i, some in enumerate(left):
+            for others in right[i:] if low == high else right:
+                yield tile(v, near, node, weight, some, others, pivot)
+
+    def tile(v, near, node, weight, left, right, pivot):
+        # Only pairs that share enough pivots are candidates; the product spares most of them the exact check.
+        a, b = np.nonzero((_shared(near[left], near[right], pivot) >= shared) & (v[left] @ v[right].T >= cosine - 1e-9))
         a, b = left[a], right[b]
-        if low == high:
+        if left[0] == right[0]:
             a, b = a[a < b], b[a < b]
         linked = np.concatenate([np.einsum("ij,ij->i", v[a[i:i + 65536]], v[b[i:i + 65536]]) >= cosine
                                  for i in range(0, len(a), 65536)] or [np.zeros(0, bool)])
@@ -105,16 +141,16 @@ def _compare(width: int, shared: int, cosine: float):
             key = np.stack([table.column(c).to_numpy() for c in ("pivot", "low", "high")])
             cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1).tolist()]
             for start, end in zip(cuts, cuts[1:], strict=False):
-                yield one(table.slice(start, end - start))
+                yield from one(table.slice(start, end - start))
             held = table.slice(cuts[-1])
         if held is not None and held.num_rows:
-            yield one(held)
+            yield from one(held)
 
     return run
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id",
-                           vector_col: str = "embedding", nearest: int = NEAREST, shared: int = SHARED,
+                           vector_col: str = "embedding", nearest: int | None = None, shared: int = SHARED,
                            seed: int = 1) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine``, in double precision.
 
@@ -122,7 +158,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str
     directly), ``component_id`` (the smallest id reachable over links, itself
     included) and ``kept`` (true for that smallest one). Every link returned
     is real; pairs that share fewer than ``shared`` of their ``nearest``
-    pivots are missed. Equal vectors are compared once and counted as often as
+    pivots (by default as many as ``nearest_count`` says) are missed. Equal vectors are compared once and counted as often as
     they occur. Vectors that are null, empty, zero or hold null or non-finite
     components link with nothing, nor do rows without an id (kept, with a null
     component); shorter vectors are filled up with zeros. Rows that repeat an
@@ -142,10 +178,14 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str
         return alone
     width = nodes.agg(F.max(F.size("v"))).first()[0]
 
-    # Pivots: the vectors first in a random order, as many as the table's size asks for (at most 32,768).
-    sample = nodes.orderBy(F.xxhash64(F.lit(seed), "a")).limit(pivot_count(size)).select("v").toArrow()
-    pivots = spark.sparkContext.broadcast(_unit(matrix(sample.column("v").combine_chunks(), width)))
-    nearest = min(nearest, pivots.value.shape[0])
+    # Pivots: the vectors first in a random order, taken from a share of the table that holds enough of them.
+    wanted = pivot_count(size, width)
+    place = F.xxhash64(F.lit(seed), "a")
+    share = min(1.0, 2 * wanted / size)
+    sample = (nodes.where(place <= F.lit(int(2**64 * share) - 2**63 - 1)).orderBy(place).limit(wanted)
+              .select("v").toArrow())
+    pivots = spark.sparkContext.broadcast(_unit(matrix(sample.column("v").combine_chunks(), width)).astype(np.float32))
+    nearest = min(nearest or nearest_count(len(pivots.value)), len(pivots.value))
     shared = min(shared, nearest)
 
     def describe(batches):
