@@ -11,6 +11,7 @@ all lines, and only the few that pass are looked up in the exact counts.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,11 @@ from pyspark.sql import types as T
 from reelstat.llm.text import text_slices
 from reelstat.workspace import Workspace
 
+# Fewest filters and fewest tasks for the lines of each; both grow with the lines that the index has counted.
 SHARDS, SALTS = 64, 16
+LINES_PER_SHARD, LINES_PER_TASK = 1 << 20, 1 << 20
+# Lines with at least one in so many of all counted ones are dealt over PARTS tasks where tables are joined by line.
+FREQUENT, PARTS = 2000, 32
 _BUCKETS, _SLOTS, _KICKS = 1 << 12, 4, 200
 
 
@@ -99,6 +104,10 @@ class CuckooFilter:
                     break
 
 
+def _power_of_two(at_least: float) -> int:
+    return 1 << max(0, math.ceil(math.log2(max(at_least, 1))))
+
+
 def _distinct_lines(min_chars: int):
     """Arrow function: (id, text) to one row per document and distinct line."""
 
@@ -145,6 +154,8 @@ class LineIndex:
         self.min_docs, self.min_chars = min_docs, max(min_chars, 1)
         self.counts = spark.createDataFrame([], "a long, b long, n long")
         self.filters = spark.createDataFrame([], "shard int, filter binary")
+        self.frequent = spark.createDataFrame([], "a long, b long, often boolean")
+        self.shards, self.salts = SHARDS, SALTS
 
     def _lines(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
@@ -170,8 +181,20 @@ class LineIndex:
         def common(count: str):
             return F.col(count) >= self.min_docs
 
-        crossed = merged.where(common("before") != common("n")).select(
-            F.pmod("a", F.lit(SHARDS)).cast("int").alias("shard"), F.lit(0).alias("salt"),
+        n_common, total, most = merged.agg(F.count_if(common("n")), F.coalesce(F.sum("n"), F.lit(0)),
+                                           F.coalesce(F.max("n"), F.lit(0))).first()
+        self.frequent = self.space.write(
+            self.counts.where(common("n") & (F.col("n") * FREQUENT >= total)).select("a", "b", F.lit(True).alias("often")),
+            "frequent")
+        # A shard's tasks have its share of all lines, and a line that most documents have.
+        shards = max(self.shards, _power_of_two(n_common / LINES_PER_SHARD))
+        self.salts = max(SALTS, _power_of_two((total / shards + most) / LINES_PER_TASK))
+        before = common("before")
+        if shards != self.shards:
+            # Filters are made anew, from all lines that are common now.
+            self.shards, self.filters, before = shards, self.filters.limit(0), F.lit(False)
+        crossed = merged.where(before != common("n")).select(
+            F.pmod("a", F.lit(self.shards)).cast("int").alias("shard"), F.lit(0).alias("salt"),
             F.when(common("n"), 1).otherwise(2).alias("kind"), F.lit(None).cast("binary").alias("filter"), "a", "b")
         held = self.filters.select("shard", F.lit(0).alias("salt"), F.lit(0).alias("kind"), "filter",
                                    F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
@@ -204,12 +227,12 @@ class LineIndex:
 
     def common_lines(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """The common lines of each document: (id, a, b), where a and b are a digest's halves."""
-        salt = F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")
+        salt = F.pmod(F.xxhash64("id"), F.lit(self.salts)).cast("int")
         lines = self._lines(docs, id_col, text_col).select(
-            F.pmod("a", F.lit(SHARDS)).cast("int").alias("shard"), salt.alias("salt"), F.lit(1).alias("kind"),
+            F.pmod("a", F.lit(self.shards)).cast("int").alias("shard"), salt.alias("salt"), F.lit(1).alias("kind"),
             F.lit(None).cast("binary").alias("filter"), "id", "a", "b")
         filters = self.filters.select(
-            "shard", F.explode(F.array(*[F.lit(i) for i in range(SALTS)])).alias("salt"), F.lit(0).alias("kind"),
+            "shard", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))).alias("salt"), F.lit(0).alias("kind"),
             "filter", *[F.lit(None).cast("long").alias(c) for c in ("id", "a", "b")])
 
         columns = lines.columns
@@ -228,8 +251,19 @@ class LineIndex:
         # Each filter goes ahead of the lines of its shard; salts spread a line that many documents have.
         maybe = (filters.union(lines).repartition("shard", "salt").sortWithinPartitions("shard", "salt", "kind")
                  .mapInArrow(probe, "id long, a long, b long"))
-        return maybe.join(self.counts.where(F.col("n") >= self.min_docs).select("a", "b"), ["a", "b"]).select(
-            "id", "a", "b")
+        return self._meet(maybe, self.counts.where(F.col("n") >= self.min_docs).select("a", "b")).select("id", "a", "b")
+
+    def _meet(self, lines: DataFrame, table: DataFrame) -> DataFrame:
+        """Join documents' lines (id, a, b) with a table that has each line once; no frequent line lands in one task.
+
+        At most ``FREQUENT`` lines are frequent, so these are few enough to be broadcast.
+        """
+        frequent = F.broadcast(self.frequent)
+        part = F.when(F.col("often"), F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int")).otherwise(0)
+        parts = F.when(F.col("often"), F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+        lines = lines.join(frequent, ["a", "b"], "left").withColumn("part", part).drop("often")
+        table = table.join(frequent, ["a", "b"], "left").withColumn("part", F.explode(parts)).drop("often")
+        return lines.join(table, ["a", "b", "part"]).drop("part")
 
     def remove_common(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       keep_first: bool = False) -> DataFrame:
@@ -245,7 +279,7 @@ class LineIndex:
         if keep_first:
             found = self.space.write(found, "common")
             firsts = found.groupBy("a", "b").agg(F.min("id").alias("first"))
-            found = found.join(firsts, ["a", "b"]).where("id <> first")
+            found = self._meet(found, firsts).where("id <> first")
         found = found.groupBy("id").agg(F.collect_set(F.struct("a", "b")).alias("_common")).withColumnRenamed("id", "_id")
         docs = docs.drop("n_lines", "n_dropped")
         joined = docs.join(found, F.col(id_col).cast("long") == F.col("_id"), "left").drop("_id")

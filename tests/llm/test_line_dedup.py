@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from reelstat.llm import line_dedup
 from reelstat.llm.line_dedup import CuckooFilter, LineIndex
 
 
@@ -50,6 +51,24 @@ def test_deletion_is_reversible(spark, documents):
     assert index.counts.count() == 0 and sum(d for _, _, d in cleaned(index, documents).values()) == 0
 
 
+def test_filters_are_made_anew_as_lines_grow(spark, documents, monkeypatch):
+    """With a shard for every two common lines, and few lines to a task."""
+    monkeypatch.setattr(line_dedup, "SHARDS", 1)
+    monkeypatch.setattr(line_dedup, "LINES_PER_SHARD", 2)
+    monkeypatch.setattr(line_dedup, "LINES_PER_TASK", 5)
+    monkeypatch.setattr(line_dedup, "FREQUENT", 50)
+    rows = [(r["doc_id"], r["text"]) for r in documents.collect()]
+    index = LineIndex(spark, 3)
+    index.insert(documents.where("doc_id % 6 = 0"))
+    first = index.shards
+    assert cleaned(index, documents) == brute_force(rows, 3, [r for r in rows if r[0] % 6 == 0])
+    index.insert(documents.where("doc_id % 6 <> 0"))
+    assert index.shards > first >= 1 and index.salts > 16 and 0 < index.frequent.count() <= 50
+    assert cleaned(index, documents) == brute_force(rows, 3)
+    index.delete(documents.where("doc_id % 6 <> 0"))
+    assert cleaned(index, documents) == brute_force(rows, 3, [r for r in rows if r[0] % 6 == 0])
+
+
 def test_first_copy_stays(spark):
     docs = spark.createDataFrame([(i, f"Same\nown {i}", 0) for i in (5, 3, 9)], "doc_id long, text string, n_lines int")
     index = LineIndex(spark, 2)
