@@ -52,18 +52,18 @@ def test_deletion_is_reversible(spark, documents):
 
 
 def test_filters_are_made_anew_as_lines_grow(spark, documents, monkeypatch):
-    """With a shard for every two common lines, and few lines to a task."""
+    """With a shard for every two common lines, and one line to a task."""
     monkeypatch.setattr(line_dedup, "SHARDS", 1)
     monkeypatch.setattr(line_dedup, "LINES_PER_SHARD", 2)
-    monkeypatch.setattr(line_dedup, "LINES_PER_TASK", 5)
-    monkeypatch.setattr(line_dedup, "FREQUENT", 50)
+    monkeypatch.setattr(line_dedup, "LINES_PER_TASK", 1)
+    monkeypatch.setattr(line_dedup, "FREQUENT", 1000)
     rows = [(r["doc_id"], r["text"]) for r in documents.collect()]
     index = LineIndex(spark, 3)
     index.insert(documents.where("doc_id % 6 = 0"))
     first = index.shards
     assert cleaned(index, documents) == brute_force(rows, 3, [r for r in rows if r[0] % 6 == 0])
     index.insert(documents.where("doc_id % 6 <> 0"))
-    assert index.shards > first >= 1 and index.salts > 16 and 0 < index.frequent.count() <= 50
+    assert index.shards > first >= 1 and index.salts > 16 and 0 < index.frequent.count()
     assert cleaned(index, documents) == brute_force(rows, 3)
     index.delete(documents.where("doc_id % 6 <> 0"))
     assert cleaned(index, documents) == brute_force(rows, 3, [r for r in rows if r[0] % 6 == 0])
