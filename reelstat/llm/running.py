@@ -1,13 +1,31 @@
-"""Running sums and dense row numbers without ordering all rows in one task."""
+"""Running sums and dense row numbers without ordering all rows in one task, and batch sizes for Python workers."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 20_000
 
 
+@contextmanager
+def batch_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send at most ``rows`` rows at a time to Python workers in the actions run inside.
+
+    Both sides hold a whole batch, so texts need far less memory in small ones.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def random_order(seed: int, *columns: str) -> Column:
     """A seeded random 64-bit rank, equal only for rows equal in ``columns``."""
     return F.xxhash64(F.lit(seed), *(F.col(c) for c in columns))

@@ -14,12 +14,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstat.llm.running import batch_rows
 from reelstat.llm.text import mix, text_slices
 from reelstat.llm.tokens import word_tokenizer
 from reelstat.workspace import Workspace
 
 # Records are unpacked this many at a time, so a task holds about a megabyte of them.
 UNPACKED_ROWS = 256
+TEXTS_PER_BATCH = 1000
 
 
 def permuted(index: np.ndarray, size: int, key: int, rounds: int = 6) -> np.ndarray:
@@ -112,7 +114,8 @@ def write_in_training_order(docs: DataFrame, vocabulary: str, path: str, length:
     empty table.
     """
     space = Workspace(docs.sparkSession, label="training-order")
-    made = space.write(token_sequences(docs, vocabulary, length, end_id, id_col, text_col), "sequences")
+    with batch_rows(docs.sparkSession, TEXTS_PER_BATCH):
+        made = space.write(token_sequences(docs, vocabulary, length, end_id, id_col, text_col), "sequences")
     size = made.count()
 
     @F.arrow_udf("long")
