@@ -17,6 +17,10 @@ holding each stratum's cut, buckets that are still large are refined by the
 next prefix characters, and only the final small bucket is ranked. The cut
 becomes a lexicographic bound on (hash, keys), so labelling is a plain
 projection with no join.
+
+A table that is split stores only the head of each hash, 4 bytes instead of
+32. The whole hash is worked out again just for rows whose head equals that of
+a cut.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from pyspark.sql import functions as F
 QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 PREFIX_STEP = 3            # hex characters added per refinement (4096 buckets)
 MAX_BOUNDARY_ROWS = 1_000_000
+HEAD_DIGITS, HEAD_SHIFT = 8, 1 << 31
 
 
 @dataclass(frozen=True)
@@ -70,28 +75,53 @@ def hash_column(salt: str, keys: list[str]) -> Column:
     return F.md5(F.concat_ws(":", *parts))
 
 
-def _bound_le(hash_col: Column, keys: list[str], bound: tuple) -> Column:
-    """(hash, keys...) <= bound, lexicographically."""
-    cols = [hash_col] + [F.col(k) for k in keys]
-    expr = cols[-1] <= F.lit(bound[-1])
-    for c, v in zip(reversed(cols[:-1]), reversed(bound[:-1])):
-        expr = (c < F.lit(v)) | ((c == F.lit(v)) & expr)
-    return expr
+def hash_head(hashed: Column) -> Column:
+    """The first 8 hex digits of a hash as an int, in the same order."""
+    return (F.conv(F.substring(hashed, 1, HEAD_DIGITS), 16, 10).cast("long") - HEAD_SHIFT).cast("int")
+
+
+def _head(digits: str, fill: str) -> int:
+    return int(digits[:HEAD_DIGITS].ljust(HEAD_DIGITS, fill), 16) - HEAD_SHIFT
+
+
+def _starts_with(prefix: str) -> Column:
+    inside = F.col("_head").between(_head(prefix, "0"), _head(prefix, "f"))
+    if len(prefix) <= HEAD_DIGITS:
+        return inside
+    return F.when(inside, F.col("_hash").startswith(prefix)).otherwise(False)
+
+
+def _held(hash_col: Column, keys: list[str], cuts: list[HoldoutCut]) -> Column:
+    """Whether (hash, keys...) is at most the bound of the row's stratum.
+
+    One look-up serves all strata, which keeps the expression small enough for
+    the JVM to compile.
+    """
+    bounds = {cut.stratum: cut.bound for cut in cuts if cut.bound is not None}
+    if not bounds:
+        return F.lit(False)
+    of_stratum = [bounds.get(s) for s in range(max(bounds) + 1)]
+    own = F.col("_stratum")
+    head = F.get(F.array(*[F.lit(b and _head(b[0], "0")).cast("int") for b in of_stratum]), own)
+    whole = F.get(F.array(*[F.struct(*[F.lit(v).alias(f"_{i}") for i, v in enumerate(b or next(iter(bounds.values())))])
+                            for b in of_stratum]), own)
+    row = F.struct(*[c.alias(f"_{i}") for i, c in enumerate([hash_col, *map(F.col, keys)])])
+    return F.when(head.isNull(), False).when(F.col("_head") != head, F.col("_head") < head).otherwise(row <= whole)
 
 
 def find_cuts(hashed: DataFrame, keys: list[str], p,
               max_boundary_rows: int = MAX_BOUNDARY_ROWS) -> list[HoldoutCut]:
     """Locate each stratum's quota cut in (hash, keys) order.
 
-    ``hashed`` has columns ``_stratum`` and ``_hash``. Only histograms of at
+    ``hashed`` has columns ``_stratum``, ``_hash`` and its ``_head``. Only histograms of at
     most 4 x 4096 rows and one bound row per stratum reach the driver.
     """
     prefix_len = PREFIX_STEP
-    hist = (hashed.groupBy("_stratum", F.substring("_hash", 1, prefix_len).alias("_prefix"))
-            .count().collect())
+    first = F.shiftright(F.col("_head").cast("long") + HEAD_SHIFT, 4 * (HEAD_DIGITS - prefix_len))
+    hist = hashed.groupBy("_stratum", first.alias("_prefix")).count().collect()
     by_stratum: dict = {}
     for r in hist:
-        by_stratum.setdefault(r["_stratum"], []).append((r["_prefix"], r["count"]))
+        by_stratum.setdefault(r["_stratum"], []).append((f"{r['_prefix']:0{prefix_len}x}", r["count"]))
 
     cuts: list[HoldoutCut] = []
     pending = {}          # stratum -> (prefix, rank within prefix bucket, bucket size)
@@ -110,7 +140,7 @@ def find_cuts(hashed: DataFrame, keys: list[str], p,
         new_len = len(next(iter(big.values()))[0]) + PREFIX_STEP
         cond = F.lit(False)
         for s, (prefix, _, _) in big.items():
-            cond = cond | ((F.col("_stratum") == F.lit(s)) & F.col("_hash").startswith(prefix))
+            cond = cond | ((F.col("_stratum") == F.lit(s)) & _starts_with(prefix))
         sub = (hashed.where(cond)
                .groupBy("_stratum", F.substring("_hash", 1, new_len).alias("_prefix"))
                .count().collect())
@@ -124,7 +154,7 @@ def find_cuts(hashed: DataFrame, keys: list[str], p,
         cond = F.lit(False)
         ranks = {}
         for s, (prefix, rank, _) in state.items():
-            cond = cond | ((F.col("_stratum") == F.lit(s)) & F.col("_hash").startswith(prefix))
+            cond = cond | ((F.col("_stratum") == F.lit(s)) & _starts_with(prefix))
             ranks[s] = rank
         rank_map = F.create_map(*[x for s, r in ranks.items() for x in (F.lit(s), F.lit(r))])
         order = Window.partitionBy("_stratum").orderBy("_hash", *keys)
@@ -150,42 +180,27 @@ def _locate(buckets: list[tuple[str, int]], rank: int) -> tuple[str, int, int]:
 
 
 def holdout_flag(df: DataFrame, label: str, keys: list[str], salt: str, p,
-                 flag: str, max_boundary_rows: int = MAX_BOUNDARY_ROWS,
-                 workspace=None, hash_col: str | None = None) -> DataFrame:
+                 flag: str, max_boundary_rows: int = MAX_BOUNDARY_ROWS, head_col: str | None = None) -> DataFrame:
     """Add boolean ``flag``: the row is held out before coverage repair.
 
-    The row hash should be stored, not recomputed: Catalyst inlines md5 into
-    every pushed-down filter of every branch that reads the rows. Pass
-    ``hash_col`` when ``df`` already carries ``hash_column(salt, keys)``
-    (written with it), or a ``workspace`` to write the rows with their hash
-    first.
+    Several passes read the hash. Pass ``head_col`` when ``df`` carries
+    ``hash_head(hash_column(salt, keys))``, written with it; that column is dropped.
     """
-    breaks = quantile_breaks(df, label)
-    if hash_col is not None:
-        hashed = df.withColumnRenamed(hash_col, "_hash")
-    else:
-        hashed = df.withColumn("_hash", hash_column(salt, keys))
-        if workspace is not None:
-            hashed = workspace.write(hashed, f"hashed-{salt.replace(':', '-')}")
-    hashed = hashed.withColumn("_stratum", stratum_column(label, breaks))
-    cuts = find_cuts(hashed, keys, p, max_boundary_rows)
-    held = F.lit(False)
-    for cut in cuts:
-        if cut.bound is None:
-            continue
-        held = held | ((F.col("_stratum") == F.lit(cut.stratum))
-                       & _bound_le(F.col("_hash"), keys, cut.bound))
-    return hashed.withColumn(flag, held).drop("_stratum", "_hash")
+    whole = hash_column(salt, keys)
+    rows = df.withColumn("_stratum", stratum_column(label, quantile_breaks(df, label)))
+    rows = rows.withColumnRenamed(head_col, "_head") if head_col else rows.withColumn("_head", hash_head(whole))
+    cuts = find_cuts(rows.withColumn("_hash", whole), keys, p, max_boundary_rows)
+    return rows.withColumn(flag, _held(whole, keys, cuts)).drop("_stratum", "_head")
 
 
-def repair_coverage(df: DataFrame, flag: str, reason: str,
-                    user: str = "user_id", item: str = "item_id") -> DataFrame:
-    """Move back held-out rows whose user or item is unknown to the remainder.
+def check_coverage(df: DataFrame, flag: str, reason: str,
+                   user: str = "user_id", item: str = "item_id") -> tuple[DataFrame, DataFrame]:
+    """(rows not held out, held-out rows), both with ``reason``.
 
-    Adds ``reason``: null for rows that stay where they are, else 'user',
-    'item' or 'both'. The remainder's distinct users and items are
-    aggregates; adaptive execution broadcasts the small item list and splits
-    skewed user partitions.
+    The reason is null for rows that stay where they are. Held-out rows whose
+    user or item is unknown to the remainder have 'user', 'item' or 'both'.
+    The remainder's distinct users and items are aggregates; adaptive
+    execution broadcasts the small item list and splits skewed user partitions.
     """
     remainder = df.where(~F.col(flag))
     held = df.where(F.col(flag))
@@ -197,5 +212,11 @@ def repair_coverage(df: DataFrame, flag: str, reason: str,
                            .when(F.col("_user_known").isNull(), "user")
                            .when(F.col("_item_known").isNull(), "item"))
                .drop("_user_known", "_item_known"))
-    return remainder.withColumn(reason, F.lit(None).cast("string")) \
-                    .unionByName(checked.select(*remainder.columns, reason))
+    return remainder.withColumn(reason, F.lit(None).cast("string")), checked.select(*remainder.columns, reason)
+
+
+def repair_coverage(df: DataFrame, flag: str, reason: str,
+                    user: str = "user_id", item: str = "item_id") -> DataFrame:
+    """All rows with the ``reason`` of ``check_coverage``: those that have one are moved back."""
+    remainder, checked = check_coverage(df, flag, reason, user, item)
+    return remainder.unionByName(checked)

@@ -38,7 +38,7 @@ def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development rows with release year, times, week, age and item popularity."""
-    return _dev(spark, data_dir)
+    return prepare(spark, data_dir).dev_features
 
 
 def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, row count, nulls, minimum and maximum of each feature column."""
-    return stats.profile(_dev(spark, data_dir))
+    return stats.profile(prepare(spark, data_dir).dev_features)
 
 
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,22 +88,17 @@ def approx_distinct_entities(spark: SparkSession, data_dir: str, rsd: float = 0.
         F.approx_count_distinct("item_id", rsd).cast("long").alias("n_items"))
 
 
-def _per_item(dev: DataFrame) -> DataFrame:
-    """Title, rating count, mean rating and mean release year of each item.
-
-    A text maximum makes Spark sort its input. Grouping by title first leaves
-    only about one row per item to sort instead of every rating.
-    """
-    per_title = dev.groupBy("item_id", "title").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("_ratings"), F.sum("release_year").alias("_years"))
-    return per_title.groupBy("item_id").agg(
-        F.max("title").alias("title"), F.sum("n").alias("n"),
-        (F.sum("_ratings") / F.sum("n")).alias("mean_rating"), (F.sum("_years") / F.sum("n")).alias("mean_year"))
+def _items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title, rating count, mean rating and release year of each item; titles join one row per item, not every rating."""
+    titles = prepare(spark, data_dir).items.select("item_id", "title", F.col("release_year").cast("double").alias("mean_year"))
+    return _once(spark, data_dir, "items-summed", lambda dev: dev.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")).join(titles, "item_id", "left").select(
+        "item_id", "title", "n", "mean_rating", "mean_year"))
 
 
 def item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating count and mean rating per item (title null for unknown items)."""
-    return _once(spark, data_dir, "items-summed", _per_item).drop("mean_year")
+    return _items(spark, data_dir).drop("mean_year")
 
 
 def most_rated_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -201,7 +196,7 @@ def release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest release year among rated items."""
-    return _dev(spark, data_dir).agg(F.min("release_year").alias("min_year"),
+    return prepare(spark, data_dir).dev_features.agg(F.min("release_year").alias("min_year"),
                                      F.max("release_year").alias("max_year"))
 
 
@@ -213,19 +208,19 @@ def _items_with_year(dev: DataFrame) -> DataFrame:
 
 def release_year_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of per-item rating counts for each release year."""
-    return stats.box_stats(_items_with_year(_dev(spark, data_dir)), "x", "release_year")
+    return stats.box_stats(_items_with_year(prepare(spark, data_dir).dev_features), "x", "release_year")
 
 
 def peak_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release year(s) whose items have the highest median rating count."""
-    per_year = (_items_with_year(_dev(spark, data_dir))
+    per_year = (_items_with_year(prepare(spark, data_dir).dev_features)
                 .groupBy("release_year").agg(F.median("x").cast("double").alias("median_n")))
     return top_with_ties(per_year, "median_n", 1, largest=True).select("release_year", "median_n")
 
 
 def rate_table(spark: SparkSession, data_dir: str, since: int) -> DataFrame:
     """Ratings per year, with count and mean rating, of each item released from ``since`` on."""
-    items = _once(spark, data_dir, "items-summed", _per_item).where(F.col("mean_year") >= F.lit(since))
+    items = _items(spark, data_dir).where(F.col("mean_year") >= F.lit(since))
     per_item = items.select(
         "item_id", "n", (F.lit(float(AGE_REFERENCE_YEAR)) - F.col("mean_year")).alias("years"),
         "title", "mean_rating")
@@ -262,12 +257,12 @@ def top_n_per_group(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
     """First rows of the feature table in (user, item) order."""
-    return _dev(spark, data_dir).orderBy("user_id", "item_id").limit(n)
+    return prepare(spark, data_dir).dev_features.orderBy("user_id", "item_id").limit(n)
 
 
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating count, release year, age and ratings per year of each rated item."""
-    return popularity_of(_dev(spark, data_dir))
+    return popularity_of(prepare(spark, data_dir).dev_features)
 
 
 def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from reelstat.operators import stats
 from reelstat.operators.effects import (MOMENTS, AdditiveEffects, EffectsModel, Stage, fit_grid, lookup, moments,
                                        score_single_effects, score_stacked_effects)
 from reelstat.operators.tastes import add_taste, learn_tastes
-from reelstat.plans.prepare import prepare
+from reelstat.plans.prepare import ROW_COLUMNS, prepare
 from reelstat.workspace import Workspace, session_memo
 
 ERROR_SCHEMA = "method string, rmse double, n_rows bigint, n_unseen bigint"
@@ -67,7 +67,8 @@ def fitted(spark: SparkSession, data_dir: str, stages: list[Stage]) -> EffectsMo
     prep = prepare(spark, data_dir)
     key = ("model", id(prep)) + tuple((s.key, s.penalty) for s in stages)
     joint = 2 if [s.key for s in stages] == FOUR_KEYS else 0    # combinations of genres and weeks are few
-    return session_memo(spark, key, lambda: AdditiveEffects(stages, joint=joint).fit(prep.train, prep.workspace))
+    train = prep.train if {s.key for s in stages} <= set(ROW_COLUMNS) else prep.with_items(prep.train)
+    return session_memo(spark, key, lambda: AdditiveEffects(stages, joint=joint).fit(train, prep.workspace))
 
 
 def _errors(spark, rows) -> DataFrame:

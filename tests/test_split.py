@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.split import exact_quota, holdout_flag, quantile_breaks, repair_coverage, \
     hash_column, stratum_column
+from reelstat.plans.prepare import load_ratings, prepare
 
 
 def _ratings(spark, n=3000, seed=7):
@@ -69,3 +70,12 @@ def test_coverage_repair_cases(spark):
     assert moved == [(1, 30, "item"), (1, 30, "item"), (3, 10, "user"), (3, 20, "user")]
     stays = sorted((r.user_id, r.item_id) for r in out if r.held and r.reason is None)
     assert stays == [(1, 20), (2, 10)]
+
+
+def test_little_is_stored_per_rating(spark, sf0001):
+    prep = prepare(spark, sf0001)
+    stored = load_ratings(spark, sf0001)
+    texts = {name for df in (stored, prep.features) for name, kind in df.dtypes if kind == "string"}
+    # No hashes and no titles; the others are short texts of few values.
+    assert texts == {"genres", "outer_reason", "inner_reason", "split"}
+    assert {"title", "release_year", "ratings_per_year"} <= set(prep.dev_features.columns)
