@@ -56,7 +56,8 @@ def first_unrated(users: DataFrame, rated: DataFrame, ranked: DataFrame, n: int)
     free = (gaps.withColumn("_last", last).where(F.col("place") < F.col("_last"))
             .select("user_id", "_before", F.explode(F.sequence(F.col("place") + 1, F.col("_last"))).alias("place")))
     listed = free.select("user_id", "place", (F.col("place") - F.col("_before")).cast("int").alias("position"))
-    return listed.join(users, "user_id").join(ranked, "place")
+    listed = listed.join(users.hint("merge"), "user_id") if len(users.columns) > 1 else listed
+    return listed.join(ranked, "place")
 
 
 def recommend(model: EffectsModel, rated: DataFrame, catalogue: DataFrame, n: int, workspace: Workspace) -> DataFrame:
@@ -83,7 +84,7 @@ def list_quality(lists: DataFrame, relevant: DataFrame, n: int) -> DataFrame:
     counts with zeros. Returns n_users, precision, recall and ndcg.
     """
     gain = 1 / F.log2(F.col("position") + 1)
-    liked = relevant.select("user_id", "item_id").join(lists.select("user_id", "item_id", "position"),
+    liked = relevant.select("user_id", "item_id").join(lists.select("user_id", "item_id", "position").hint("merge"),
                                                        ["user_id", "item_id"], "left")
     users = liked.groupBy("user_id").agg(F.count(F.lit(1)).alias("_relevant"), F.count("position").alias("_hits"),
                                          F.coalesce(F.sum(gain), F.lit(0.0)).alias("_gain"))

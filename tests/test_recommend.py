@@ -56,3 +56,10 @@ def test_list_quality_by_hand(spark):
     # Only user 1 has a hit, one of two places and one of three liked items; user 3 has no list.
     assert row["n_users"] == 3 and row["precision"] == pytest.approx(0.5 / 3) and row["recall"] == pytest.approx(1 / 9)
     assert row["ndcg"] == pytest.approx((1 / math.log2(3)) / (1 + 1 / math.log2(3)) / 3)
+
+
+def test_tables_of_users_are_not_sent_to_every_task(spark):
+    lists = spark.createDataFrame([(1, 10, 1)], "user_id long, item_id long, position int")
+    liked = spark.createDataFrame([(1, 10)], "user_id long, item_id long")
+    plan = list_quality(lists, liked, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
