@@ -2,20 +2,25 @@
 
 Between two periods most training rows stay the same. Each row therefore says
 from which period until which it holds, and every stage of the model sums the
-residuals of all periods in one pass, one column for each.
+residuals of all periods in one pass, one column for each. Rows are sent to
+their user before they get these columns, so what is shuffled does not grow
+with the number of periods.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.operators.effects import Stage, lookup
+from reelstat.operators.effects import MANY, Stage, lookup
 from reelstat.workspace import Workspace
 
 PERIODS_PER_PASS = 16
+BROADCAST_ROWS = 1_000_000
 PAIR = ["user_id", "item_id"]
 
 
@@ -67,6 +72,20 @@ class PeriodFits:
         return out.withColumns({"prediction": prediction, "mean": mean, **flags}).drop(*[f"_effect_{s.key}" for s in self.stages])
 
 
+def _less_effects(stage: Stage, table: DataFrame, periods: range) -> Callable[[DataFrame], DataFrame]:
+    """Takes a stage's effects from the residuals ``_r{p}`` of each period."""
+    own = Window.partitionBy(stage.key)
+    small = stage.key != MANY and table.count() <= BROADCAST_ROWS
+
+    def step(left: DataFrame) -> DataFrame:
+        if stage.key == MANY:
+            return left.withColumns({f"_r{p}": F.col(f"_r{p}") - F.sum(f"_r{p}").over(own) / (F.count(f"_r{p}").over(own) + stage.penalty)
+                                     for p in periods})
+        left = lookup(left, table, stage.key, ["_effects"], small)
+        return left.withColumns({f"_r{p}": F.col(f"_r{p}") - F.get("_effects", F.lit(i)) for i, p in enumerate(periods)}).drop("_effects")
+    return step
+
+
 def fit_periods(rows: DataFrame, stages: list[Stage], first: int, last: int, workspace: Workspace) -> PeriodFits:
     """Fit the additive effects of each period from ``first`` to ``last`` on the rows valid then.
 
@@ -78,19 +97,20 @@ def fit_periods(rows: DataFrame, stages: list[Stage], first: int, last: int, wor
     seen = rows.agg(*[F.avg(F.when(v, F.col("rating"))).alias(f"m{p}") for p, v in valid.items()],
                     *[F.count_if(v).alias(f"n{p}") for p, v in valid.items()]).first()
     means = [seen[f"m{p}"] or 0.0 for p in periods]
-    left = rows.select(*{s.key for s in stages}, *[
-        F.when(v, F.col("rating") - mean).alias(f"_r{p}") for (p, v), mean in zip(valid.items(), means, strict=True)])
-    tables = []
+    keys = sorted({s.key for s in stages})
+    short = rows.select(*keys, "rating", "since", "until")
+    steps = [lambda df: df.select(*keys, *[
+        F.when(v, F.col("rating") - mean).alias(f"_r{p}") for (p, v), mean in zip(valid.items(), means, strict=True)])]
+    left, tables = steps[0](short), []
     for stage in stages:
-        sums = left.groupBy(stage.key).agg(*[F.sum(f"_r{p}").alias(f"_s{p}") for p in periods],
-                                           *[F.count(f"_r{p}").alias(f"_n{p}") for p in periods])
+        if stage.key == MANY:
+            left = reduce(lambda df, step: step(df), steps, short.repartition(MANY))
         # A key without rows in a period has a null sum, and so no effect there.
-        effects = F.array(*[F.col(f"_s{p}") / (F.col(f"_n{p}") + stage.penalty) for p in periods])
-        tables.append(workspace.write(sums.select(stage.key, effects.alias("_effects")), f"effects-{stage.label}"))
+        effects = F.array(*[F.sum(f"_r{p}") / (F.count(f"_r{p}") + stage.penalty) for p in periods])
+        tables.append(workspace.write(left.groupBy(stage.key).agg(effects.alias("_effects")), f"effects-{stage.label}"))
         if stage is not stages[-1]:
-            left = lookup(left, tables[-1], stage.key, ["_effects"])
-            left = left.withColumns({f"_r{p}": F.col(f"_r{p}") - F.get("_effects", F.lit(i))
-                                     for i, p in enumerate(periods)}).drop("_effects")
+            steps.append(_less_effects(stage, tables[-1], periods))
+            left = steps[-1](left)
     return PeriodFits(first, means, [seen[f"n{p}"] for p in periods], stages, tables)
 
 

@@ -83,3 +83,18 @@ for r in scoring.score_with_saved_model(spark, {sf0001!r}, {f"{tmp_path}/model"!
     got = sorted(ast.literal_eval(line[4:]) for line in out.stdout.splitlines() if line.startswith("ROW "))
     assert got == want and got, out.stderr[-2000:]
     assert any(r[3] for r in got) and not all(r[3] for r in got)
+
+
+def test_rows_are_sent_to_users_without_a_column_per_period(spark):
+    plans = {}
+
+    class Watched(Workspace):
+        def write(self, df, name, **options):
+            plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+            return super().write(df, name, **options)
+
+    history, lines = _tables(spark)
+    versions = _with_genres(rating_versions(history, lines, 5))
+    module.fit_periods(versions, STAGES, 0, 4, Watched(spark))
+    _, sent = plans["effects-user_id"].split("RepartitionByExpression [user_id")
+    assert "_r0" not in sent
