@@ -4,6 +4,9 @@ A running sum over a popular item would put all its ratings in one task. Time
 is therefore cut into spans: a task sums within one key and span, and each
 span starts from the total of the earlier ones, of which a key has only as
 many as there are spans.
+
+A user has at most one rating per item, so a user's ratings do fit one task and
+need neither spans nor a join.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ def rating_history(ratings: DataFrame, least_spans: int = LEAST_SPANS) -> DataFr
     seen = ratings.agg(F.min("ts"), F.max("ts"), F.count(F.lit(1))).first()
     spans = max(least_spans, seen[2] // ROWS_PER_SPAN)
     start, width = seen[0] or 0, max(1, -(-((seen[1] or 0) - (seen[0] or 0) + 1) // spans))
-    rows = add_history(ratings.select("user_id", "item_id", "rating", "ts"), "user_id", "user", start, width)
+    earlier = Window.partitionBy("user_id").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    rows = ratings.select("user_id", "item_id", "rating", "ts").withColumns(
+        {"user_n": F.count(F.lit(1)).over(earlier), "user_mean": F.avg("rating").over(earlier)})
     return add_history(rows, "item_id", "item", start, width).select(
         "user_id", "item_id", "rating", "ts", "user_n", "user_mean", "item_n", "item_mean")

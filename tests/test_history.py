@@ -43,3 +43,9 @@ def test_later_ratings_change_no_earlier_row(spark):
 
 def test_empty_table(spark):
     assert rating_history(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_users_need_one_shuffle(spark):
+    rows = spark.createDataFrame([(1, 2, 3.0, 4)], "user_id long, item_id long, rating double, ts long")
+    plan = rating_history(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
