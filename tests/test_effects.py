@@ -163,3 +163,16 @@ def test_release_year_and_item_age_give_the_same_model(spark, sf0001):
     # An item has one rate, so a rate effect after the item's own finds nothing left.
     both = stacked_scores(spark, sf0001)[STACKED_METHODS["item_id", "ratings_per_year"]]
     assert scores[SINGLE_EFFECT_METHODS["item_id"]]["rmse"] == pytest.approx(both["rmse"], abs=1e-9)
+
+
+def test_rows_are_sent_to_users_without_a_column_per_penalty(spark):
+    plans = {}
+
+    class Watched(Workspace):
+        def write(self, df, name, **options):
+            plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+            return super().write(df, name, **options)
+
+    fit_grid(_sets(spark)[0], KEYS, [(x, 0.0, 0.0, 0.0) for x in (0.0, 1.0, 2.0)], workspace=Watched(spark), joint=2)
+    _, sent = plans["effect-1-user_id"].split("RepartitionByExpression [user_id")
+    assert "_r0" not in sent
