@@ -36,3 +36,11 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return f"{data_root}/sf0.001"
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Tables count as too large to be sent to all tasks unless a job asks for it."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
