@@ -1,9 +1,9 @@
 """Cleaning the rating history and attaching catalogue attributes.
 
 All steps are aggregates on fine-grained keys (user and item pairs) or joins
-to the catalogue, which adaptive execution broadcasts at run time when it is
-small; when it is not, the skew-join rule splits the partition of a popular
-item instead of sending all its ratings to one task.
+to the catalogue, which is sent to all tasks up to some million rows; when it
+is larger, the skew-join rule splits the partition of a popular item instead
+of sending all its ratings to one task.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import half_star_scale
+from reelstat.operators.joins import send_small
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 FACT_COLUMNS = RATING_COLUMNS + ["title", "genres"]
@@ -32,7 +33,7 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
 def enrich(clean: DataFrame, items: DataFrame) -> DataFrame:
     """Attach title and genres; ratings of unknown items keep null attributes."""
     catalogue = items.select("item_id", "title", "genres")
-    return clean.join(catalogue, "item_id", "left").select(*FACT_COLUMNS)
+    return clean.join(send_small(catalogue), "item_id", "left").select(*FACT_COLUMNS)
 
 
 def facts(ratings: DataFrame, items: DataFrame) -> DataFrame:

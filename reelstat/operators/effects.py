@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import utc_date
+from reelstat.operators.joins import BROADCAST_ROWS
 from reelstat.workspace import Workspace
 
 
@@ -47,7 +48,6 @@ class Stage:
 
 
 MANY = "user_id"                 # the key with about as many values as there are rows
-BROADCAST_ROWS = 4_000_000
 
 
 def lookup(df: DataFrame, table: DataFrame, key: str, columns: list[str], small: bool = False) -> DataFrame:

@@ -199,19 +199,20 @@ def check_coverage(df: DataFrame, flag: str, reason: str,
 
     The reason is null for rows that stay where they are. Held-out rows whose
     user or item is unknown to the remainder have 'user', 'item' or 'both'.
-    The remainder's distinct users and items are aggregates; adaptive
-    execution broadcasts the small item list and splits skewed user partitions.
+    Items without a row in the remainder are few and sent to all tasks, so
+    held-out rows are sent on once, to be joined with the remainder's users.
     """
     remainder = df.where(~F.col(flag))
     held = df.where(F.col(flag))
     users = remainder.select(user).distinct().withColumn("_user_known", F.lit(True))
-    items = remainder.select(item).distinct().withColumn("_item_known", F.lit(True))
-    checked = (held.join(users, user, "left").join(items, item, "left")
+    gone = df.groupBy(item).agg(F.min(flag).alias("_item_gone")).where("_item_gone")
+    item_gone = F.col("_item_gone").isNotNull() | F.col(item).isNull()
+    checked = (held.join(F.broadcast(gone), item, "left").join(users, user, "left")
                .withColumn(reason,
-                           F.when(F.col("_user_known").isNull() & F.col("_item_known").isNull(), "both")
+                           F.when(F.col("_user_known").isNull() & item_gone, "both")
                            .when(F.col("_user_known").isNull(), "user")
-                           .when(F.col("_item_known").isNull(), "item"))
-               .drop("_user_known", "_item_known"))
+                           .when(item_gone, "item"))
+               .drop("_user_known", "_item_gone"))
     return remainder.withColumn(reason, F.lit(None).cast("string")), checked.select(*remainder.columns, reason)
 
 

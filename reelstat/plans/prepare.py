@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.cleaning import FACT_COLUMNS, RATING_COLUMNS, clean_ratings, enrich
 from reelstat.operators.features import FEATURE_COLUMNS, item_features, rating_times
+from reelstat.operators.joins import send_small
 from reelstat.operators.split import check_coverage, hash_column, hash_head, holdout_flag, repair_coverage
 from reelstat.session import fingerprint
 from reelstat.sources.tables import read_table, table_path
@@ -80,7 +81,7 @@ class Prepared:
 
     def with_items(self, rows: DataFrame) -> DataFrame:
         """``rows`` with all that depends on their item."""
-        return rows.join(self.items.drop("genres"), "item_id", "left")
+        return rows.join(send_small(self.items.drop("genres")), "item_id", "left")
 
     @property
     def dev(self) -> DataFrame:
@@ -135,7 +136,7 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
         ws = Workspace(spark, label="prepare")
         labelled, dev_rows = split_levels(load_ratings(spark, data_dir), ws)
         items = ws.write(item_features(read_table(spark, data_dir, "movies"), dev_rows), "items")
-        features = labelled.join(items.select("item_id", "genres"), "item_id", "left")
+        features = labelled.join(send_small(items.select("item_id", "genres")), "item_id", "left")
         return Prepared(rating_times(ws.write(features, "features", partition_by=["split"])), items, ws)
     key = ("prepare", os.path.abspath(data_dir)) + _inputs_key(spark, data_dir, ("ratings", "movies"))
     return session_memo(spark, key, build)

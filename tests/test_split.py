@@ -79,3 +79,11 @@ def test_little_is_stored_per_rating(spark, sf0001):
     # No hashes and no titles; the others are short texts of few values.
     assert texts == {"genres", "outer_reason", "inner_reason", "split"}
     assert {"title", "release_year", "ratings_per_year"} <= set(prep.dev_features.columns)
+
+
+def test_held_rows_are_not_sorted_by_item(spark, large_tables):
+    df = spark.createDataFrame([(1, 10, False), (1, 20, True), (2, 10, True), (3, 30, True), (1, None, True)], "user_id long, item_id long, held boolean")
+    out = repair_coverage(df, "held", "reason")
+    assert out._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
+    assert {(r.user_id, r.item_id): r.reason for r in out.collect()} == {
+        (1, 10): None, (1, 20): "item", (2, 10): "user", (3, 30): "both", (1, None): "item"}
