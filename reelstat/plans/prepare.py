@@ -30,7 +30,7 @@ from reelstat.operators.cleaning import FACT_COLUMNS, RATING_COLUMNS, clean_rati
 from reelstat.operators.features import FEATURE_COLUMNS, item_features, rating_times
 from reelstat.operators.joins import send_small
 from reelstat.operators.split import check_coverage, hash_column, hash_head, holdout_flag, repair_coverage
-from reelstat.session import fingerprint
+from reelstat.session import fingerprint, small_reads
 from reelstat.sources.tables import read_table, table_path
 from reelstat.workspace import Workspace, session_memo
 
@@ -121,7 +121,9 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         clean = clean_ratings(read_table(spark, data_dir, "ratings"))
         heads = {name: hash_head(hash_column(salt, KEYS)) for name, salt in ((OUTER_HEAD, OUTER_SALT), (INNER_HEAD, INNER_SALT))}
-        return Workspace(spark, label="ratings").write(clean.withColumns(heads), "ratings")
+        # Nearly every pair is rated once, so a task holds all that it reads while it looks for repeats.
+        with small_reads(spark):
+            return Workspace(spark, label="ratings").write(clean.withColumns(heads), "ratings")
     return session_memo(spark, ("ratings", os.path.abspath(data_dir)) + _inputs_key(spark, data_dir, ("ratings",)), build)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,18 @@ def apply_recommended(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def small_reads(spark: SparkSession, size: str = "16m") -> Iterator[None]:
+    """Jobs that run meanwhile read files in pieces of ``size``, so that a task's memory has a bound however large they are."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for written tables and streaming progress.
 

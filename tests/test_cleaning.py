@@ -1,4 +1,5 @@
 from reelstat.operators.cleaning import rating_revisions
+from reelstat.session import small_reads
 
 
 def test_rating_revisions_collapse_copies(spark):
@@ -8,3 +9,11 @@ def test_rating_revisions_collapse_copies(spark):
     ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, ts bigint")
     out = {(r.user_id, r.item_id): tuple(r)[2:] for r in rating_revisions(ratings).collect()}
     assert out == {(1, 10): (2, 100, 200, 3.0, 4.5), (2, 10): (2, 50, 60, None, 2.0)}
+
+
+def test_a_task_reads_a_bounded_piece_of_the_ratings(spark, tmp_path):
+    spark.range(300_000).repartition(3).write.parquet(f"{tmp_path}/rows")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with small_reads(spark, "100k"):
+        assert spark.read.parquet(f"{tmp_path}/rows").rdd.getNumPartitions() > 8
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
