@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.operators.effects import EffectsModel, lookup
+from reelstat.operators.joins import send_small
 from reelstat.operators.ranking import number_rows
 from reelstat.workspace import Workspace
 
@@ -48,7 +49,8 @@ def first_unrated(users: DataFrame, rated: DataFrame, ranked: DataFrame, n: int)
     and the next one, and a user costs as many rows as they rated.
     """
     items = ranked.count()
-    taken = rated.join(ranked.select("item_id", "place"), "item_id").select("user_id", "place")
+    # Most lists hold the same few places, whose rows one task would get if lists were sorted by place.
+    taken = rated.join(send_small(ranked.select("item_id", "place")), "item_id").select("user_id", "place")
     own = Window.partitionBy("user_id").orderBy("place")
     gaps = (taken.unionByName(users.select("user_id", F.lit(0).cast("long").alias("place")))
             .withColumns({"_before": F.row_number().over(own) - 1, "_next": F.lead("place").over(own)}))
@@ -57,7 +59,7 @@ def first_unrated(users: DataFrame, rated: DataFrame, ranked: DataFrame, n: int)
             .select("user_id", "_before", F.explode(F.sequence(F.col("place") + 1, F.col("_last"))).alias("place")))
     listed = free.select("user_id", "place", (F.col("place") - F.col("_before")).cast("int").alias("position"))
     listed = listed.join(users.hint("merge"), "user_id") if len(users.columns) > 1 else listed
-    return listed.join(ranked, "place")
+    return listed.join(send_small(ranked), "place")
 
 
 def recommend(model: EffectsModel, rated: DataFrame, catalogue: DataFrame, n: int, workspace: Workspace) -> DataFrame:

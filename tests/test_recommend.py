@@ -63,3 +63,11 @@ def test_tables_of_users_are_not_sent_to_every_task(spark):
     liked = spark.createDataFrame([(1, 10)], "user_id long, item_id long")
     plan = list_quality(lists, liked, 2)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_lists_are_not_sorted_by_place(spark, large_tables):
+    ranked = rank_items(spark.createDataFrame([(i, float(i)) for i in range(9)], "item_id long, value double"), F.col("value"), Workspace(spark))
+    users = spark.createDataFrame([(u,) for u in range(5)], "user_id long")
+    lists = first_unrated(users, spark.createDataFrame([(1, 8)], "user_id long, item_id long"), ranked, 1)
+    assert "SortMergeJoin" not in lists._jdf.queryExecution().executedPlan().toString()
+    assert {r.user_id: r.item_id for r in lists.collect()} == {u: 7 if u == 1 else 8 for u in range(5)}
