@@ -34,6 +34,7 @@ from reelstat.workspace import Workspace, session_memo
 # Name of a partial sum, how to sum a day's lines, and how to merge the days.
 Sum = tuple[str, Column, Callable[[str], Column]]
 DAYS_PER_BATCH = 4
+FILE_LINES = 1_000_000
 
 
 def read_line_stream(spark: SparkSession, folder: str, pattern: str = "*",
@@ -48,14 +49,18 @@ def read_line_stream(spark: SparkSession, folder: str, pattern: str = "*",
 def land_by_day(lines: DataFrame, folder: str) -> None:
     """Write a table of lines as the files that a stream takes one after another: one delivery day at a time.
 
-    Within a day lines are in order of file_name and line_no. Days that are
-    there already are left alone, so a landing that stopped can be repeated.
+    A day has one file for every million lines, however many parts the table
+    has, since each file costs the stream a micro-batch. Within a file lines are
+    in order of file_name and line_no. Days that are there already are left
+    alone, so a landing that stopped can be repeated.
     """
     spark, day = lines.sparkSession, delivery_day(F.col("file_name"))
-    for value in sorted((r[0] for r in lines.select(day).distinct().collect()), key=lambda d: (d is not None, d)):
+    days = lines.groupBy(day.alias("day")).count().collect()
+    for value, n in sorted(days, key=lambda d: (d[0] is not None, d[0])):
         path = f"{folder}/{value or 'no-day'}"
         if not path_exists(spark, f"{path}/_SUCCESS"):
-            lines.where(day.eqNullSafe(F.lit(value))).sortWithinPartitions(*LINE_KEY).write.mode("append").parquet(path)
+            own = lines.where(day.eqNullSafe(F.lit(value))).repartition(-(-n // FILE_LINES))
+            own.sortWithinPartitions(*LINE_KEY).write.mode("append").parquet(path)
 
 
 def read_delivery_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:

@@ -95,3 +95,11 @@ def test_a_stream_without_files_gives_no_rows(spark):
     assert weekly_mean_stream(spark, read_line_stream(spark, f"{empty}/*"), folder).count() == 0
     history = spark.createDataFrame([(1, 2, 3.0, 4)], "user_id long, item_id long, rating double, ts long")
     assert upsert_stream(spark, read_line_stream(spark, f"{empty}/*"), history, f"{folder}/upsert").collect() == history.collect()
+
+
+def test_a_day_has_one_file_however_many_parts_the_table_has(spark):
+    landing = Workspace(spark, label="stream-test").path
+    rows = [(f"ratings_2009-01-{d}_000.dat", n, "1::2::3::4") for d in ("06", "13") for n in range(40)]     # made up for the test
+    land_by_day(spark.createDataFrame(rows, "file_name string, line_no long, line string").repartition(16), landing)
+    for day in ("2009-01-06", "2009-01-13"):
+        assert sum(name.endswith(".parquet") for name in list_dir(spark, f"{landing}/{day}")) == 1
