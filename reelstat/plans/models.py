@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.columns import rmse
 from reelstat.operators import stats
-from reelstat.operators.effects import (MOMENTS, AdditiveEffects, EffectsModel, Stage, fit_grid, lookup, moments,
+from reelstat.operators.effects import (MOMENTS, AdditiveEffects, EffectsModel, Stage, lookup, moments, score_grid,
                                        score_single_effects, score_stacked_effects)
 from reelstat.operators.tastes import add_taste, learn_tastes
 from reelstat.plans.prepare import ROW_COLUMNS, prepare
@@ -170,8 +170,8 @@ def stacked_scores(spark: SparkSession, data_dir: str) -> dict:
     prep = prepare(spark, data_dir)
 
     def build():
-        chain = fit_grid(prep.train, FOUR_KEYS, [(0.0,) * 4], workspace=prep.workspace, joint=2)
-        scores = {STACKED_METHODS[tuple(FOUR_KEYS[:n])]: found[0] for n, found in chain.errors_after(prep.test, [2, 3, 4]).items()}
+        chain = score_grid(prep.split_rows("train", "test"), *item_moments(spark, data_dir), FOUR_KEYS, [(0.0,) * 4], [2, 3, 4], prep.workspace)
+        scores = {STACKED_METHODS[tuple(FOUR_KEYS[:n])]: found[0] for n, found in chain.items()}
         rate = score_stacked_effects(*item_moments(spark, data_dir), ["item_id", "ratings_per_year"]).first()
         return scores | {STACKED_METHODS["item_id", "ratings_per_year"]: rate.asDict()}
     return session_memo(spark, ("stacked", id(prep)), build)
@@ -257,15 +257,15 @@ def penalty_curve(spark: SparkSession, data_dir: str, penalties: list[tuple[floa
                   varying: int) -> list[tuple[float, float]]:
     """(penalty of stage ``varying``, test RMSE) for each four-stage penalty vector.
 
-    The whole grid is fitted in one pass: each stage is one aggregate with
-    one effect column per grid point.
+    The whole grid is scored in one pass over the train and test ratings,
+    which are sent once, however many grid points there are.
     """
     prep = prepare(spark, data_dir)
     key = ("curve", id(prep), tuple(penalties))
 
     def build():
-        grid = fit_grid(prep.train, FOUR_KEYS, penalties, workspace=prep.workspace, joint=2)
-        return [(p[varying], r["rmse"]) for p, r in zip(penalties, grid.errors(prep.test))]
+        scores = score_grid(prep.split_rows("train", "test"), *item_moments(spark, data_dir), FOUR_KEYS, penalties, [4], prep.workspace)
+        return [(p[varying], r["rmse"]) for p, r in zip(penalties, scores[4])]
     return session_memo(spark, key, build)
 
 

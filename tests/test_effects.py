@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from reelstat.operators.effects import (MOMENTS, AdditiveEffects, Stage, fit_grid, load_model, moments, score_single_effects,
-                                       score_stacked_effects)
+from reelstat.operators.effects import (MOMENTS, AdditiveEffects, Stage, fit_grid, load_model, moments, score_grid,
+                                       score_single_effects, score_stacked_effects)
 from reelstat.plans.models import SINGLE_EFFECT_METHODS, STACKED_METHODS, single_effect_scores, stacked_scores
 from reelstat.workspace import Workspace
 
@@ -176,3 +176,24 @@ def test_rows_are_sent_to_users_without_a_column_per_penalty(spark):
     fit_grid(_sets(spark)[0], KEYS, [(x, 0.0, 0.0, 0.0) for x in (0.0, 1.0, 2.0)], workspace=Watched(spark), joint=2)
     _, sent = plans["effect-1-user_id"].split("RepartitionByExpression [user_id")
     assert "_r0" not in sent
+
+
+def test_scores_of_a_grid_equal_those_of_its_fits(spark):
+    more = [("test", 9, 10, "A", "w1", 1.0), ("test", 1, 99, None, "w0", 4.5), ("test", 2, 10, "A", "w9", 4.0), ("train", 4, 40, None, None, 1.0)]
+    rows = spark.createDataFrame(ROWS + more, "split string, user_id bigint, item_id bigint, genres string, week string, rating double")
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    table = moments(rows, "item_id").join(rows.select("item_id", "genres").distinct(), "item_id")
+    grid, mu = [(0.0, 0.0, 0.0, 0.0), (3.5, 0.0, 0.0, 0.0), (3.5, 2.0, 1.0, 0.5)], train.agg(F.avg("rating")).first()[0]
+    found = score_grid(rows, table, mu, KEYS, grid, [2, 3, 4], Workspace(spark))
+    expected = fit_grid(train, KEYS, grid, workspace=Workspace(spark), joint=2).errors_after(test, [2, 3, 4])
+    for n, scores in expected.items():
+        for got, want in zip(found[n], scores, strict=True):
+            assert got == {"rmse": pytest.approx(want["rmse"], abs=1e-9), "n_rows": 5, "n_unseen": want["n_unseen"]}
+
+
+def test_ratings_are_sent_once_to_score_a_grid(spark, monkeypatch):
+    plans, write = [], Workspace.write
+    monkeypatch.setattr(Workspace, "write", lambda self, df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(self, df, *a))
+    rows = spark.createDataFrame(ROWS, "split string, user_id bigint, item_id bigint, genres string, week string, rating double")
+    score_grid(rows, moments(rows, "item_id"), 3.5, KEYS, [(0.0,) * 4, (1.0,) * 4], [4], Workspace(spark))
+    assert len(plans) == 1 and plans[0].count("hashpartitioning(user_id") == 1
