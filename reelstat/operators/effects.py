@@ -394,9 +394,11 @@ def score_grid(rows: DataFrame, table: DataFrame, mu: float, keys: list[str], pe
         F.when(n_first > 0, (F.col("_s") - F.lit(mu) * n_first) / (n_first + F.lit(float(p[0])))).alias(_b(0, g)) for g, p in enumerate(penalties)])
     own, train = Window.partitionBy(many), F.col("split") == "train"
     out = rows.select(first, many, *[c for c in rest if c not in columns], label, train.alias("_train")).repartition(many)
+    # Counting sorts the ratings by user while they are short; looking up effects keeps that order.
+    out = out.withColumn("_known", F.count(F.when(F.col("_train"), 1)).over(own))
     out = lookup(out, effects, first, [*columns, *[_b(0, g) for g in grid]], table.count() <= BROADCAST_ROWS)
     out = out.withColumns({f"_r{g}": F.col(label) - F.lit(mu) - F.coalesce(F.col(_b(0, g)), F.lit(0.0)) for g in grid})
-    known = F.count(F.when(F.col("_train"), 1)).over(own)
+    known = F.col("_known")
     effect = {g: F.try_divide(F.sum(F.when(F.col("_train"), F.col(f"_r{g}"))).over(own), known + F.lit(float(penalties[g][1]))) for g in grid}
     out = out.withColumns({"_new": F.col(_b(0, 0)).isNull() | (known == 0), **{f"_e{g}": F.coalesce(b, F.lit(0.0)) for g, b in effect.items()}})
     left = {g: F.col(f"_r{g}") - F.col(f"_e{g}") for g in grid}

@@ -197,3 +197,12 @@ def test_ratings_are_sent_once_to_score_a_grid(spark, monkeypatch):
     rows = spark.createDataFrame(ROWS, "split string, user_id bigint, item_id bigint, genres string, week string, rating double")
     score_grid(rows, moments(rows, "item_id"), 3.5, KEYS, [(0.0,) * 4, (1.0,) * 4], [4], Workspace(spark))
     assert len(plans) == 1 and plans[0].count("hashpartitioning(user_id") == 1
+
+
+def test_ratings_are_sorted_by_user_before_they_get_a_column_per_penalty(spark, monkeypatch):
+    plans, write = [], Workspace.write
+    monkeypatch.setattr(Workspace, "write", lambda self, df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(self, df, *a))
+    rows = spark.createDataFrame(ROWS, "split string, user_id bigint, item_id bigint, genres string, week string, rating double")
+    score_grid(rows, moments(rows, "item_id"), 3.5, KEYS, [(0.0,) * 4, (1.0,) * 4], [4], Workspace(spark))
+    above, below = plans[0].split("BroadcastHashJoin", 1)
+    assert "Sort [user_id" not in above and below.count("Sort [user_id") == 1
