@@ -30,7 +30,7 @@ from reelstat.operators.cleaning import FACT_COLUMNS, RATING_COLUMNS, clean_rati
 from reelstat.operators.features import FEATURE_COLUMNS, item_features, rating_times
 from reelstat.operators.joins import send_small
 from reelstat.operators.split import check_coverage, hash_column, hash_head, holdout_flag, repair_coverage
-from reelstat.session import fingerprint, small_reads
+from reelstat.session import fingerprint, small_tasks
 from reelstat.sources.tables import read_table, table_path
 from reelstat.workspace import Workspace, session_memo
 
@@ -119,11 +119,11 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     the split reads instead of recomputing.
     """
     def build():
-        clean = clean_ratings(read_table(spark, data_dir, "ratings"))
+        ratings = read_table(spark, data_dir, "ratings")
         heads = {name: hash_head(hash_column(salt, KEYS)) for name, salt in ((OUTER_HEAD, OUTER_SALT), (INNER_HEAD, INNER_SALT))}
-        # Nearly every pair is rated once, so a task holds all that it reads while it looks for repeats.
-        with small_reads(spark):
-            return Workspace(spark, label="ratings").write(clean.withColumns(heads), "ratings")
+        # Nearly every pair is rated once, so a task holds all that it is given while it looks for repeats.
+        with small_tasks(spark, ratings.count()):
+            return Workspace(spark, label="ratings").write(clean_ratings(ratings).withColumns(heads), "ratings")
     return session_memo(spark, ("ratings", os.path.abspath(data_dir)) + _inputs_key(spark, data_dir, ("ratings",)), build)
 
 
@@ -135,10 +135,12 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     """Split and features of ``data_dir``, written once per session."""
     def build():
-        ws = Workspace(spark, label="prepare")
-        labelled, dev_rows = split_levels(load_ratings(spark, data_dir), ws)
-        items = ws.write(item_features(read_table(spark, data_dir, "movies"), dev_rows), "items")
-        features = labelled.join(send_small(items.select("item_id", "genres")), "item_id", "left")
-        return Prepared(rating_times(ws.write(features, "features", partition_by=["split"])), items, ws)
+        ws, ratings = Workspace(spark, label="prepare"), load_ratings(spark, data_dir)
+        # Tasks sort their ratings, by user to check the coverage and by split to write them.
+        with small_tasks(spark, ratings.count()):
+            labelled, dev_rows = split_levels(ratings, ws)
+            items = ws.write(item_features(read_table(spark, data_dir, "movies"), dev_rows), "items")
+            features = labelled.join(send_small(items.select("item_id", "genres")), "item_id", "left")
+            return Prepared(rating_times(ws.write(features, "features", partition_by=["split"])), items, ws)
     key = ("prepare", os.path.abspath(data_dir)) + _inputs_key(spark, data_dir, ("ratings", "movies"))
     return session_memo(spark, key, build)

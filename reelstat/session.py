@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 from collections.abc import Iterator
@@ -59,6 +60,31 @@ def small_reads(spark: SparkSession, size: str = "16m") -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+ROWS_PER_TASK = 1_000_000
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int, size: str = "16m") -> Iterator[None]:
+    """Jobs that run meanwhile over ``rows`` ratings read, sort and group them in pieces of ``size`` or less.
+
+    A task's memory then has a bound however many ratings there are, and
+    however few partitions the session shuffles to: there is at least one for
+    every million ratings.
+    """
+    parts = "spark.sql.shuffle.partitions"
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+                parts: str(max(int(spark.conf.get(parts)), math.ceil(rows / ROWS_PER_TASK)))}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        with small_reads(spark, size):
+            yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for written tables and streaming progress.
 

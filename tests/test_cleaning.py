@@ -1,5 +1,5 @@
 from reelstat.operators.cleaning import rating_revisions
-from reelstat.session import small_reads
+from reelstat.session import small_reads, small_tasks
 
 
 def test_rating_revisions_collapse_copies(spark):
@@ -17,3 +17,14 @@ def test_a_task_reads_a_bounded_piece_of_the_ratings(spark, tmp_path):
     with small_reads(spark, "100k"):
         assert spark.read.parquet(f"{tmp_path}/rows").rdd.getNumPartitions() > 8
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_tasks_get_no_larger_as_ratings_grow(spark):
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"]
+    before = [spark.conf.get(n) for n in names]
+    with small_tasks(spark, 600_000_000):
+        assert [spark.conf.get(n) for n in names] == ["600", "16m", "16m"]
+        assert ", 600)" in spark.range(10).selectExpr("id % 3 k").groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+    with small_tasks(spark, 10):
+        assert spark.conf.get(names[0]) == before[0]
+    assert [spark.conf.get(n) for n in names] == before
