@@ -159,47 +159,59 @@ def effect_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single(spark, data_dir, "genres")
 
 
-def stacked_scores(spark: SparkSession, data_dir: str) -> dict:
-    """Test scores of the four stacked models, by method name.
-
-    The forward fit never revisits a stage, so the user, genres and week
-    models are the first two, three and four stages of one fit, and are scored
-    in one pass. An item's rate depends on the item, so that model needs only
-    the sums per item.
-    """
+def grid_scores(spark: SparkSession, data_dir: str, keys: list[str], penalties: list[tuple[float, ...]], lengths: list[int]) -> dict[int, list[dict]]:
+    """``score_grid`` over the train and test ratings of ``data_dir``."""
     prep = prepare(spark, data_dir)
+    return score_grid(prep.split_rows("train", "test"), *item_moments(spark, data_dir), keys, penalties, lengths, prep.workspace)
+
+
+def item_rate_score(spark: SparkSession, data_dir: str) -> dict:
+    """Test score of the item and rate effects: an item's rate depends on the item, so the sums per item are enough."""
+    return score_stacked_effects(*item_moments(spark, data_dir), ["item_id", "ratings_per_year"]).first().asDict()
+
 
+def chain_scores(spark: SparkSession, data_dir: str, n_keys: int) -> dict:
+    """Test scores of the models of the first two to ``n_keys`` of the four keys, by method name.
+
+    The forward fit never revisits a stage, so these models are the first
+    stages of one fit, and are scored in one pass. Keys after ``n_keys`` are
+    not sent with the ratings.
+    """
     def build():
-        chain = score_grid(prep.split_rows("train", "test"), *item_moments(spark, data_dir), FOUR_KEYS, [(0.0,) * 4], [2, 3, 4], prep.workspace)
-        scores = {STACKED_METHODS[tuple(FOUR_KEYS[:n])]: found[0] for n, found in chain.items()}
-        rate = score_stacked_effects(*item_moments(spark, data_dir), ["item_id", "ratings_per_year"]).first()
-        return scores | {STACKED_METHODS["item_id", "ratings_per_year"]: rate.asDict()}
-    return session_memo(spark, ("stacked", id(prep)), build)
+        found = grid_scores(spark, data_dir, FOUR_KEYS[:n_keys], [(0.0,) * n_keys], [*range(2, n_keys + 1)])
+        return {STACKED_METHODS[tuple(FOUR_KEYS[:n])]: scores[0] for n, scores in found.items()}
+    return session_memo(spark, ("chain", id(prepare(spark, data_dir)), n_keys), build)
+
+
+def stacked_scores(spark: SparkSession, data_dir: str) -> dict:
+    """Test scores of the four stacked models, by method name."""
+    rate = {STACKED_METHODS["item_id", "ratings_per_year"]: item_rate_score(spark, data_dir)}
+    return chain_scores(spark, data_dir, len(FOUR_KEYS)) | rate
 
 
-def _stacked(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
-    method = STACKED_METHODS[tuple(keys)]
-    return _method_row(spark, method, stacked_scores(spark, data_dir)[method])
+def _chain(spark: SparkSession, data_dir: str, n_keys: int) -> DataFrame:
+    method = STACKED_METHODS[tuple(FOUR_KEYS[:n_keys])]
+    return _method_row(spark, method, chain_scores(spark, data_dir, n_keys)[method])
 
 
 def model_item_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item effect, then ratings-per-year effect, scored on test."""
-    return _stacked(spark, data_dir, ["item_id", "ratings_per_year"])
+    return _method_row(spark, STACKED_METHODS["item_id", "ratings_per_year"], item_rate_score(spark, data_dir))
 
 
 def model_item_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item effect, then user effect, scored on test."""
-    return _stacked(spark, data_dir, ["item_id", "user_id"])
+    return _chain(spark, data_dir, 2)
 
 
 def model_item_user_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item, user and genre-combination effects, scored on test."""
-    return _stacked(spark, data_dir, ["item_id", "user_id", "genres"])
+    return _chain(spark, data_dir, 3)
 
 
 def model_item_user_genres_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item, user, genre-combination and week effects, scored on test."""
-    return _stacked(spark, data_dir, FOUR_KEYS)
+    return _chain(spark, data_dir, 4)
 
 
 def _ranked(spark: SparkSession, scores: dict, methods) -> DataFrame:
@@ -260,11 +272,10 @@ def penalty_curve(spark: SparkSession, data_dir: str, penalties: list[tuple[floa
     The whole grid is scored in one pass over the train and test ratings,
     which are sent once, however many grid points there are.
     """
-    prep = prepare(spark, data_dir)
-    key = ("curve", id(prep), tuple(penalties))
+    key = ("curve", id(prepare(spark, data_dir)), tuple(penalties))
 
     def build():
-        scores = score_grid(prep.split_rows("train", "test"), *item_moments(spark, data_dir), FOUR_KEYS, penalties, [4], prep.workspace)
+        scores = grid_scores(spark, data_dir, FOUR_KEYS, penalties, [4])
         return [(p[varying], r["rmse"]) for p, r in zip(penalties, scores[4])]
     return session_memo(spark, key, build)
 

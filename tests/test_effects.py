@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.effects import (MOMENTS, AdditiveEffects, Stage, fit_grid, load_model, moments, score_grid,
                                        score_single_effects, score_stacked_effects)
+from reelstat.plans import models
 from reelstat.plans.models import SINGLE_EFFECT_METHODS, STACKED_METHODS, single_effect_scores, stacked_scores
-from reelstat.workspace import Workspace
+from reelstat.workspace import Workspace, session_memo
 
 ROWS = [("train", 1, 10, "A", "w0", 5.0), ("train", 1, 20, "B", "w0", 3.0), ("train", 2, 10, "A", "w1", 4.0),
         ("train", 2, 30, "B", "w1", 2.0), ("train", 3, 20, "B", "w1", 4.0), ("train", 3, 10, "A", "w0", 3.0),
@@ -206,3 +207,15 @@ def test_ratings_are_sorted_by_user_before_they_get_a_column_per_penalty(spark,
     score_grid(rows, moments(rows, "item_id"), 3.5, KEYS, [(0.0,) * 4, (1.0,) * 4], [4], Workspace(spark))
     above, below = plans[0].split("BroadcastHashJoin", 1)
     assert "Sort [user_id" not in above and below.count("Sort [user_id") == 1
+
+
+def test_a_model_sends_only_the_keys_it_has(spark, sf0001, monkeypatch):
+    sent = []
+    monkeypatch.setattr(models, "score_grid", lambda rows, table, mu, keys, *a: sent.append(keys) or score_grid(rows, table, mu, keys, *a))
+    monkeypatch.setattr(models, "session_memo", lambda spark, key, build: build() if key[0] == "chain" else session_memo(spark, key, build))
+    rate = models.model_item_rate(spark, sf0001).first()
+    assert not sent
+    user = models.model_item_user(spark, sf0001).first()
+    assert sent == [["item_id", "user_id"]]
+    for row in (rate, user):
+        assert row["rmse"] == pytest.approx(stacked_scores(spark, sf0001)[row["method"]]["rmse"], abs=1e-9)
