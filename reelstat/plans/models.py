@@ -19,6 +19,7 @@ from reelstat.operators.effects import (MOMENTS, AdditiveEffects, EffectsModel,
                                        score_single_effects, score_stacked_effects)
 from reelstat.operators.tastes import add_taste, learn_tastes
 from reelstat.plans.prepare import ROW_COLUMNS, prepare
+from reelstat.session import small_tasks
 from reelstat.workspace import Workspace, session_memo
 
 ERROR_SCHEMA = "method string, rmse double, n_rows bigint, n_unseen bigint"
@@ -162,7 +163,9 @@ def effect_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_scores(spark: SparkSession, data_dir: str, keys: list[str], penalties: list[tuple[float, ...]], lengths: list[int]) -> dict[int, list[dict]]:
     """``score_grid`` over the train and test ratings of ``data_dir``."""
     prep = prepare(spark, data_dir)
-    return score_grid(prep.split_rows("train", "test"), *item_moments(spark, data_dir), keys, penalties, lengths, prep.workspace)
+    # Few sums are left of a task's ratings, so larger tasks than those of the split send less.
+    with small_tasks(spark, prep.features.count(), "64m"):
+        return score_grid(prep.split_rows("train", "test"), *item_moments(spark, data_dir), keys, penalties, lengths, prep.workspace)
 
 
 def item_rate_score(spark: SparkSession, data_dir: str) -> dict:
