@@ -23,6 +23,19 @@ from reelstat.sources.tables import read_table
 from reelstat.workspace import Workspace
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+TEXTS_PER_BATCH = 1000
+
+
+def ready_workers(spark: SparkSession) -> None:
+    """Let Python workers import the package, and send them at most ``TEXTS_PER_BATCH`` texts at a time.
+
+    An executor and its workers each hold whole batches. The setting stays with
+    the session, as a stage's texts are only sent when its result is read.
+    """
+    share_package(spark)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(name))
+    spark.conf.set(name, min(now, TEXTS_PER_BATCH) if now > 0 else TEXTS_PER_BATCH)
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
@@ -35,7 +48,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Without any label, every document with letters stays.
     """
-    share_package(spark)
+    ready_workers(spark)
     return keep_recognised(docs, fit_language_model(docs))
 
 
@@ -44,7 +57,7 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document that had nothing but such lines is a copy of others, and goes.
     """
-    share_package(spark)
+    ready_workers(spark)
     rows = set_aside(docs)
     index = LineIndex(spark, min_docs=10)
     index.insert(rows)
@@ -61,7 +74,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Of rows equal in every column one is kept, with or without an id. Different
     rows with the same id are documents of their own.
     """
-    share_package(spark)
+    ready_workers(spark)
     rows = set_aside(docs)
     row_hash = F.xxhash64(*rows.columns)
     shared = rows.where("doc_id is not null").groupBy("doc_id").agg(
@@ -79,7 +92,7 @@ def order_by_source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     The order is that of the files and of the rows in them, which the next
     stage reads and packs piece by piece.
     """
-    share_package(spark)
+    ready_workers(spark)
     rows = set_aside(docs)
     # Drawn by the whole row, so that rows without an id or with the same one are spread out too.
     sized = rows.withColumns({"n_bytes": F.octet_length("text").cast("long"), "row_hash": F.xxhash64(*rows.columns)})
@@ -106,7 +119,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Only what a task's last sequence has no room for goes to sequences at the end.
     """
-    share_package(spark)
+    ready_workers(spark)
     return pack_documents(in_written_order(docs), default_vocabulary())
 
 

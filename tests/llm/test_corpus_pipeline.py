@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,23 @@ def test_language_fit_decides_what_is_kept(spark):
     assert Counter(r["lang"] for r in kept.collect()) == {"aa": 40, "bb": 40, None: 1}
 
 
+def test_stages_send_few_texts_at_a_time_to_python(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+
+    def sizes(batches):
+        yield from (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], ["n"]) for b in batches)
+
+    try:
+        spark.conf.set(name, 10_000)
+        docs = spark.range(2500).coalesce(1).selectExpr("id doc_id", "concat('text ', id) text", "'en' lang", "'a' source", "5L n_chars")
+        kept = corpus_pipeline.order_by_source_mix(spark, docs, "")
+        assert kept.count() == 2500
+        assert max(r["n"] for r in docs.mapInArrow(sizes, "n long").collect()) <= 1000
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_documents_without_labels_are_kept(spark):
     rows = [(1, "a clean text", None, "a", 12), (2, "Ещё один", None, "a", 8), (3, "12 34", None, "a", 5)]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "")
